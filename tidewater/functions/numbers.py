@@ -26,7 +26,7 @@ def parse_decimal(c: str | Column, commas: bool = True) -> Column:
 def to_scale(c: Column, precision: int, scale: int, half_even: bool = True) -> Column:
     """Round to ``scale`` places (half-even by default) and fix the decimal type."""
     rounded = F.bround(c, scale) if half_even else F.round(c, scale)
-    return rounded.cast(f"decimal({precision},{scale})")
+    return rounded.try_cast(f"decimal({precision},{scale})")
 
 
 def parse_int(c: str | Column) -> Column:

@@ -223,13 +223,22 @@ def trade_json_rows(spark: SparkSession, folder: str) -> DataFrame:
     return parse_trade_json(read_table(spark, folder, "landed_responses"))
 
 
-def api_facts(responses: DataFrame) -> DataFrame:
-    """Full fact rows (with year-to-date twins and zero rows) from list answers of the export service."""
+API_VALUES = [
+    "country_name_th", "country_name_en", "quantity", "acc_quantity", "value_usd", "acc_value_usd",
+    "value_thb", "acc_value_thb", "unit_code",
+]
+
+
+def api_rows_with_position(responses: DataFrame) -> DataFrame:
+    """Fact-shaped rows of the export service's list answers, before duplicates are resolved.
+
+    Objects with a ``data`` list and blank bodies count as empty here, as in the backfill.
+    """
     ok = responses.filter((F.col("feed") == "export_api") & (F.col("http_status") == 200) & (body_kind("body") == "list"))
     rows = parse_trade_json(ok)
     code = strip("country_code")
     rows = rows.filter(code.isNotNull() & (code != ""))
-    shaped = rows.select(
+    return rows.select(
         "response_id",
         "position",
         safe_date(F.col("request_year"), F.col("request_month"), F.lit(1)).alias("export_date"),
@@ -245,11 +254,11 @@ def api_facts(responses: DataFrame) -> DataFrame:
         measure_or_zero("acc_value_baht").alias("acc_value_thb"),
         strip("unit_code").alias("unit_code"),
     )
-    values = [
-        "country_name_th", "country_name_en", "quantity", "acc_quantity", "value_usd", "acc_value_usd",
-        "value_thb", "acc_value_thb", "unit_code",
-    ]
-    return last_per_key(shaped, FACT_KEY, ["response_id", "position"], values)
+
+
+def api_facts(responses: DataFrame) -> DataFrame:
+    """Full fact rows (with year-to-date twins and zero rows); the last row per key wins."""
+    return last_per_key(api_rows_with_position(responses), FACT_KEY, ["response_id", "position"], API_VALUES)
 
 
 def trade_api_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,3 +433,99 @@ def month_grid(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(months).alias("m")).select(
         F.year("m").alias("year"), F.month("m").alias("month")
     )
+
+
+def value_in_currency(facts: DataFrame, monthly_rates: DataFrame, currency: Column) -> DataFrame:
+    """Monthly value per country in baht and converted at that month's rate of ``currency``.
+
+    ``monthly_rates`` has (export_date, currency_code, monthly_rate) in baht per unit.
+    """
+    sums = facts.groupBy("export_date", "country_code").agg(F.sum("value_thb").cast("decimal(38,4)").alias("value_thb"))
+    rate = monthly_rates.filter(F.col("currency_code") == currency).select("export_date", "monthly_rate")
+    out = sums.join(rate, "export_date", "left")
+    return out.select("export_date", "country_code", "value_thb", (F.col("value_thb").cast("double") / F.col("monthly_rate")).alias("value_in_currency"))
+
+
+def export_value_in_currency(spark: SparkSession, folder: str, currency: str | None = None) -> DataFrame:
+    """Monthly export value per country converted into a currency (default: the currency
+    with the most daily rates, chosen inside the plan)."""
+    from tidewater.plans import fx
+
+    fact = fx.load_history_fact(spark, folder)
+    dim = fx.load_currency_dimension(spark, folder)
+    if currency is None:
+        busiest = fact.groupBy("currency_code").agg(F.count(F.lit(1)).alias("n"))
+        chosen = busiest.agg(F.max_by("currency_code", F.struct("n", F.col("currency_code")))).scalar()
+    else:
+        chosen = F.lit(currency)
+    return value_in_currency(load_history_facts(spark, folder), fx.monthly_currency_rate(fact, dim), chosen)
+
+
+def export_pending_work(spark: SparkSession, folder: str, first: dt.date = dt.date(2018, 1, 1), last: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """(month, code) requests still to do between ``first`` and ``last``."""
+    from tidewater.plans import tariffs
+
+    dim = tariffs.load_hs11_dimension(spark, folder)
+    years = list(range(first.year, last.year + 1))
+    valid = tariffs.valid_for_years(dim, years)
+    candidates = month_grid(spark, first, last).join(valid, "year", "inner")
+    return pending_work(candidates, read_table(spark, folder, "landed_responses")).select("year", "month", "hs_11_code")
+
+
+def chapter_extract(facts: DataFrame, countries: DataFrame, codes: DataFrame, chapters: list[str]) -> DataFrame:
+    """Facts of the chosen chapters with any measure above 0, enriched with country and
+    tariff attributes; facts without both members are left out. Ordered for the extract."""
+    chaps = [c.strip().zfill(2) for c in chapters]
+    kept = facts.filter((F.col("quantity") > 0) | (F.col("value_usd") > 0) | (F.col("value_thb") > 0))
+    c = countries.select("country_code", "country_name", "country_name_th", "country_name_en", "iso_region", "iso_sub_region")
+    h = codes.filter(F.col("hs_2_code").isin(chaps)).select(
+        "hs_11_code", "hs_11_description_en", "hs_8_code", "hs_4_code", "hs_2_code", "unit_code"
+    )
+    out = kept.join(c, "country_code", "inner").join(h, "hs_11_code", "inner")
+    return out.select(
+        "export_date", "country_code", "country_name", "country_name_th", "country_name_en", "iso_region", "iso_sub_region",
+        "hs_11_code", "hs_11_description_en", "hs_8_code", "hs_4_code", "hs_2_code", "unit_code", *MEASURES,
+    ).orderBy("export_date", "country_code", "hs_11_code")
+
+
+def chapter_export_extract(spark: SparkSession, folder: str, chapters: list[str] | None = None) -> DataFrame:
+    """Enriched export extract for chapters 07, 08 and 20 (by default)."""
+    from tidewater.plans import countries, tariffs
+    from tidewater.plans.config import EXTRACT_CHAPTERS
+
+    return chapter_extract(
+        load_history_facts(spark, folder),
+        countries.load_export_country_dimension(spark, folder),
+        tariffs.load_hs11_dimension(spark, folder),
+        chapters or EXTRACT_CHAPTERS,
+    )
+
+
+def import_extract(responses: DataFrame, codes: DataFrame, countries: DataFrame, chapters: list[str]) -> DataFrame:
+    """Denormalised monthly imports of the chosen chapters; unknown countries keep '' attributes."""
+    answers = answers_in_force(responses, "import_api", ["attempt", "received_at", "response_id"])
+    rows = nonzero_rows(answers, "import_date")
+    h = codes.filter(F.col("hs_2_code").isin(chapters)).select("hs_11_code", "hs_11_description_en", "hs_2_code")
+    c = countries.select("country_code", F.col("country_name").alias("_name"), F.col("iso_region").alias("_region"), F.lit(True).alias("_known"))
+    out = rows.join(h, "hs_11_code", "inner").join(c, "country_code", "left")
+
+    def attr(col: str) -> Column:
+        return F.when(F.col("_known"), F.col(col)).otherwise(F.lit(""))
+
+    return out.select(
+        "import_date", "country_code", attr("_name").alias("country_name"), attr("_region").alias("iso_region"),
+        "hs_11_code", "hs_11_description_en", "hs_2_code", *MEASURES,
+    )
+
+
+def import_monthly_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly import extract for chapters 07, 08 and 20."""
+    from tidewater.plans import countries, tariffs
+    from tidewater.plans.config import EXTRACT_CHAPTERS
+
+    return import_extract(
+        read_table(spark, folder, "landed_responses"),
+        tariffs.load_hs11_dimension(spark, folder),
+        countries.load_country_dimension(spark, folder),
+        EXTRACT_CHAPTERS,
+    )
