@@ -12,8 +12,15 @@ NULL_TOKENS = ("nan", "none", "null", "n/a")
 # The export feeds and the country master do not treat "n/a" as missing.
 NULL_TOKENS_NO_NA = ("nan", "none", "null")
 
-# Java regex with Unicode classes: strips tabs, no-break and ideographic spaces too.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (what Python's str.strip removes): ASCII controls
+# tab to carriage return, the file/group/record/unit separators, space, next line,
+# no-break space, ogham space, the en-quad to hair spaces, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic spaces.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -21,8 +28,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Trim every kind of Unicode white space from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Trim every kind of Unicode white space from both ends (no regex; codegen-friendly)."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: str | Column, max_len: int | None = None, tokens: Iterable[str] = NULL_TOKENS) -> Column:

@@ -138,14 +138,27 @@ def customs_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scope and restatement
 
 
-def batch_scope(mapped: DataFrame) -> DataFrame:
-    """Per file and year present: the month replaced, or NULL for the whole year."""
-    acc = accepted(mapped)
-    per_file = acc.groupBy("source_file").agg(
+def file_periods(mapped: DataFrame) -> DataFrame:
+    """One row per (file, year, month) with accepted lines: the file's fact, trade type,
+    dataset and landing order. File-sized, so every scope decision is made on it."""
+    return accepted(mapped).groupBy("source_file", "period_year", "period_month").agg(
+        F.min("fact").alias("fact"),
+        F.min("trade_type").alias("file_trade_type"),
+        F.min("dataset_id").alias("dataset_id"),
+        F.min(F.struct(*FILE_ORDER)).alias("ord"),
+    )
+
+
+def scope_of(periods: DataFrame) -> DataFrame:
+    """Per file and year present: the single month of the file, or NULL (whole year)."""
+    per_file = periods.groupBy("source_file").agg(
         F.count_distinct("period_month").alias("months"), F.min("period_month").alias("only_month")
     )
-    per_year = acc.groupBy("source_file", "period_year").agg(
-        F.min("dataset_id").alias("dataset_id"), F.min("trade_type").alias("trade_type")
+    per_year = periods.groupBy("source_file", "period_year").agg(
+        F.min("dataset_id").alias("dataset_id"),
+        F.min("file_trade_type").alias("trade_type"),
+        F.min("fact").alias("fact"),
+        F.min("ord").alias("ord"),
     )
     out = per_year.join(per_file, "source_file")
     return out.select(
@@ -154,32 +167,38 @@ def batch_scope(mapped: DataFrame) -> DataFrame:
         "dataset_id",
         "trade_type",
         F.when(F.col("months") == 1, F.col("only_month")).cast("int").alias("scope_month"),
+        "fact",
+        "ord",
     )
 
 
+def batch_scope(mapped: DataFrame) -> DataFrame:
+    """Per file and year present: the month replaced, or NULL for the whole year."""
+    return scope_of(file_periods(mapped)).drop("fact", "ord")
+
+
 def customs_batch_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Period scope each landed customs file replaces."""
     return batch_scope(load_mapped_lines(spark, folder))
 
 
-def file_order(mapped: DataFrame) -> DataFrame:
-    """One row per landed file with its fact, trade type and landing-order struct."""
-    return mapped.groupBy("source_file").agg(
-        F.min("fact").alias("fact"),
-        F.min("trade_type").alias("file_trade_type"),
-        F.min(F.struct(*FILE_ORDER)).alias("ord"),
-    )
-
-
 def restate(mapped: DataFrame) -> DataFrame:
-    """Final rows of the four facts after applying every file's scope in landing order."""
-    files = file_order(mapped)
-    scope = batch_scope(mapped).join(files, "source_file")
+    """Final rows of the four facts after applying every file's scope in landing order.
+
+    Coverage (fact, trade type, year, month) -> latest covering file is computed on the
+    file-sized scope table (a NULL month covers all twelve); the line-sized side is joined
+    to it once, so no line is ever compared with another line.
+    """
+    periods = file_periods(mapped)
+    scope = scope_of(periods)
     months = F.when(F.col("scope_month").isNull(), F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("scope_month"))
-    cover = scope.select("fact", F.col("file_trade_type").alias("trade_type"), "period_year", F.explode(months).alias("period_month"), "ord")
+    cover = scope.select("fact", "trade_type", "period_year", F.explode(months).alias("period_month"), "ord")
     winner = cover.groupBy("fact", "trade_type", "period_year", "period_month").agg(F.max("ord").alias("winner"))
-    rows = accepted(mapped).join(files.select("source_file", "ord"), "source_file")
-    kept = rows.join(winner, ["fact", "trade_type", "period_year", "period_month"], "inner").filter(F.col("ord") == F.col("winner"))
+    # Files that win at least one period of their own, with the periods they win.
+    won = periods.join(
+        winner.withColumnRenamed("trade_type", "file_trade_type"), ["fact", "file_trade_type", "period_year", "period_month"], "inner"
+    ).filter(F.col("ord") == F.col("winner")).select("source_file", "period_year", "period_month")
+    kept = accepted(mapped).join(won, ["source_file", "period_year", "period_month"], "left_semi")
     return kept.select(
         "fact",
         "source_file",
@@ -469,7 +488,7 @@ def audit_entries(mapped: DataFrame, changed: DataFrame) -> DataFrame:
     acc = accepted(mapped).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_loaded"), F.sum("value_thb").cast("decimal(20,2)").alias("total_value_thb")
     )
-    scope = batch_scope(mapped).groupBy("source_file").agg(
+    scope = scope_of(file_periods(mapped)).groupBy("source_file").agg(
         F.min_by(F.struct("period_year", "scope_month"), "period_year").alias("s")
     )
     out = files.join(to_load, "source_file", "left_semi").join(acc, "source_file", "left").join(scope, "source_file", "left")

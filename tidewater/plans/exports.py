@@ -53,7 +53,9 @@ def history_facts(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFr
         & F.col("measure").isNotNull()
         & (F.col("value") > 0)
     )
-    pivoted = rows.groupBy(*FACT_KEY).pivot("measure", MEASURES).agg(F.sum("value"))
+    # A fixed-value pivot as conditional sums: one aggregate, one shuffle (``pivot`` would
+    # plan a second aggregate and exchange).
+    pivoted = rows.groupBy(*FACT_KEY).agg(*[F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES])
     return pivoted.select(
         "export_date",
         F.year("export_date").alias("export_year"),

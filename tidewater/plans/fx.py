@@ -41,7 +41,9 @@ def history_fact(history: DataFrame) -> DataFrame:
         to_scale(parse_decimal("rate_value", commas=False), 12, 4).alias("value"),
         F.struct("source_file", "line_no").alias("ord"),
     ).filter(F.col("currency_code").isNotNull() & F.col("rate_date").isNotNull() & F.col("measure").isNotNull() & F.col("value").isNotNull())
-    wide = rows.groupBy(*FX_KEY).pivot("measure", RATES).agg(F.min_by("value", "ord"))
+    # Fixed-value pivot in one aggregate: the ordering key is NULL outside the measure, and
+    # min_by skips rows whose ordering key is NULL.
+    wide = rows.groupBy(*FX_KEY).agg(*[F.min_by("value", F.when(F.col("measure") == m, F.col("ord"))).alias(m) for m in RATES])
     return wide.select(*FX_KEY, *[F.col(m).cast(RATE).alias(m) for m in RATES])
 
 

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; selecting ``columns`` lets the scan prune the rest."""
+    """Read ``<folder>/<name>.parquet``; selecting ``columns`` lets the scan prune the rest.
+
+    A landed table written as one large row group scans as a single task, which would
+    serialise all the text cleaning behind it. When the scan yields fewer splits than the
+    cluster has cores, the rows are spread round-robin first. Tables of many files (the
+    normal case at scale) already have enough splits and are left untouched.
+    """
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        df = df.repartition(cores)
+    return df
