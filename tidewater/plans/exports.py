@@ -531,3 +531,32 @@ def import_monthly_extract(spark: SparkSession, folder: str) -> DataFrame:
         countries.load_country_dimension(spark, folder),
         EXTRACT_CHAPTERS,
     )
+
+
+BACKFILL_COLUMNS = ["quantity", "value_usd", "value_thb", "acc_quantity", "acc_value_usd", "acc_value_thb", "unit_code"]
+
+
+def backfill(history: DataFrame, api: DataFrame) -> DataFrame:
+    """History facts with the backfill's answers upserted: answered keys take the
+    service's measures, year-to-date twins and unit; history-only keys keep 0 twins."""
+    base = history.select(
+        *FACT_KEY, *MEASURES,
+        *[F.lit(0).cast(MONEY).alias(c) for c in ("acc_quantity", "acc_value_usd", "acc_value_thb")],
+        F.lit(None).cast("string").alias("unit_code"),
+    )
+    incoming = api.select(*FACT_KEY, *BACKFILL_COLUMNS, F.lit(0).alias("_o"))
+    return upsert_overwrite_cols(base, incoming)
+
+
+def upsert_overwrite_cols(base: DataFrame, incoming: DataFrame) -> DataFrame:
+    from tidewater.operators.merge import upsert_overwrite
+
+    return upsert_overwrite(base, incoming, FACT_KEY, BACKFILL_COLUMNS, ["_o"])
+
+
+def export_backfill_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The export fact after the backfill sync: every answered (month, code) upserted with
+    its full service rows over the history facts. Requests still without a valid answer
+    are the failure ledger's retry set (``failure_retry_set``)."""
+    responses = read_table(spark, folder, "landed_responses")
+    return backfill(load_history_facts(spark, folder), api_facts(responses))
