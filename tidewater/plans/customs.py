@@ -140,12 +140,16 @@ def customs_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_periods(mapped: DataFrame) -> DataFrame:
     """One row per (file, year, month) with accepted lines: the file's fact, trade type,
-    dataset and landing order. File-sized, so every scope decision is made on it."""
-    return accepted(mapped).groupBy("source_file", "period_year", "period_month").agg(
-        F.min("fact").alias("fact"),
-        F.min("trade_type").alias("file_trade_type"),
-        F.min("dataset_id").alias("dataset_id"),
-        F.min(F.struct(*FILE_ORDER)).alias("ord"),
+    dataset and landing order. File-sized, so every scope decision is made on it.
+
+    Fact, trade type, dataset and landing time are constant within a landed file, so they
+    are grouping keys rather than aggregates, which keeps the aggregate hash-based.
+    """
+    keys = ["source_file", "period_year", "period_month", "fact", "trade_type", "dataset_id", "landed_at"]
+    periods = accepted(mapped).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    return periods.select(
+        "source_file", "period_year", "period_month", "fact",
+        F.col("trade_type").alias("file_trade_type"), "dataset_id", F.struct(*FILE_ORDER).alias("ord"), "lines",
     )
 
 
