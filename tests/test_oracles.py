@@ -18,6 +18,9 @@ CASES = [
     (exports.export_next_period, exports_sql.EXPORT_NEXT_PERIOD_SQL),
     (fx.fx_history_load, fx_sql.FX_HISTORY_LOAD_SQL),
     (fx.fx_mid_rates, fx_sql.FX_MID_RATES_SQL),
+    (fx.dim_currency_build, fx_sql.DIM_CURRENCY_BUILD_SQL),
+    (fx.fx_monthly_ingest, fx_sql.FX_MONTHLY_INGEST_SQL),
+    (exports.trade_json_rows, exports_sql.TRADE_JSON_ROWS_SQL),
     (prices.price_history_backfill, prices_sql.PRICE_HISTORY_BACKFILL_SQL),
     (prices.price_row_rejects, prices_sql.PRICE_ROW_REJECTS_SQL),
     (prices.price_fact_coverage, prices_sql.PRICE_FACT_COVERAGE_SQL),

@@ -79,7 +79,7 @@ WHERE NOT EXISTS (
 CUSTOMS_CHANGED_FILES_SQL = """
 WITH landed AS (SELECT DISTINCT source_file, file_md5 FROM customs_lines),
 last AS (
-  SELECT file_or_source AS source_file, arg_max(file_hash, (ingested_at, log_id)) AS last_logged_hash
+  SELECT file_or_source AS source_file, arg_max_null(file_hash, (ingested_at, log_id)) AS last_logged_hash
   FROM ingestion_log WHERE status = 'SUCCESS' AND total_rows > 0 GROUP BY ALL
 )
 SELECT l.source_file, l.file_md5, last.last_logged_hash,

@@ -81,3 +81,33 @@ s AS (SELECT coalesce(CAST(date_trunc('month', max(export_date)) + INTERVAL 1 MO
 SELECT CAST(year(period_start) AS INTEGER) AS year, CAST(month(period_start) AS INTEGER) AS month, period_start,
        CAST(last_day(period_start) AS DATE) AS period_end FROM s
 """
+
+# Export service answers: records of list bodies (or an object's data list), as text.
+TRADE_JSON_ROWS_SQL = """
+WITH r AS (
+  SELECT response_id, request_year, request_month, hs_code, trim(body) AS b FROM landed_responses
+  WHERE feed IN ('export_api', 'import_api')
+), lists AS (
+  SELECT response_id, request_year, request_month, hs_code,
+    CASE WHEN starts_with(b, '[') AND json_valid(b) THEN b
+         WHEN starts_with(b, '{') AND json_valid(b) AND json_type(b, '$.data') = 'ARRAY' THEN json_extract(b, '$.data')::VARCHAR END AS items
+  FROM r
+), e AS (
+  SELECT response_id, request_year, request_month, hs_code, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS position, items
+  FROM lists WHERE items IS NOT NULL
+), x AS (
+  SELECT response_id, CAST(position AS INTEGER) AS position, request_year, request_month, hs_code, json_extract(items, '$[' || position || ']') AS item FROM e
+)
+SELECT response_id, position, request_year, request_month, hs_code,
+  CASE WHEN json_type(item, '$.country_code') = 'NULL' THEN NULL WHEN json_type(item, '$.country_code') = 'VARCHAR' THEN json_extract_string(item, '$.country_code') ELSE json_extract(item, '$.country_code')::VARCHAR END AS country_code,
+  json_extract_string(item, '$.country_name_th') AS country_name_th,
+  json_extract_string(item, '$.country_name_en') AS country_name_en,
+  json_extract_string(item, '$.quantity') AS quantity,
+  json_extract_string(item, '$.acc_quantity') AS acc_quantity,
+  json_extract_string(item, '$.value_usd') AS value_usd,
+  json_extract_string(item, '$.acc_value_usd') AS acc_value_usd,
+  json_extract_string(item, '$.value_baht') AS value_baht,
+  json_extract_string(item, '$.acc_value_baht') AS acc_value_baht,
+  json_extract_string(item, '$.unit_code') AS unit_code
+FROM x WHERE json_type(item) = 'OBJECT'
+"""

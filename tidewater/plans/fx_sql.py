@@ -30,3 +30,48 @@ FX_MID_RATES_SQL = f"""
 WITH f AS ({FX_HISTORY_LOAD_SQL})
 SELECT rate_date, currency_code, CAST(round_even((buying_transfer + selling) * CAST(0.5 AS DECIMAL(2,1)), 4) AS DECIMAL(12,4)) AS mid_rate FROM f
 """
+
+_LABEL = f"{strip_sql('currency_label')}"
+
+# Currency dimension from the first label per raw id in file order.
+DIM_CURRENCY_BUILD_SQL = f"""
+WITH firsts AS (
+  SELECT currency_id, arg_min_null(currency_label, (source_file, line_no)) AS currency_label, min((source_file, line_no)) AS ord
+  FROM fx_history_long GROUP BY currency_id
+), kept AS (
+  SELECT {strip_sql('currency_id')} AS currency_code, {_LABEL} AS label, ord FROM firsts
+  WHERE coalesce({strip_sql('currency_id')}, '') <> '' AND coalesce({_LABEL}, '') <> ''
+), one AS (
+  SELECT currency_code, arg_min(label, ord) AS label FROM kept GROUP BY currency_code
+), parts AS (
+  SELECT currency_code,
+    CASE WHEN strpos(label, ' : ') > 0 THEN split_part(label, ' : ', 1) ELSE label END AS country,
+    CASE WHEN strpos(label, ' : ') > 0 THEN substr(label, strpos(label, ' : ') + 3) ELSE label END AS rest
+  FROM one
+)
+SELECT currency_code, {strip_sql('country')} AS country_name,
+  {strip_sql("regexp_replace(regexp_replace(rest, '\\s*\\([A-Z]{3}\\)\\s*$', ''), '\\s*\\([0-9][0-9,]*\\s+[^)]*\\)', '', 'g')")} AS currency_name,
+  CAST(CASE WHEN try_cast(replace(regexp_extract(rest, '\\(([0-9][0-9,]*)\\s+[^)]*\\)', 1), ',', '') AS INTEGER) > 1
+       THEN try_cast(replace(regexp_extract(rest, '\\(([0-9][0-9,]*)\\s+[^)]*\\)', 1), ',', '') AS INTEGER) ELSE 1 END AS INTEGER) AS unit_multiplier
+FROM parts
+"""
+
+# Monthly files applied over the history: last monthly row per key replaces all rates.
+FX_MONTHLY_INGEST_SQL = f"""
+WITH hist AS ({FX_HISTORY_LOAD_SQL}),
+dim AS ({DIM_CURRENCY_BUILD_SQL}),
+m AS (
+  SELECT source_file, line_no, upper({strip_sql('currency_code')}) AS currency_code,
+    CAST(try_strptime({strip_sql('rate_date')}, '%d/%m/%Y') AS DATE) AS rate_date,
+    CAST(try_cast({strip_sql('buying_sight_bill')} AS DECIMAL(38,10)) AS DECIMAL(12,4)) AS buying_sight_bill,
+    CAST(try_cast({strip_sql('buying_transfer')} AS DECIMAL(38,10)) AS DECIMAL(12,4)) AS buying_transfer,
+    CAST(try_cast({strip_sql('selling')} AS DECIMAL(38,10)) AS DECIMAL(12,4)) AS selling
+  FROM fx_monthly_wide
+), last AS (
+  SELECT rate_date, currency_code, arg_max((buying_sight_bill, buying_transfer, selling), (source_file, line_no)) AS v
+  FROM m WHERE rate_date IS NOT NULL AND currency_code IN (SELECT currency_code FROM dim) GROUP BY ALL
+)
+SELECT rate_date, currency_code, v[1] AS buying_sight_bill, v[2] AS buying_transfer, v[3] AS selling FROM last
+UNION ALL
+SELECT h.* FROM hist h WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.rate_date = h.rate_date AND l.currency_code = h.currency_code)
+"""

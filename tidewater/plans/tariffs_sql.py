@@ -34,7 +34,7 @@ WITH r AS (
     arg_max(en, (revision, line_no)) FILTER (WHERE en IS NOT NULL) AS hs_11_description_en,
     arg_max(unit_code, (revision, line_no)) FILTER (WHERE unit_code IS NOT NULL) AS unit_code,
     arg_max(unit_name, (revision, line_no)) FILTER (WHERE unit_name IS NOT NULL) AS unit_name,
-    arg_max(parent, (revision, line_no)) AS newest_parent
+    arg_max_null(parent, (revision, line_no)) AS newest_parent
   FROM r GROUP BY hs_11_code
 )
 SELECT hs_11_code, hs_11_description_th, hs_11_description_en,

@@ -19,6 +19,20 @@ TRADE_RECORD_FIELDS = [
     "value_usd", "acc_value_usd", "value_baht", "acc_value_baht", "unit_code",
 ]
 _TRADE_RECORD_SCHEMA = "struct<" + ",".join(f"{f}:string" for f in TRADE_RECORD_FIELDS) + ">"
+TRADE_NUMBER_FIELDS = ["quantity", "acc_quantity", "value_usd", "acc_value_usd", "value_baht", "acc_value_baht"]
+_TRADE_NUMBER_SCHEMA = "struct<" + ",".join(f"{f}:decimal(38,10)" for f in TRADE_NUMBER_FIELDS) + ">"
+
+
+def json_number_text(as_text: Column, as_decimal: Column) -> Column:
+    """A JSON field as written: Spark renders number tokens through a double (10195188.06
+    becomes '1.019518806E7'); when that text is not the exact number, the exactly parsed
+    decimal is printed plainly instead. String tokens are kept as given."""
+    exact = F.regexp_replace(F.regexp_replace(as_decimal.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    # A float token (its double text has '.' or 'E') keeps one decimal when integral: 48322645.0
+    exact = F.when(~exact.contains(".") & (as_text.contains(".") | F.upper(as_text).contains("E")), F.concat(exact, F.lit(".0"))).otherwise(exact)
+    text_number = as_text.try_cast("decimal(38,10)")
+    keep = as_decimal.isNull() | text_number.isNull() | ((text_number == as_decimal) & ~F.upper(as_text).contains("E"))
+    return F.when(keep, as_text).otherwise(exact)
 
 
 def body_kind(body: str | Column) -> Column:
@@ -52,13 +66,20 @@ def trade_json_rows(responses: DataFrame) -> DataFrame:
         .filter(strip(F.col("item")).startswith("{"))
     )
     rec = F.from_json(F.col("item"), _TRADE_RECORD_SCHEMA)
+    num = F.from_json(F.col("item"), _TRADE_NUMBER_SCHEMA)
+
+    def field(f: str) -> Column:
+        if f in TRADE_NUMBER_FIELDS:
+            return json_number_text(rec.getField(f), num.getField(f)).alias(f)
+        return rec.getField(f).alias(f)
+
     return exploded.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
         F.col("request_year").cast("int").alias("request_year"),
         F.col("request_month").cast("int").alias("request_month"),
         "hs_code",
-        *[rec.getField(f).alias(f) for f in TRADE_RECORD_FIELDS],
+        *[field(f) for f in TRADE_RECORD_FIELDS],
     )
 
 
