@@ -54,3 +54,56 @@ def test_compaction_keeps_rows_and_reduces_files(spark, root):
     assert rows_of(compacted.collect()) == rows_of(exports.load_history_facts(spark, folder).select(*compacted.columns).collect())
     source_files = compacted.inputFiles()
     assert len(source_files) > 0
+
+
+def test_fx_loads_rerun_change_nothing(spark, root, tmp_path):
+    from tidewater.plans import fx
+
+    wh = str(tmp_path)
+    folder = _folder(root)
+    hist = rows_of(loads.load_fx_history(spark, folder, wh).collect())
+    assert hist == rows_of(fx.fx_history_load(spark, folder).collect())
+    fact1, unknown = loads.load_fx_monthly(spark, folder, wh)
+    fact1 = rows_of(fact1.collect())
+    assert fact1 == rows_of(fx.fx_monthly_ingest(spark, folder).collect())
+    assert rows_of(unknown.collect()) == rows_of(fx.fx_unknown_currencies(spark, folder).collect())
+    fact2, unknown2 = loads.load_fx_monthly(spark, folder, wh)
+    assert rows_of(fact2.collect()) == fact1 and unknown2.count() == 0
+
+
+def test_price_history_load_matches_job(spark, root, tmp_path):
+    wh = str(tmp_path)
+    folder = _folder(root)
+    once = rows_of(loads.load_price_history(spark, folder, wh).collect())
+    assert once == rows_of(prices.price_history_backfill(spark, folder).collect())
+    assert rows_of(loads.load_price_history(spark, folder, wh).collect()) == once
+    dim = spark.read.parquet(os.path.join(wh, "dim_product"))
+    assert rows_of(dim.collect()) == rows_of(prices.dim_product_build(spark, folder).collect())
+
+
+def test_export_month_ingest(spark, root, tmp_path):
+    wh = str(tmp_path)
+    folder = os.path.join(root, "sf0.01")
+    month = spark.read.parquet(os.path.join(folder, "landed_responses.parquet")).filter("feed = 'export_api'").groupBy("request_year", "request_month").count().orderBy(F.col("count").desc(), "request_year", "request_month").first()
+    y, m = month["request_year"], month["request_month"]
+    verification, card = loads.ingest_export_month(spark, folder, wh, y, m)
+    v = verification.first()
+    expected = exports.monthly_ingest_rows(exports.read_table(spark, folder, "landed_responses"), y, m).count()
+    assert v["row_count"] == expected
+    assert card.count() == 1
+    log = spark.read.parquet(os.path.join(wh, "data_ingestion_log")).first()
+    assert log["status"] in ("SUCCESS", "PARTIAL")
+
+
+def test_csv_sinks_round_trip(spark, root, tmp_path):
+    from tidewater.sources.files import read_csv_text
+
+    folder = _folder(root)
+    out = str(tmp_path / "extract")
+    loads.write_chapter_extract(spark, folder, out)
+    back = read_csv_text(spark, out).drop("source_file")
+    want = exports.chapter_export_extract(spark, folder)
+    assert back.columns == want.columns
+    assert back.count() == want.count()
+    dim = loads.backup_hs11_dimension(spark, folder, str(tmp_path / "hs11"))
+    assert read_csv_text(spark, str(tmp_path / "hs11")).count() == dim.count()

@@ -167,3 +167,174 @@ def compact_export_facts(spark: SparkSession, folder: str) -> DataFrame:
     write_table(facts.repartition(8), scattered, EXPORT_PARTITIONS)
     compacted = compact(spark, scattered, new_run_dir(spark, "fact_food_export_compact"), EXPORT_PARTITIONS, exports.FACT_KEY)
     return compacted.select(*exports.FACT_KEY, *exports.MEASURES)
+
+
+# ---------------------------------------------------------------- exchange rates
+
+FX_PARTITIONS = ["rate_year"]
+
+
+def _with_rate_year(df: DataFrame) -> DataFrame:
+    return df.withColumn("rate_year", F.year("rate_date"))
+
+
+def file_fingerprint_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """An order-independent content fingerprint per source file: row count and the sum of
+    row hashes (no row list is ever gathered)."""
+    h = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\\u0000")) for c in columns]).cast("decimal(38,0)")
+    return df.groupBy("source_file").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(h).cast("string")).alias("file_hash"))
+
+
+def load_fx_history(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the long rate history: currency dimension (members overwritten), the daily
+    fact upserted by touched year, one audit row per source file. Returns the fact."""
+    from tidewater.plans import fx
+
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    history = read_table(spark, folder, "fx_history_long")
+    dim_path, fact_path = os.path.join(warehouse, "dim_currency"), os.path.join(warehouse, "fact_daily_exchange_rate")
+    dim = fx.currency_dimension(history)
+    if table_exists(spark, dim_path):
+        stored = spark.read.parquet(dim_path)
+        dim = upsert_overwrite(stored, dim.withColumn("_o", F.lit(0)), ["currency_code"], ["country_name", "currency_name", "unit_multiplier"], ["_o"])
+    write_table(stage(spark, dim, "dim_currency"), dim_path, mode="overwrite")
+
+    fact = _with_rate_year(fx.history_fact(history))
+    empty = _with_rate_year(fact.limit(0))
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        out = upsert_overwrite(stored.drop("rate_year"), batch.drop("rate_year").withColumn("_o", F.lit(0)), fx.FX_KEY, fx.RATES, ["_o"])
+        return _with_rate_year(out)
+
+    merge_into(spark, fact_path, fact, FX_PARTITIONS, merge, empty=empty)
+    per_file = history.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.min(fx.parse_mdy("rate_date")).alias("period_start"), F.max(fx.parse_mdy("rate_date")).alias("period_end")
+    ).join(file_fingerprint_rows(history, history.columns), "source_file")
+    audit = per_file.withColumn("file_or_source", F.col("source_file"))
+    append_rows(_audit_row(audit, dataset_name="fx_history", status="SUCCESS", ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    return spark.read.parquet(fact_path).drop("rate_year")
+
+
+def load_fx_monthly(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply monthly wide files over the stored rate fact, skipping files already loaded
+    with the same content fingerprint. Returns (fact, unknown currencies per file)."""
+    from tidewater.plans import fx
+
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log_path = os.path.join(warehouse, "data_ingestion_log")
+    fact_path = os.path.join(warehouse, "fact_daily_exchange_rate")
+    dim = spark.read.parquet(os.path.join(warehouse, "dim_currency"))
+    monthly = read_table(spark, folder, "fx_monthly_wide")
+    prints = file_fingerprint_rows(monthly, monthly.columns)
+    if table_exists(spark, log_path):
+        done = spark.read.parquet(log_path).filter((F.col("dataset_name") == "fx_monthly") & (F.col("status") == "SUCCESS"))
+        prints = prints.join(done.select(F.col("file_or_source").alias("source_file"), "file_hash"), ["source_file", "file_hash"], "left_anti")
+    fresh = monthly.join(prints.select("source_file"), "source_file", "left_semi")
+    unknown = fx.unknown_currencies(fresh, dim)
+    rows = _with_rate_year(fx.monthly_rows(fresh).join(dim.select("currency_code"), "currency_code", "left_semi"))
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return _with_rate_year(upsert_overwrite(stored.drop("rate_year"), batch.drop("rate_year"), fx.FX_KEY, fx.RATES, ["source_file", "line_no"]))
+
+    merge_into(spark, fact_path, rows, FX_PARTITIONS, merge)
+    per_file = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_rows")).join(prints, "source_file")
+    append_rows(_audit_row(per_file.withColumn("file_or_source", F.col("source_file")), dataset_name="fx_monthly", status="SUCCESS", ingested_at=now), log_path)
+    return spark.read.parquet(fact_path).drop("rate_year"), unknown
+
+
+# ---------------------------------------------------------------- prices
+
+
+def load_price_history(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
+    """Backfill daily prices: products named on price lines join the stored product
+    dimension first (existing members untouched), then facts are upserted by touched
+    year, then one audit row records the rows submitted and the date span."""
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    dim_path = os.path.join(warehouse, "dim_product")
+    fact_path = os.path.join(warehouse, "fact_daily_product_price")
+    lines = read_table(spark, folder, "price_lines")
+    master = read_table(spark, folder, "product_master")
+    built = prices.product_dimension(master, lines)
+    if table_exists(spark, dim_path):
+        built = insert_if_absent(spark.read.parquet(dim_path), built.withColumn("_o", F.lit(0)), ["product_id"], ["_o"])
+    write_table(stage(spark, built, "dim_product"), dim_path, mode="overwrite")
+
+    conformed = prices.conformed_lines(lines).filter(F.col("price_date").isNotNull() & F.col("product_id").isNotNull())
+    batch = prices.repair_band(conformed.select("source_file", "line_no", *prices.PRICE_KEY, "price_min", "price_max")).withColumn("price_year", F.year("price_date"))
+    empty = batch.select(*prices.PRICE_KEY, *prices.BAND, "price_year").limit(0)
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        out = upsert_overwrite(stored.select(*prices.PRICE_KEY, *prices.BAND), incoming, prices.PRICE_KEY, prices.BAND, ["source_file", "line_no"])
+        return out.withColumn("price_year", F.year("price_date"))
+
+    merge_into(spark, fact_path, batch, ["price_year"], merge, empty=empty)
+    summary = conformed.agg(F.count(F.lit(1)).alias("total_rows"), F.min("price_date").alias("period_start"), F.max("price_date").alias("period_end"))
+    append_rows(_audit_row(summary, dataset_name="price_history", file_or_source=folder, status="SUCCESS", ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    return spark.read.parquet(fact_path).drop("price_year")
+
+
+# ---------------------------------------------------------------- monthly export answers
+
+FAILURE_SCHEMA = "feed string, year int, month int, hs_code string, error_msg string, failed_at timestamp"
+
+
+def ingest_export_month(spark: SparkSession, folder: str, warehouse: str, year: int, month: int, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load one month of export answers into the stored fact.
+
+    Countries first; then quantity, value_usd and value_thb are upserted (year-to-date
+    twins and unit survive on stored keys); requests with no valid answer are appended to
+    the failure ledger; one audit row, PARTIAL when failures remain. Returns
+    (period verification, scorecard) of the month.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    responses = read_table(spark, folder, "landed_responses").filter((F.col("request_year") == year) & (F.col("request_month") == month))
+    rows = exports.monthly_ingest_rows(responses, year, month)
+    dim_path = os.path.join(warehouse, "dim_country_export")
+    fact_path = os.path.join(warehouse, "fact_food_export")
+    if not table_exists(spark, dim_path):
+        write_table(countries.load_export_country_dimension(spark, folder), dim_path)
+    dim = spark.read.parquet(dim_path)
+    new_members = countries.inferred_members(dim, rows.select("country_code"), exports.api_rows_with_position(responses))
+    grown = insert_if_absent(dim, add_missing_columns(new_members, countries.EXPORT_COUNTRY_COLUMNS), ["country_code"], ["country_code"])
+    write_table(stage(spark, grown, "dim_country_export"), dim_path, mode="overwrite")
+
+    batch = rows.withColumn("export_year", F.year("export_date")).withColumn("export_month", F.month("export_date")).withColumn("_o", F.lit(0))
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        stored = stored.select(*[F.col(c).cast(t).alias(c) for c, t in EXPORT_FACT_COLUMNS])
+        out = upsert_overwrite(stored, incoming, exports.FACT_KEY, exports.MEASURES, ["_o"], ACC_DEFAULTS)
+        return out.withColumn("export_year", F.year("export_date")).withColumn("export_month", F.month("export_date"))
+
+    merge_into(spark, fact_path, batch, EXPORT_PARTITIONS, merge, empty=_empty(spark, EXPORT_FACT_COLUMNS))
+
+    outcomes = exports.request_outcomes(responses)
+    failed = outcomes.filter(F.col("first_valid_attempt").isNull()).select(
+        F.lit("export_api").alias("feed"), F.col("request_year").cast("int").alias("year"), F.col("request_month").cast("int").alias("month"),
+        "hs_code", F.lit("no valid answer").alias("error_msg"), F.lit(now).cast("timestamp").alias("failed_at"),
+    )
+    append_rows(failed, os.path.join(warehouse, "fetch_failures"))
+    card = exports.scorecard(responses)
+    unresolved = card.agg(F.coalesce(F.sum("unresolved"), F.lit(0))).scalar()
+    summary = rows.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("unresolved", unresolved)
+    audit = summary.withColumn("status", F.when(F.col("unresolved") > 0, "PARTIAL").otherwise("SUCCESS"))
+    append_rows(_audit_row(audit, dataset_name="export_monthly", file_or_source=f"{year:04d}-{month:02d}", period_year=year, period_month=month, ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    verification = exports.period_verification(spark.read.parquet(fact_path), year, month)
+    return verification, card
+
+
+def write_chapter_extract(spark: SparkSession, folder: str, path: str, chapters: list[str] | None = None) -> None:
+    """Write the enriched chapter extract as a header CSV folder, ordered by date,
+    country and code (a range-partitioned sort, then one part file per range)."""
+    from tidewater.sources.files import write_csv_extract
+
+    write_csv_extract(exports.chapter_export_extract(spark, folder, chapters), path)
+
+
+def backup_hs11_dimension(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Build the 11-digit tariff dimension, keep a CSV backup of it, and return it."""
+    from tidewater.plans import tariffs
+    from tidewater.sources.files import write_csv_extract
+
+    dim = tariffs.load_hs11_dimension(spark, folder)
+    write_csv_extract(dim, path, ["hs_11_code"])
+    return dim
