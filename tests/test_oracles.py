@@ -32,6 +32,23 @@ CASES = [
     (countries.country_dimension_load, countries_sql.COUNTRY_DIMENSION_LOAD_SQL),
     (tariffs.hs_level_descriptions, tariffs_sql.HS_LEVEL_DESCRIPTIONS_SQL),
     (tariffs.hs_revision_consolidate, tariffs_sql.HS_REVISION_CONSOLIDATE_SQL),
+    (customs.customs_transport_facts, customs_sql.CUSTOMS_TRANSPORT_FACTS_SQL),
+    (customs.customs_port_facts, customs_sql.CUSTOMS_PORT_FACTS_SQL),
+    (customs.customs_office_facts, customs_sql.CUSTOMS_OFFICE_FACTS_SQL),
+    (customs.customs_trade_flow_totals, customs_sql.CUSTOMS_TRADE_FLOW_TOTALS_SQL),
+    (customs.customs_chapter_balance, customs_sql.CUSTOMS_CHAPTER_BALANCE_SQL),
+    (customs.customs_axis_dims, customs_sql.CUSTOMS_AXIS_DIMS_SQL),
+    (customs.customs_hs_from_facts, customs_sql.CUSTOMS_HS_FROM_FACTS_SQL),
+    (tariffs.hs11_dimension_build, tariffs_sql.HS11_DIMENSION_BUILD_SQL),
+    (tariffs.hs_dimension_profile, tariffs_sql.HS_DIMENSION_PROFILE_SQL),
+    (tariffs.hs_codes_valid_for_year, tariffs_sql.HS_CODES_VALID_FOR_YEAR_SQL),
+    (prices.dim_product_build, prices_sql.DIM_PRODUCT_BUILD_SQL),
+    (prices.product_group_top, prices_sql.PRODUCT_GROUP_TOP_SQL),
+    (prices.price_date_range_select, prices_sql.PRICE_DATE_RANGE_SELECT_SQL),
+    (prices.price_next_period, prices_sql.PRICE_NEXT_PERIOD_SQL),
+    (fx.fx_unknown_currencies, fx_sql.FX_UNKNOWN_CURRENCIES_SQL),
+    (fx.currency_spot_stats, fx_sql.CURRENCY_SPOT_STATS_SQL),
+    (fx.latest_fx_rates, fx_sql.LATEST_FX_RATES_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),

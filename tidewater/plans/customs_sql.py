@@ -87,3 +87,68 @@ SELECT l.source_file, l.file_md5, last.last_logged_hash,
        WHEN lower(last.last_logged_hash) IS NOT DISTINCT FROM lower(l.file_md5) THEN 'unchanged' ELSE 'restated' END AS status
 FROM landed l LEFT JOIN last USING (source_file)
 """
+
+_AXIS_BASE = "source_file, line_no, make_date(period_year, period_month, 1) AS period_date, trade_type"
+_AXIS_TAIL = "hs_code, stat_code, unit_code, quantity, value_thb"
+
+CUSTOMS_TRANSPORT_FACTS_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL})
+SELECT {_AXIS_BASE}, transport_code, transport_name, {_AXIS_TAIL} FROM m WHERE reject_reason IS NULL AND fact = 'transport'
+"""
+
+CUSTOMS_PORT_FACTS_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL})
+SELECT {_AXIS_BASE}, port_name, office_name, {_AXIS_TAIL} FROM m WHERE reject_reason IS NULL AND fact = 'port'
+"""
+
+CUSTOMS_OFFICE_FACTS_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL})
+SELECT {_AXIS_BASE}, office_name, {_AXIS_TAIL} FROM m WHERE reject_reason IS NULL AND fact = 'office'
+"""
+
+CUSTOMS_TRADE_FLOW_TOTALS_SQL = f"""
+WITH r AS ({CUSTOMS_SYNC_RESTATE_SQL}),
+names AS (SELECT * FROM (VALUES ('country'), ('transport'), ('port'), ('office')) t(fact)),
+a AS (
+  SELECT fact, count(*) AS n, min(year(period_date)) AS y0, max(year(period_date)) AS y1,
+         sum(value_thb) FILTER (WHERE trade_type = 'IMPORT') AS imp, sum(value_thb) FILTER (WHERE trade_type = 'EXPORT') AS exp
+  FROM r GROUP BY fact
+)
+SELECT names.fact, CAST(coalesce(n, 0) AS BIGINT) AS row_count, CAST(y0 AS INTEGER) AS first_year, CAST(y1 AS INTEGER) AS last_year,
+       CAST(coalesce(imp, 0) AS DECIMAL(38,2)) AS import_value_thb, CAST(coalesce(exp, 0) AS DECIMAL(38,2)) AS export_value_thb
+FROM names LEFT JOIN a USING (fact)
+"""
+
+CUSTOMS_CHAPTER_BALANCE_SQL = f"""
+WITH r AS ({CUSTOMS_SYNC_RESTATE_SQL}),
+a AS (
+  SELECT substr(hs_code, 1, 2) AS chapter, CAST(year(period_date) AS INTEGER) AS year,
+         CAST(coalesce(sum(value_thb) FILTER (WHERE trade_type = 'IMPORT'), 0) AS DECIMAL(38,2)) AS import_value_thb,
+         CAST(coalesce(sum(value_thb) FILTER (WHERE trade_type = 'EXPORT'), 0) AS DECIMAL(38,2)) AS export_value_thb
+  FROM r WHERE fact = 'country' GROUP BY ALL
+)
+SELECT chapter, year, import_value_thb, export_value_thb, CAST(export_value_thb - import_value_thb AS DECIMAL(38,2)) AS balance_thb FROM a
+"""
+
+CUSTOMS_AXIS_DIMS_SQL = f"""
+WITH m AS (SELECT * FROM ({CUSTOMS_MAPPED_SQL}) WHERE reject_reason IS NULL)
+SELECT 'transport' AS dim, transport_code, arg_min(transport_name, (source_file, line_no)) AS transport_name,
+       CAST(NULL AS VARCHAR) AS port_name, CAST(NULL AS VARCHAR) AS office_name
+FROM m WHERE fact = 'transport' AND transport_code > 0 GROUP BY transport_code
+UNION ALL
+SELECT DISTINCT 'port', CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), port_name, office_name FROM m WHERE fact = 'port'
+UNION ALL
+SELECT DISTINCT 'office', CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), office_name FROM m WHERE fact = 'office'
+"""
+
+CUSTOMS_HS_FROM_FACTS_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL.replace("FROM base", ", " + _clean("desc_th", 500) + " AS desc_th, " + _clean("desc_en", 500) + " AS desc_en FROM base")}),
+c AS (SELECT * FROM m WHERE reject_reason IS NULL AND fact = 'country' AND (desc_th IS NOT NULL OR desc_en IS NOT NULL))
+SELECT hs_code || stat_code AS hs_11_code,
+  arg_min_null(hs_code, (desc_th IS NULL, source_file, line_no)) AS hs_8_code,
+  arg_min_null(stat_code, (desc_th IS NULL, source_file, line_no)) AS stat_code,
+  arg_min_null(desc_th, (desc_th IS NULL, source_file, line_no)) AS desc_11_th,
+  arg_min_null(desc_en, (desc_th IS NULL, source_file, line_no)) AS desc_11_en,
+  arg_min_null(unit_code, (desc_th IS NULL, source_file, line_no)) AS unit_code
+FROM c GROUP BY hs_code || stat_code
+"""

@@ -75,3 +75,23 @@ SELECT rate_date, currency_code, v[1] AS buying_sight_bill, v[2] AS buying_trans
 UNION ALL
 SELECT h.* FROM hist h WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.rate_date = h.rate_date AND l.currency_code = h.currency_code)
 """
+
+FX_UNKNOWN_CURRENCIES_SQL = f"""
+WITH dim AS ({DIM_CURRENCY_BUILD_SQL})
+SELECT source_file, coalesce(upper({strip_sql('currency_code')}), '') AS currency_code, count(*) AS rows
+FROM fx_monthly_wide WHERE coalesce(upper({strip_sql('currency_code')}), '') NOT IN (SELECT currency_code FROM dim)
+GROUP BY ALL
+"""
+
+CURRENCY_SPOT_STATS_SQL = f"""
+WITH dim AS ({DIM_CURRENCY_BUILD_SQL}), f AS ({FX_HISTORY_LOAD_SQL})
+SELECT d.currency_code, count(f.rate_date) AS row_count, min(f.rate_date) AS first_date, max(f.rate_date) AS last_date,
+       avg(CAST(f.buying_transfer AS DOUBLE)) AS avg_transfer, avg(CAST(f.selling AS DOUBLE)) AS avg_selling
+FROM dim d LEFT JOIN f USING (currency_code) GROUP BY d.currency_code
+"""
+
+LATEST_FX_RATES_SQL = f"""
+WITH dim AS ({DIM_CURRENCY_BUILD_SQL}), f AS ({FX_HISTORY_LOAD_SQL})
+SELECT f.rate_date, f.currency_code, d.currency_name, f.buying_transfer, f.selling
+FROM f JOIN dim d USING (currency_code) ORDER BY f.rate_date DESC, f.currency_code LIMIT 5
+"""

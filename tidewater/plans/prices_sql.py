@@ -55,3 +55,43 @@ SELECT product_id, CAST(date_trunc('month', price_date) AS DATE) AS month_start,
        count(price_avg) AS priced_days, avg(CAST(price_avg AS DOUBLE)) AS mean_avg, min(price_avg) AS min_avg, max(price_avg) AS max_avg
 FROM f GROUP BY ALL
 """
+
+
+def _txt(c: str, n: int) -> str:
+    s = strip_sql(c)
+    return f"substr(CASE WHEN {s} = '' OR lower({s}) IN ('nan', 'none', 'null', 'n/a') THEN NULL ELSE {s} END, 1, {n})"
+
+
+_PRODUCT_FIELDS = f"""{_PID} AS product_id, {_txt('product_name', 255)} AS product_name, {_txt('category_name', 100)} AS category_name,
+  {_txt('group_name', 100)} AS group_name, {_txt('unit', 50)} AS unit"""
+
+DIM_PRODUCT_BUILD_SQL = f"""
+WITH m AS (SELECT {_PRODUCT_FIELDS}, line_no FROM product_master),
+mf AS (SELECT product_id, arg_min((product_name, category_name, group_name, unit), line_no) AS v FROM m
+       WHERE product_id IS NOT NULL AND product_name IS NOT NULL GROUP BY product_id),
+p AS (SELECT {_PRODUCT_FIELDS}, source_file, line_no FROM price_lines),
+pf AS (SELECT product_id, arg_min((product_name, category_name, group_name, unit), (source_file, line_no)) AS v FROM p
+       WHERE product_id IS NOT NULL AND product_name IS NOT NULL GROUP BY product_id)
+SELECT product_id, v[1] AS product_name, v[2] AS category_name, v[3] AS group_name, v[4] AS unit FROM mf
+UNION ALL
+SELECT product_id, v[1], v[2], v[3], v[4] FROM pf WHERE product_id NOT IN (SELECT product_id FROM mf)
+"""
+
+PRODUCT_GROUP_TOP_SQL = f"""
+WITH d AS ({DIM_PRODUCT_BUILD_SQL}),
+c AS (SELECT category_name, group_name, count(*) AS products FROM d GROUP BY ALL)
+SELECT coalesce(category_name, 'Other') AS category_name, coalesce(group_name, 'Other') AS group_name, products
+FROM c ORDER BY products DESC, 1, 2 LIMIT 10
+"""
+
+PRICE_DATE_RANGE_SELECT_SQL = f"""
+WITH f AS ({PRICE_HISTORY_BACKFILL_SQL})
+SELECT price_date, product_id, price_avg, strftime(price_date, '%d %b %Y') AS date_label
+FROM f WHERE price_date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'
+"""
+
+PRICE_NEXT_PERIOD_SQL = f"""
+WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}),
+s AS (SELECT coalesce(CAST(date_trunc('month', max(price_date)) + INTERVAL 1 MONTH AS DATE), DATE '2026-07-01') AS period_start FROM f)
+SELECT period_start, CAST(last_day(period_start) AS DATE) AS period_end FROM s
+"""

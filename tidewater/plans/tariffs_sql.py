@@ -43,3 +43,31 @@ SELECT hs_11_code, hs_11_description_th, hs_11_description_en,
   first_seen_revision, latest_revision, CAST(active AS TINYINT) AS is_active_2022
 FROM a
 """
+
+HS11_DIMENSION_BUILD_SQL = f"""
+WITH b AS ({HS_REVISION_CONSOLIDATE_SQL}), t AS ({HS_LEVEL_DESCRIPTIONS_SQL})
+SELECT b.hs_11_code, b.hs_11_description_th, b.hs_11_description_en,
+  b.hs_8_code, t8.description_th AS hs_8_description_th, t8.description_en AS hs_8_description_en,
+  b.hs_4_code, t4.description_th AS hs_4_description_th, t4.description_en AS hs_4_description_en,
+  b.hs_2_code, t2.description_th AS hs_2_description_th, t2.description_en AS hs_2_description_en,
+  b.unit_code, b.unit_name, b.first_seen_revision, b.latest_revision, b.is_active_2022
+FROM b
+LEFT JOIN t t8 ON t8.level = 8 AND t8.hs_code = b.hs_8_code
+LEFT JOIN t t4 ON t4.level = 4 AND t4.hs_code = b.hs_4_code
+LEFT JOIN t t2 ON t2.level = 2 AND t2.hs_code = b.hs_2_code
+"""
+
+HS_DIMENSION_PROFILE_SQL = f"""
+WITH d AS ({HS_REVISION_CONSOLIDATE_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE is_active_2022 = 1) AS active, count(*) FILTER (WHERE is_active_2022 = 0) AS retired,
+       count(DISTINCT hs_8_code) AS distinct_hs8, count(DISTINCT hs_4_code) AS distinct_hs4, count(DISTINCT hs_2_code) AS distinct_hs2
+FROM d
+"""
+
+HS_CODES_VALID_FOR_YEAR_SQL = f"""
+WITH d AS ({HS_REVISION_CONSOLIDATE_SQL}), y AS (SELECT CAST(range AS INTEGER) AS year FROM range(2010, 2027))
+SELECT y.year, d.hs_11_code FROM y JOIN d ON d.hs_2_code IN ('07','08','10','11','15','16','18','19','20','21','22','23','35')
+ AND CASE WHEN y.year <= 2016 THEN d.first_seen_revision <= 2012
+          WHEN y.year <= 2021 THEN d.first_seen_revision <= 2017 AND d.latest_revision >= 2017
+          ELSE d.latest_revision >= 2022 END
+"""
