@@ -16,6 +16,11 @@ CASES = [
     (exports.top_countries_per_code, exports_sql.TOP_COUNTRIES_PER_CODE_SQL),
     (exports.export_period_verification, exports_sql.EXPORT_PERIOD_VERIFICATION_SQL),
     (exports.export_next_period, exports_sql.EXPORT_NEXT_PERIOD_SQL),
+    (exports.trade_api_facts, exports_sql.TRADE_API_FACTS_SQL),
+    (exports.export_monthly_ingest, exports_sql.EXPORT_MONTHLY_INGEST_SQL),
+    (exports.export_retry_passes, exports_sql.EXPORT_RETRY_PASSES_SQL),
+    (exports.ingestion_scorecard, exports_sql.INGESTION_SCORECARD_SQL),
+    (exports.failure_retry_set, exports_sql.FAILURE_RETRY_SET_SQL),
     (fx.fx_history_load, fx_sql.FX_HISTORY_LOAD_SQL),
     (fx.fx_mid_rates, fx_sql.FX_MID_RATES_SQL),
     (fx.dim_currency_build, fx_sql.DIM_CURRENCY_BUILD_SQL),
@@ -49,6 +54,14 @@ CASES = [
     (fx.fx_unknown_currencies, fx_sql.FX_UNKNOWN_CURRENCIES_SQL),
     (fx.currency_spot_stats, fx_sql.CURRENCY_SPOT_STATS_SQL),
     (fx.latest_fx_rates, fx_sql.LATEST_FX_RATES_SQL),
+    (customs.customs_hs_dimension, customs_sql.CUSTOMS_HS_DIMENSION_SQL),
+    (customs.top_export_commodities, customs_sql.TOP_EXPORT_COMMODITIES_SQL),
+    (customs.customs_port_office_keys, customs_sql.CUSTOMS_PORT_OFFICE_KEYS_SQL),
+    (countries.country_dim_add_columns, countries_sql.COUNTRY_DIM_ADD_COLUMNS_SQL),
+    (prices.product_fetch_routes, prices_sql.PRODUCT_FETCH_ROUTES_SQL),
+    (prices.latest_product_prices, prices_sql.LATEST_PRODUCT_PRICES_SQL),
+    (exports.export_ytd_reconcile, exports_sql.EXPORT_YTD_RECONCILE_SQL),
+    (exports.purge_zero_export_facts, exports_sql.PURGE_ZERO_EXPORT_FACTS_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),

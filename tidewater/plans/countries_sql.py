@@ -26,3 +26,9 @@ SELECT * FROM d
 UNION ALL
 SELECT 'UNKNOWN', NULL, NULL, 'Unknown', NULL, NULL, NULL, NULL, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM d WHERE country_code = 'UNKNOWN')
 """
+
+COUNTRY_DIM_ADD_COLUMNS_SQL = f"""
+SELECT country_code, alpha_3, numeric_code, country_name, country_name_cia, region_cia, iso_region, iso_sub_region,
+       CAST(NULL AS VARCHAR) AS iso_intermediate_region, CAST(NULL AS VARCHAR) AS iso_3166_2
+FROM ({COUNTRY_DIMENSION_LOAD_SQL})
+"""

@@ -152,3 +152,56 @@ SELECT hs_code || stat_code AS hs_11_code,
   arg_min_null(unit_code, (desc_th IS NULL, source_file, line_no)) AS unit_code
 FROM c GROUP BY hs_code || stat_code
 """
+
+
+def _mtext(c: str) -> str:
+    return _clean(c, 500)
+
+
+_MASTER = f"""
+SELECT {_pad('hs_11_digit', 11)} AS hs_11_code, {_pad('hs_8_digit', 8)} AS hs_8_code, {_pad('hs_4_digit', 4)} AS hs_4_code,
+  {_pad('hs_2_digit', 2)} AS hs_2_code, {_mtext('desc_11_th')} AS desc_11_th, {_mtext('desc_11_en')} AS desc_11_en,
+  {_mtext('desc_8_th')} AS desc_8_th, {_mtext('desc_8_en')} AS desc_8_en, {_mtext('desc_4_en')} AS desc_4_en,
+  {_mtext('desc_2_en')} AS desc_2_en, line_no
+FROM hs_master
+"""
+
+# Master members, then fact codes inheriting from their 8-digit (else 4/2-digit) prefix.
+CUSTOMS_HS_DIMENSION_SQL = f"""
+WITH m AS ({_MASTER}),
+members AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hs_11_code ORDER BY line_no) AS rn FROM m) WHERE rn = 1
+),
+by8 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hs_8_code ORDER BY line_no) AS rn FROM m) WHERE rn = 1),
+by4 AS (SELECT hs_4_code, arg_min_null(desc_4_en, line_no) AS desc_4_en FROM m GROUP BY hs_4_code),
+by2 AS (SELECT hs_2_code, arg_min_null(desc_2_en, line_no) AS desc_2_en FROM m GROUP BY hs_2_code),
+facts AS (SELECT DISTINCT hs_code || stat_code AS hs_11_code FROM ({CUSTOMS_MAPPED_SQL}) WHERE reject_reason IS NULL AND fact = 'country'),
+new AS (SELECT hs_11_code FROM facts WHERE hs_11_code NOT IN (SELECT hs_11_code FROM members))
+SELECT hs_11_code, hs_8_code, substr(hs_11_code, 9, 3) AS stat_code, hs_4_code, hs_2_code, desc_11_th, desc_11_en, desc_8_th, desc_8_en, desc_4_en, desc_2_en
+FROM members
+UNION ALL
+SELECT n.hs_11_code, b.hs_8_code, substr(n.hs_11_code, 9, 3), b.hs_4_code, b.hs_2_code, b.desc_8_th, b.desc_8_en, b.desc_8_th, b.desc_8_en, b.desc_4_en, b.desc_2_en
+FROM new n JOIN by8 b ON b.hs_8_code = substr(n.hs_11_code, 1, 8)
+UNION ALL
+SELECT n.hs_11_code, substr(n.hs_11_code, 1, 8), substr(n.hs_11_code, 9, 3), substr(n.hs_11_code, 1, 4), substr(n.hs_11_code, 1, 2),
+  NULL, NULL, NULL, NULL, b4.desc_4_en, b2.desc_2_en
+FROM new n LEFT JOIN by4 b4 ON b4.hs_4_code = substr(n.hs_11_code, 1, 4) LEFT JOIN by2 b2 ON b2.hs_2_code = substr(n.hs_11_code, 1, 2)
+WHERE substr(n.hs_11_code, 1, 8) NOT IN (SELECT hs_8_code FROM by8)
+"""
+
+TOP_EXPORT_COMMODITIES_SQL = f"""
+WITH r AS ({CUSTOMS_SYNC_RESTATE_SQL}), d AS ({CUSTOMS_HS_DIMENSION_SQL}),
+t AS (SELECT hs_code, CAST(sum(value_thb) AS DECIMAL(38,2)) AS export_value_thb FROM r WHERE fact = 'country' AND trade_type = 'EXPORT' GROUP BY hs_code),
+x AS (SELECT hs_8_code, arg_min_null(desc_8_th, hs_11_code) AS desc_8_th FROM d GROUP BY hs_8_code)
+SELECT CAST(row_number() OVER (ORDER BY export_value_thb DESC, hs_code) AS INTEGER) AS rank, hs_code, x.desc_8_th, export_value_thb
+FROM t LEFT JOIN x ON x.hs_8_code = t.hs_code ORDER BY export_value_thb DESC, hs_code LIMIT 5
+"""
+
+CUSTOMS_PORT_OFFICE_KEYS_SQL = f"""
+WITH d AS ({CUSTOMS_AXIS_DIMS_SQL}),
+ports AS (SELECT port_name, office_name FROM d WHERE dim = 'port'),
+offices AS (SELECT office_name FROM d WHERE dim = 'office' UNION SELECT office_name FROM ports WHERE office_name IS NOT NULL),
+oid AS (SELECT office_name, CAST(row_number() OVER (ORDER BY office_name) AS BIGINT) AS office_id FROM offices),
+pid AS (SELECT *, CAST(row_number() OVER (ORDER BY port_name, office_name NULLS FIRST) AS BIGINT) AS port_id FROM ports)
+SELECT port_id, port_name, pid.office_name, oid.office_id FROM pid LEFT JOIN oid ON oid.office_name = pid.office_name
+"""

@@ -111,3 +111,124 @@ SELECT response_id, position, request_year, request_month, hs_code,
   json_extract_string(item, '$.unit_code') AS unit_code
 FROM x WHERE json_type(item) = 'OBJECT'
 """
+
+_KIND = """CASE WHEN coalesce(trim(body), '') = '' THEN 'blank'
+  WHEN starts_with(trim(body), '[') AND json_valid(trim(body)) THEN 'list'
+  WHEN starts_with(trim(body), '{') AND json_valid(trim(body)) AND json_type(trim(body)) = 'OBJECT' THEN 'object'
+  ELSE 'other' END"""
+
+
+def _measure(c: str) -> str:
+    return f"coalesce(CAST(round_even(try_cast(replace({strip_sql(c)}, ',', '') AS DECIMAL(38,10)), 4) AS DECIMAL(24,4)), CAST(0 AS DECIMAL(24,4)))"
+
+
+# Full fact rows of the backfill: list answers only, last row per key by (response, position).
+TRADE_API_FACTS_SQL = f"""
+WITH j AS ({TRADE_JSON_ROWS_SQL}),
+r AS (SELECT response_id, feed, http_status, {_KIND} AS kind FROM landed_responses),
+rows AS (
+  SELECT j.response_id, j.position, make_date(j.request_year, j.request_month, 1) AS export_date,
+    substr({strip_sql('j.country_code')}, 1, 10) AS country_code, j.hs_code AS hs_11_code,
+    nullif({strip_sql('j.country_name_th')}, '') AS country_name_th, nullif({strip_sql('j.country_name_en')}, '') AS country_name_en,
+    {_measure('j.quantity')} AS quantity, {_measure('j.acc_quantity')} AS acc_quantity,
+    {_measure('j.value_usd')} AS value_usd, {_measure('j.acc_value_usd')} AS acc_value_usd,
+    {_measure('j.value_baht')} AS value_thb, {_measure('j.acc_value_baht')} AS acc_value_thb,
+    {strip_sql('j.unit_code')} AS unit_code
+  FROM j JOIN r USING (response_id)
+  WHERE r.feed = 'export_api' AND r.http_status = 200 AND r.kind = 'list' AND coalesce({strip_sql('j.country_code')}, '') <> ''
+)
+SELECT export_date, country_code, hs_11_code,
+  arg_max_null(country_name_th, (response_id, position)) AS country_name_th,
+  arg_max_null(country_name_en, (response_id, position)) AS country_name_en,
+  arg_max(quantity, (response_id, position)) AS quantity, arg_max(acc_quantity, (response_id, position)) AS acc_quantity,
+  arg_max(value_usd, (response_id, position)) AS value_usd, arg_max(acc_value_usd, (response_id, position)) AS acc_value_usd,
+  arg_max(value_thb, (response_id, position)) AS value_thb, arg_max(acc_value_thb, (response_id, position)) AS acc_value_thb,
+  arg_max_null(unit_code, (response_id, position)) AS unit_code
+FROM rows GROUP BY export_date, country_code, hs_11_code
+"""
+
+# Monthly load rows: the answer in force per request, nonzero country rows, later position wins.
+EXPORT_MONTHLY_INGEST_SQL = f"""
+WITH j AS ({TRADE_JSON_ROWS_SQL}),
+r AS (SELECT *, {_KIND} AS kind FROM landed_responses WHERE feed = 'export_api'),
+chosen AS (
+  SELECT arg_max(response_id, (attempt, received_at, response_id)) AS response_id
+  FROM r WHERE http_status = 200 AND kind IN ('list', 'object') GROUP BY request_year, request_month, hs_code
+),
+rows AS (
+  SELECT j.position, make_date(j.request_year, j.request_month, 1) AS export_date, upper({strip_sql('j.country_code')}) AS country_code,
+    j.hs_code AS hs_11_code, {_measure('j.quantity')} AS quantity, {_measure('j.value_usd')} AS value_usd, {_measure('j.value_baht')} AS value_thb
+  FROM j JOIN chosen USING (response_id)
+)
+SELECT export_date, country_code, hs_11_code,
+  arg_max(quantity, position) AS quantity, arg_max(value_usd, position) AS value_usd, arg_max(value_thb, position) AS value_thb
+FROM rows WHERE coalesce(country_code, '') <> '' AND (quantity > 0 OR value_usd > 0 OR value_thb > 0)
+GROUP BY export_date, country_code, hs_11_code
+"""
+
+_OUTCOMES = f"""
+SELECT request_year, request_month, hs_code,
+  min(attempt) FILTER (WHERE http_status = 200 AND {_KIND} IN ('list', 'object')) AS first_valid_attempt,
+  max(attempt) AS max_attempt
+FROM landed_responses WHERE feed = 'export_api' GROUP BY ALL
+"""
+
+EXPORT_RETRY_PASSES_SQL = f"""
+WITH o AS ({_OUTCOMES})
+SELECT CAST(request_year AS INTEGER) AS year, CAST(request_month AS INTEGER) AS month, hs_code,
+  CAST(CASE WHEN first_valid_attempt <= 3 THEN first_valid_attempt END AS INTEGER) AS resolved_pass,
+  CAST(CASE WHEN first_valid_attempt <= 3 THEN first_valid_attempt ELSE least(max_attempt, 3) END AS INTEGER) AS passes_run
+FROM o
+"""
+
+INGESTION_SCORECARD_SQL = f"""
+WITH o AS ({_OUTCOMES}),
+t AS (SELECT DISTINCT year(export_date) AS y, month(export_date) AS m, hs_11_code FROM ({EXPORT_MONTHLY_INGEST_SQL})),
+j AS (SELECT o.*, t.hs_11_code IS NOT NULL AS traded FROM o LEFT JOIN t ON t.y = o.request_year AND t.m = o.request_month AND t.hs_11_code = o.hs_code),
+a AS (
+  SELECT request_year, request_month, count(*) AS targets, count(*) FILTER (WHERE first_valid_attempt = 1) AS pass1_ok,
+         count(*) FILTER (WHERE first_valid_attempt > 1) AS recovered, count(*) FILTER (WHERE traded) AS traded
+  FROM j GROUP BY ALL
+)
+SELECT CAST(request_year AS INTEGER) AS year, CAST(request_month AS INTEGER) AS month, targets, pass1_ok, recovered,
+  targets - pass1_ok - recovered AS unresolved, traded, targets - traded - (targets - pass1_ok - recovered) AS zero_trade,
+  CAST(pass1_ok AS DOUBLE) / targets AS success_rate,
+  CASE WHEN targets - pass1_ok - recovered > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status
+FROM a
+"""
+
+_DONE = f"""
+SELECT DISTINCT CAST(request_year AS INTEGER) AS year, CAST(request_month AS INTEGER) AS month, hs_code
+FROM landed_responses WHERE feed = 'export_api' AND http_status = 200 AND {_KIND} IN ('list', 'blank')
+"""
+
+FAILURE_RETRY_SET_SQL = f"""
+WITH f AS (SELECT * FROM fetch_failures WHERE feed = 'export_api'),
+g AS (SELECT year, month, hs_code, arg_max(error_msg, (failed_at, error_msg)) AS last_error, count(*) AS failures FROM f GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, hs_code, last_error, failures FROM g
+WHERE NOT EXISTS (SELECT 1 FROM ({_DONE}) d WHERE d.year IS NOT DISTINCT FROM g.year AND d.month IS NOT DISTINCT FROM g.month AND d.hs_code IS NOT DISTINCT FROM g.hs_code)
+"""
+
+EXPORT_YTD_RECONCILE_SQL = f"""
+WITH a AS ({TRADE_API_FACTS_SQL}),
+c AS (
+  SELECT export_date, country_code, hs_11_code, acc_value_thb,
+    CAST(sum(value_thb) OVER (PARTITION BY country_code, hs_11_code, year(export_date) ORDER BY export_date
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS computed_acc_value_thb
+  FROM a
+)
+SELECT *, CAST(acc_value_thb - computed_acc_value_thb AS DECIMAL(38,4)) AS diff FROM c
+"""
+
+PURGE_ZERO_EXPORT_FACTS_SQL = f"""
+WITH h AS ({EXPORT_HISTORY_LOAD_SQL}), a AS ({TRADE_API_FACTS_SQL}),
+u AS (
+  SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb FROM h
+  WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.export_date = h.export_date AND a.country_code = h.country_code AND a.hs_11_code = h.hs_11_code)
+  UNION ALL
+  SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb FROM a
+)
+SELECT * FROM u
+WHERE NOT ((coalesce(quantity = 0, false) AND coalesce(value_usd = 0, false) AND coalesce(value_thb = 0, false))
+        OR (quantity IS NULL AND value_usd IS NULL AND value_thb IS NULL))
+"""

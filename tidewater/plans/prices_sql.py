@@ -95,3 +95,14 @@ WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}),
 s AS (SELECT coalesce(CAST(date_trunc('month', max(price_date)) + INTERVAL 1 MONTH AS DATE), DATE '2026-07-01') AS period_start FROM f)
 SELECT period_start, CAST(last_day(period_start) AS DATE) AS period_end FROM s
 """
+
+PRODUCT_FETCH_ROUTES_SQL = f"""
+SELECT product_id, CASE WHEN starts_with(product_id, 'P') THEN 1 ELSE 2 END AS product_type, substr(product_id, 1, 3) || '000' AS group_id
+FROM ({DIM_PRODUCT_BUILD_SQL})
+"""
+
+LATEST_PRODUCT_PRICES_SQL = f"""
+WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}), d AS ({DIM_PRODUCT_BUILD_SQL})
+SELECT f.price_date, f.product_id, d.product_name, f.price_min, f.price_max, f.price_avg
+FROM f JOIN d USING (product_id) ORDER BY f.price_date DESC, f.product_id LIMIT 10
+"""
