@@ -258,9 +258,14 @@ def api_rows_with_position(responses: DataFrame) -> DataFrame:
     )
 
 
+def api_facts_with_position(responses: DataFrame) -> DataFrame:
+    """``api_facts`` keeping the winning row's (response_id, position)."""
+    return last_per_key(api_rows_with_position(responses), FACT_KEY, ["response_id", "position"], [*API_VALUES, "response_id", "position"])
+
+
 def api_facts(responses: DataFrame) -> DataFrame:
     """Full fact rows (with year-to-date twins and zero rows); the last row per key wins."""
-    return last_per_key(api_rows_with_position(responses), FACT_KEY, ["response_id", "position"], API_VALUES)
+    return api_facts_with_position(responses).drop("response_id", "position")
 
 
 def trade_api_facts(spark: SparkSession, folder: str) -> DataFrame:

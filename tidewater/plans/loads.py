@@ -68,7 +68,7 @@ def load_export_history(spark: SparkSession, folder: str, warehouse: str, cutoff
     if not table_exists(spark, dim_path):
         write_table(countries.load_export_country_dimension(spark, folder), dim_path)
     dim = spark.read.parquet(dim_path)
-    api_rows = exports.api_rows_with_position(read_table(spark, folder, "landed_responses"))
+    api_rows = exports.api_facts_with_position(read_table(spark, folder, "landed_responses"))
     new_members = countries.inferred_members(dim, facts.select("country_code"), api_rows)
     grown = insert_if_absent(dim, add_missing_columns(new_members, countries.EXPORT_COUNTRY_COLUMNS), ["country_code"], ["country_code"])
     staged = stage(spark, grown, "dim_country_export")
@@ -294,7 +294,7 @@ def ingest_export_month(spark: SparkSession, folder: str, warehouse: str, year:
     if not table_exists(spark, dim_path):
         write_table(countries.load_export_country_dimension(spark, folder), dim_path)
     dim = spark.read.parquet(dim_path)
-    new_members = countries.inferred_members(dim, rows.select("country_code"), exports.api_rows_with_position(responses))
+    new_members = countries.inferred_members(dim, rows.select("country_code"), exports.api_facts_with_position(responses))
     grown = insert_if_absent(dim, add_missing_columns(new_members, countries.EXPORT_COUNTRY_COLUMNS), ["country_code"], ["country_code"])
     write_table(stage(spark, grown, "dim_country_export"), dim_path, mode="overwrite")
 

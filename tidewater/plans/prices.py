@@ -28,6 +28,11 @@ def product_key(c: str | Column) -> Column:
     return clean_key(c, 20, NULL_TOKENS)
 
 
+def request_product_key(c: str | Column) -> Column:
+    """Product id of service answers: stripped, upper-cased, cut to 20 (no null tokens)."""
+    return F.substring(F.upper(strip(c)), 1, 20)
+
+
 def price_value(c: str | Column) -> Column:
     """Band side: decimal with 2 places; commas, '-' and other text give NULL."""
     return to_scale(parse_decimal(c, commas=False), 10, 2)
@@ -117,7 +122,7 @@ def refresh_products(dim: DataFrame, responses: DataFrame) -> DataFrame:
     o = F.from_json(strip(F.col("body")), schema)
     incoming = ok.select(
         "response_id",
-        product_key(F.coalesce(o.getField("product_id"), F.col("product_id"))).alias("product_id"),
+        request_product_key(F.coalesce(o.getField("product_id"), F.col("product_id"))).alias("product_id"),
         *[clean_text(o.getField(c)).alias(c) for c in PRODUCT_COLUMNS[1:]],
     ).filter(F.col("product_id").isNotNull())
     return upsert_coalesce(dim, incoming, ["product_id"], PRODUCT_COLUMNS[1:], ["response_id"], insert_filter=F.col("product_name").isNotNull())
@@ -196,8 +201,8 @@ def sync_rows(responses: DataFrame) -> DataFrame:
     rows = answer_rows(responses).join(
         chosen.select(F.col("chosen_response_id").alias("response_id"), F.col("chosen_received_at").alias("received_at")), "response_id", "inner"
     )
-    rows = rows.select("response_id", "received_at", "position", product_key("product_id").alias("product_id"), "price_date", "price_min", "price_max")
-    rows = rows.filter(F.col("price_date").isNotNull() & F.col("product_id").isNotNull())
+    rows = rows.select("response_id", "received_at", "position", request_product_key("product_id").alias("product_id"), "price_date", "price_min", "price_max")
+    rows = rows.filter(F.col("price_date").isNotNull())
     # An exact repeat within one answer counts once: keep its first position.
     rows = rows.groupBy("response_id", "received_at", "product_id", "price_date", "price_min", "price_max").agg(F.min("position").alias("position"))
     return repair_band(rows)
