@@ -43,3 +43,31 @@ def last_non_null_per_column(df: DataFrame, keys: Sequence[str], order: Sequence
     ordering = F.struct(*_cols(order))
     aggs = [F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordering)).alias(v) for v in values]
     return df.groupBy(*keys).agg(*aggs)
+
+
+# Lines per file stay below this, so (file rank, line) packs into one long.
+LINE_SPAN = 10_000_000_000
+
+
+def with_arrival_ordinal(df: DataFrame, file_col: str = "source_file", line_col: str = "line_no", name: str = "ord") -> DataFrame:
+    """Add a numeric arrival ordinal: rank of the file name times ``LINE_SPAN`` plus the line.
+
+    Ordering winners by one long instead of a (file, line) struct keeps ``min_by`` /
+    ``max_by`` buffers fixed-width, so Spark aggregates with a hash map (with map-side
+    combine) instead of sorting. The file ranking runs over distinct file names only,
+    which is file-sized, and is broadcast after checking its size.
+    """
+    from pyspark.sql import Window
+
+    from tidewater.operators.joins import bounded_broadcast
+
+    files = df.select(file_col).distinct()
+    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy(F.col(file_col).asc_nulls_first())).cast("long"))
+    out = df.join(bounded_broadcast(ranked), df[file_col].eqNullSafe(ranked[file_col]), "left").drop(ranked[file_col])
+    return out.withColumn(name, F.col("_file_rank") * F.lit(LINE_SPAN) + F.coalesce(F.col(line_col).cast("long"), F.lit(0))).drop("_file_rank")
+
+
+def last_per_key_by_number(df: DataFrame, keys: Sequence[str], ord_col: str, values: Sequence[str]) -> DataFrame:
+    """Last row per key by a numeric ordinal, one ``max_by`` per column (the same ordinal
+    picks the same row); stays a hash aggregate when the values are fixed-width."""
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col(ord_col)).alias(v) for v in values])

@@ -12,7 +12,7 @@ from tidewater.functions.dates import parse_dmy, parse_mdy
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import blank_to_null, strip
 from tidewater.operators.merge import upsert_overwrite
-from tidewater.operators.pick import first_per_key, last_per_key
+from tidewater.operators.pick import first_per_key, last_per_key, with_arrival_ordinal
 from tidewater.sources.tables import read_table
 
 RATES = ["buying_sight_bill", "buying_transfer", "selling"]
@@ -34,12 +34,12 @@ def history_fact(history: DataFrame) -> DataFrame:
     """One row per (date, currency): per measure the first non-NULL value in file order."""
     label = strip("type_label")
     measure = F.coalesce(*[F.when(label == k, F.lit(v)) for k, v in TYPE_LABELS.items()])
-    rows = history.select(
+    rows = with_arrival_ordinal(history).select(
         F.upper(blank_to_null("currency_id")).alias("currency_code"),
         parse_mdy("rate_date").alias("rate_date"),
         measure.alias("measure"),
         to_scale(parse_decimal("rate_value", commas=False), 12, 4).alias("value"),
-        F.struct("source_file", "line_no").alias("ord"),
+        "ord",
     ).filter(F.col("currency_code").isNotNull() & F.col("rate_date").isNotNull() & F.col("measure").isNotNull() & F.col("value").isNotNull())
     # Fixed-value pivot in one aggregate: the ordering key is NULL outside the measure, and
     # min_by skips rows whose ordering key is NULL.

@@ -12,7 +12,7 @@ from tidewater.functions.dates import parse_mixed_date
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import NULL_TOKENS, clean_key, clean_text, strip
 from tidewater.operators.merge import insert_if_absent, upsert_coalesce, upsert_overwrite
-from tidewater.operators.pick import first_per_key, last_per_key
+from tidewater.operators.pick import first_per_key, last_per_key, last_per_key_by_number, with_arrival_ordinal
 from tidewater.plans.exports import next_period
 from tidewater.sources.payloads import body_kind, price_band_average, price_html_rows, price_json_rows
 from tidewater.sources.tables import read_table
@@ -64,7 +64,8 @@ def conformed_lines(lines: DataFrame) -> DataFrame:
 def backfill_fact(lines: DataFrame) -> DataFrame:
     """One row per (date, product): the last line in file order, band repaired."""
     rows = conformed_lines(lines).filter(F.col("price_date").isNotNull() & F.col("product_id").isNotNull())
-    last = last_per_key(rows, PRICE_KEY, ["source_file", "line_no"], ["price_min", "price_max"])
+    rows = with_arrival_ordinal(rows)
+    last = last_per_key_by_number(rows, PRICE_KEY, "ord", ["price_min", "price_max"])
     return repair_band(last).select(*PRICE_KEY, *BAND)
 
 
