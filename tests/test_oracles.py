@@ -51,6 +51,10 @@ CASES = [
     (prices.product_group_top, prices_sql.PRODUCT_GROUP_TOP_SQL),
     (prices.price_date_range_select, prices_sql.PRICE_DATE_RANGE_SELECT_SQL),
     (prices.price_next_period, prices_sql.PRICE_NEXT_PERIOD_SQL),
+    (prices.price_json_rows_job, prices_sql.PRICE_JSON_ROWS_SQL),
+    (prices.price_html_rows_job, prices_sql.PRICE_HTML_ROWS_SQL),
+    (prices.price_source_fallback, prices_sql.PRICE_SOURCE_FALLBACK_SQL),
+    (prices.price_api_upsert, prices_sql.PRICE_API_UPSERT_SQL),
     (fx.fx_unknown_currencies, fx_sql.FX_UNKNOWN_CURRENCIES_SQL),
     (fx.currency_spot_stats, fx_sql.CURRENCY_SPOT_STATS_SQL),
     (fx.latest_fx_rates, fx_sql.LATEST_FX_RATES_SQL),

@@ -114,7 +114,7 @@ FROM x WHERE json_type(item) = 'OBJECT'
 
 _KIND = """CASE WHEN coalesce(trim(body), '') = '' THEN 'blank'
   WHEN starts_with(trim(body), '[') AND json_valid(trim(body)) THEN 'list'
-  WHEN starts_with(trim(body), '{') AND json_valid(trim(body)) AND json_type(trim(body)) = 'OBJECT' THEN 'object'
+  WHEN starts_with(trim(body), '{') AND json_valid(trim(body)) THEN CASE WHEN json_type(trim(body)) = 'OBJECT' THEN 'object' ELSE 'other' END
   ELSE 'other' END"""
 
 

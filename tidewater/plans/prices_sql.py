@@ -106,3 +106,111 @@ WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}), d AS ({DIM_PRODUCT_BUILD_SQL})
 SELECT f.price_date, f.product_id, d.product_name, f.price_min, f.price_max, f.price_avg
 FROM f JOIN d USING (product_id) ORDER BY f.price_date DESC, f.product_id LIMIT 10
 """
+
+# One row per price_list item of the API's JSON objects.
+PRICE_JSON_ROWS_SQL = """
+WITH r AS (SELECT response_id, product_id AS req_pid, trim(body) AS b FROM landed_responses WHERE feed = 'price_api' AND http_status = 200),
+o AS (SELECT * FROM r WHERE CASE WHEN starts_with(b, '{') AND json_valid(b) THEN json_type(b) = 'OBJECT' ELSE false END),
+i AS (
+  SELECT response_id, req_pid, b, unnest(range(CAST(coalesce(json_array_length(b, '$.price_list'), 0) AS BIGINT))) AS position FROM o
+),
+x AS (SELECT *, json_extract(b, '$.price_list[' || position || ']') AS item FROM i)
+SELECT response_id, CAST(position AS INTEGER) AS position,
+  coalesce(json_extract_string(b, '$.product_id'), req_pid) AS product_id,
+  json_extract_string(b, '$.product_name') AS product_name,
+  json_extract_string(b, '$.category_name') AS category_name,
+  json_extract_string(b, '$.group_name') AS group_name,
+  coalesce(json_extract_string(b, '$.unit'), '') AS unit,
+  CAST(try_strptime(split_part(trim(json_extract_string(item, '$.date')), 'T', 1), '%Y-%m-%d') AS DATE) AS price_date,
+  CAST(round_even(try_cast(trim(json_extract_string(item, '$.price_min')) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price_min,
+  CAST(round_even(try_cast(trim(json_extract_string(item, '$.price_max')) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price_max
+FROM x
+"""
+
+_CELL = r"""replace(regexp_replace(replace(replace(replace(replace(replace(replace(replace(
+  regexp_replace(c, '<[^>]*>', '', 'g'), '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&apos;', ''''), '&amp;', '&'),
+  '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ',', '')"""
+
+
+def _money(i: int) -> str:
+    return f"CASE WHEN cells[{i}] IN ('', '-') THEN NULL ELSE CAST(round_even(try_cast(cells[{i}] AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END"
+
+
+# Data rows of the portal's HTML tables: Thai dates, band, filled average.
+PRICE_HTML_ROWS_SQL = f"""
+WITH p AS (
+  SELECT response_id, product_id, regexp_extract_all(body, '(?is)<tr[^>]*>(.*?)</tr>', 1) AS trs FROM landed_responses
+  WHERE feed = 'price_portal' AND http_status = 200 AND octet_length(encode(body)) >= 100
+),
+t AS (SELECT response_id, product_id, unnest(trs) AS tr, unnest(range(len(trs))) AS row_index FROM p),
+c AS (
+  SELECT response_id, product_id, row_index,
+    list_transform(regexp_extract_all(tr, '(?is)<td[^>]*>(.*?)</td>', 1), lambda c: {_CELL}) AS cells
+  FROM t WHERE row_index > 0
+),
+d AS (
+  SELECT *, string_split_regex(regexp_replace(cells[1], '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '[\\s\\p{{Z}}]+') AS dp FROM c WHERE len(cells) >= 7
+),
+v AS (
+  SELECT response_id, CAST(row_index AS INTEGER) AS row_index, product_id,
+    CASE WHEN len(dp) = 3 THEN CAST(try_strptime(printf('%04d-%02d-%02d', try_cast(dp[3] AS INTEGER) - 543,
+      list_position(['ม.ค.', 'ก.พ.', 'มี.ค.', 'เม.ย.', 'พ.ค.', 'มิ.ย.', 'ก.ค.', 'ส.ค.', 'ก.ย.', 'ต.ค.', 'พ.ย.', 'ธ.ค.'], dp[2]),
+      try_cast(dp[1] AS INTEGER)), '%Y-%m-%d') AS DATE) END AS price_date,
+    cells[2] AS category_name, cells[3] AS product_name, cells[4] AS unit,
+    {_money(5)} AS price_min, {_money(6)} AS price_max, {_money(7)} AS avg_cell
+  FROM d
+)
+SELECT response_id, row_index, product_id, price_date, category_name, product_name, unit, price_min, price_max,
+  coalesce(avg_cell, CAST(CASE WHEN price_min IS NOT NULL AND price_max IS NOT NULL THEN round_even((price_min + price_max) * CAST(0.5 AS DECIMAL(2,1)), 2)
+                               ELSE coalesce(price_min, price_max) END AS DECIMAL(10,2))) AS price_avg
+FROM v WHERE price_date IS NOT NULL
+"""
+
+PRICE_SOURCE_FALLBACK_SQL = f"""
+WITH r AS (
+  SELECT *, http_status = 200 AND CASE WHEN feed = 'price_portal' THEN octet_length(encode(body)) >= 100
+       ELSE CASE WHEN starts_with(trim(body), '{{') AND json_valid(trim(body)) THEN json_type(trim(body)) = 'OBJECT' ELSE false END END AS ok
+  FROM landed_responses WHERE feed IN ('price_portal', 'price_api')
+),
+req AS (SELECT DISTINCT product_id, from_date, to_date FROM r),
+ch AS (
+  SELECT product_id, from_date, to_date,
+    arg_min(response_id, (attempt, CASE WHEN feed = 'price_portal' THEN 0 ELSE 1 END, response_id)) AS chosen_response_id,
+    arg_min(feed, (attempt, CASE WHEN feed = 'price_portal' THEN 0 ELSE 1 END, response_id)) AS chosen_feed
+  FROM r WHERE ok GROUP BY ALL
+),
+n AS (SELECT response_id, count(*) AS n FROM (SELECT response_id FROM ({PRICE_HTML_ROWS_SQL}) UNION ALL SELECT response_id FROM ({PRICE_JSON_ROWS_SQL})) GROUP BY ALL)
+SELECT req.product_id, req.from_date, req.to_date, ch.chosen_response_id, ch.chosen_feed,
+  CASE WHEN ch.chosen_response_id IS NULL THEN 'error' WHEN coalesce(n.n, 0) > 0 THEN 'rows' ELSE 'empty' END AS outcome
+FROM req LEFT JOIN ch ON ch.product_id IS NOT DISTINCT FROM req.product_id AND ch.from_date IS NOT DISTINCT FROM req.from_date AND ch.to_date IS NOT DISTINCT FROM req.to_date
+LEFT JOIN n ON n.response_id = ch.chosen_response_id
+"""
+
+PRICE_API_UPSERT_SQL = f"""
+WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}),
+j AS (SELECT * FROM ({PRICE_JSON_ROWS_SQL})),
+c AS (
+  SELECT response_id, position, price_date,
+    CASE WHEN {strip_sql('product_id')} = '' OR lower({strip_sql('product_id')}) IN ('nan', 'none', 'null', 'n/a') THEN NULL
+         ELSE substr(upper({strip_sql('product_id')}), 1, 20) END AS product_id, price_min AS lo, price_max AS hi
+  FROM j
+),
+w AS (
+  SELECT price_date, product_id, arg_max((lo, hi), (response_id, position)) AS band FROM c
+  WHERE price_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+),
+s AS (
+  SELECT price_date, product_id,
+    CASE WHEN band[1] > band[2] THEN band[2] ELSE band[1] END AS price_min,
+    CASE WHEN band[1] > band[2] THEN band[1] ELSE band[2] END AS price_max
+  FROM w
+),
+inc AS (
+  SELECT price_date, product_id, price_min, price_max,
+    CAST(CASE WHEN price_min IS NOT NULL AND price_max IS NOT NULL THEN round_even((price_min + price_max) * CAST(0.5 AS DECIMAL(2,1)), 2)
+         ELSE coalesce(price_min, price_max) END AS DECIMAL(10,2)) AS price_avg FROM s
+)
+SELECT * FROM inc
+UNION ALL
+SELECT f.* FROM f WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.price_date = f.price_date AND inc.product_id = f.product_id)
+"""
