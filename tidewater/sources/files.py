@@ -15,16 +15,30 @@ def fingerprint(spark: SparkSession, folder: str, pattern: str = "*", recursive:
     """SHA-256 and MD5 of every file's bytes (MD5 is what the customs log records).
 
     The ``binaryFile`` source reads each file on an executor; only the digests travel.
-    A single file must stay under 2 GB (one binary value).
+    A zero-length file yields no split, so the scan's file listing (one name per file)
+    supplies those with the digests of empty content. One file must stay under 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    return files.select(
-        F.col("path"),
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", str(recursive).lower())
+    files = reader.load(folder)
+    digests = files.select(
+        F.regexp_replace("path", "^file:/+", "file:/").alias("path"),
         F.col("length"),
         F.col("modificationTime").alias("modified_at"),
         F.sha2(F.col("content"), 256).alias("sha256"),
         F.md5(F.col("content")).alias("md5"),
     )
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
+        F.regexp_replace("path", "^file:/+", "file:/").alias("path")
+    )
+    empty = F.lit(b"").cast("binary")
+    out = listed.join(digests, "path", "left")
+    return out.select(
+        "path",
+        F.coalesce("length", F.lit(0).cast("long")).alias("length"),
+        "modified_at",
+        F.coalesce("sha256", F.sha2(empty, 256)).alias("sha256"),
+        F.coalesce("md5", F.md5(empty)).alias("md5"),
+    )
 
 
 def write_csv_extract(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
