@@ -66,6 +66,15 @@ CASES = [
     (prices.latest_product_prices, prices_sql.LATEST_PRODUCT_PRICES_SQL),
     (exports.export_ytd_reconcile, exports_sql.EXPORT_YTD_RECONCILE_SQL),
     (exports.purge_zero_export_facts, exports_sql.PURGE_ZERO_EXPORT_FACTS_SQL),
+    (customs.customs_line_rejects, customs_sql.CUSTOMS_LINE_REJECTS_SQL),
+    (exports.export_value_in_currency, exports_sql.EXPORT_VALUE_IN_CURRENCY_SQL),
+    (exports.export_pending_work, exports_sql.EXPORT_PENDING_WORK_SQL),
+    (tariffs.active_hs_scope, tariffs_sql.ACTIVE_HS_SCOPE_SQL),
+    (countries.inferred_country_members, countries_sql.INFERRED_COUNTRY_MEMBERS_SQL),
+    (countries.country_dimension_sync, countries_sql.COUNTRY_DIMENSION_SYNC_SQL),
+    (audit.measure_sanity_checks, audit_sql.MEASURE_SANITY_CHECKS_SQL),
+    (audit.orphan_fact_count, audit_sql.ORPHAN_FACT_COUNT_SQL),
+    (audit.warehouse_row_counts, audit_sql.WAREHOUSE_ROW_COUNTS_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),

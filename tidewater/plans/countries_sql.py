@@ -32,3 +32,45 @@ SELECT country_code, alpha_3, numeric_code, country_name, country_name_cia, regi
        CAST(NULL AS VARCHAR) AS iso_intermediate_region, CAST(NULL AS VARCHAR) AS iso_3166_2
 FROM ({COUNTRY_DIMENSION_LOAD_SQL})
 """
+
+
+def _inferred() -> str:
+    from tidewater.plans.exports_sql import EXPORT_HISTORY_LOAD_SQL, TRADE_API_FACTS_SQL, TRADE_JSON_ROWS_SQL
+
+    return f"""
+WITH dim AS ({COUNTRY_DIMENSION_LOAD_SQL}),
+h AS ({EXPORT_HISTORY_LOAD_SQL}),
+a AS ({TRADE_API_FACTS_SQL}),
+j AS ({TRADE_JSON_ROWS_SQL}),
+winners AS (
+  SELECT a.export_date, a.country_code, a.hs_11_code, arg_max((j.response_id, j.position), (j.response_id, j.position)) AS rp
+  FROM a JOIN j ON make_date(j.request_year, j.request_month, 1) = a.export_date AND substr(regexp_replace(j.country_code, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), 1, 10) = a.country_code
+     AND j.hs_code = a.hs_11_code
+  JOIN landed_responses r ON r.response_id = j.response_id AND r.feed = 'export_api' AND r.http_status = 200
+  GROUP BY ALL
+),
+named AS (
+  SELECT a.country_code, arg_min((a.country_name_th, a.country_name_en), w.rp) AS names
+  FROM a JOIN winners w USING (export_date, country_code, hs_11_code)
+  WHERE a.country_name_en IS NOT NULL OR a.country_name_th IS NOT NULL GROUP BY a.country_code
+),
+used AS (SELECT country_code FROM h UNION SELECT country_code FROM a),
+missing AS (SELECT country_code FROM used WHERE country_code NOT IN (SELECT country_code FROM dim))
+SELECT m.country_code, coalesce(n.names[2], m.country_code) AS country_name, n.names[1] AS country_name_th,
+       coalesce(n.names[2], m.country_code) AS country_name_en
+FROM missing m LEFT JOIN named n USING (country_code)
+"""
+
+
+# Export-fact country codes the country dimension lacks, named from the service rows.
+INFERRED_COUNTRY_MEMBERS_SQL = _inferred()
+
+# The customs dimension copied into the export one (alpha_3 / numeric code insert-only).
+COUNTRY_DIMENSION_SYNC_SQL = f"""
+WITH s AS ({COUNTRY_DIMENSION_LOAD_SQL}), t AS ({INFERRED_COUNTRY_MEMBERS_SQL})
+SELECT s.country_code, s.alpha_3, s.numeric_code, s.country_name, CAST(NULL AS VARCHAR) AS country_name_th, CAST(NULL AS VARCHAR) AS country_name_en,
+       s.iso_region, s.iso_sub_region, s.region_cia FROM s WHERE s.country_code NOT IN (SELECT country_code FROM t)
+UNION ALL
+SELECT t.country_code, CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), t.country_name, t.country_name_th, t.country_name_en,
+       CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM t
+"""

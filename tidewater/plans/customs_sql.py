@@ -205,3 +205,7 @@ oid AS (SELECT office_name, CAST(row_number() OVER (ORDER BY office_name) AS BIG
 pid AS (SELECT *, CAST(row_number() OVER (ORDER BY port_name, office_name NULLS FIRST) AS BIGINT) AS port_id FROM ports)
 SELECT port_id, port_name, pid.office_name, oid.office_id FROM pid LEFT JOIN oid ON oid.office_name = pid.office_name
 """
+
+CUSTOMS_LINE_REJECTS_SQL = f"""
+SELECT dataset_id, source_file, line_no, reject_reason FROM ({CUSTOMS_MAPPED_SQL}) WHERE reject_reason IS NOT NULL
+"""

@@ -232,3 +232,45 @@ SELECT * FROM u
 WHERE NOT ((coalesce(quantity = 0, false) AND coalesce(value_usd = 0, false) AND coalesce(value_thb = 0, false))
         OR (quantity IS NULL AND value_usd IS NULL AND value_thb IS NULL))
 """
+
+EXPORT_VALUE_IN_CURRENCY_SQL_TEMPLATE = """
+WITH facts AS ({facts}), fx AS ({fx}), dim AS ({dim}),
+busiest AS (SELECT arg_max(currency_code, (n, currency_code)) AS code FROM (SELECT currency_code, count(*) AS n FROM fx GROUP BY ALL)),
+mid AS (SELECT rate_date, currency_code, CAST(round_even((buying_transfer + selling) * CAST(0.5 AS DECIMAL(2,1)), 4) AS DECIMAL(12,4)) AS mid_rate FROM fx),
+rate AS (
+  SELECT CAST(date_trunc('month', rate_date) AS DATE) AS export_date, avg(CAST(mid_rate AS DOUBLE)) / any_value(d.unit_multiplier) AS monthly_rate
+  FROM mid JOIN dim d USING (currency_code) WHERE currency_code = (SELECT code FROM busiest) GROUP BY 1
+),
+sums AS (SELECT export_date, country_code, CAST(sum(value_thb) AS DECIMAL(38,4)) AS value_thb FROM facts GROUP BY ALL)
+SELECT s.export_date, s.country_code, s.value_thb, CAST(s.value_thb AS DOUBLE) / r.monthly_rate AS value_in_currency
+FROM sums s LEFT JOIN rate r USING (export_date)
+"""
+
+EXPORT_PENDING_WORK_SQL_TEMPLATE = """
+WITH valid AS ({valid}),
+months AS (SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+           FROM (SELECT unnest(generate_series(DATE '2018-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS m)),
+cand AS (SELECT months.year, months.month, valid.hs_11_code FROM months JOIN valid USING (year)),
+done AS ({done})
+SELECT year, month, hs_11_code FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.year = cand.year AND d.month = cand.month AND d.hs_code = cand.hs_11_code)
+"""
+
+
+def _value_in_currency() -> str:
+    from tidewater.plans.fx_sql import DIM_CURRENCY_BUILD_SQL, FX_HISTORY_LOAD_SQL
+
+    return EXPORT_VALUE_IN_CURRENCY_SQL_TEMPLATE.format(facts=EXPORT_HISTORY_LOAD_SQL, fx=FX_HISTORY_LOAD_SQL, dim=DIM_CURRENCY_BUILD_SQL)
+
+
+def _pending_work() -> str:
+    from tidewater.plans.tariffs_sql import HS_CODES_VALID_FOR_YEAR_SQL
+
+    return EXPORT_PENDING_WORK_SQL_TEMPLATE.format(valid=HS_CODES_VALID_FOR_YEAR_SQL, done=_DONE)
+
+
+# Monthly value per country converted at the busiest currency's monthly mean mid rate.
+EXPORT_VALUE_IN_CURRENCY_SQL = _value_in_currency()
+
+# (month, code) requests of 2018-01 to 2026-06 not yet answered validly.
+EXPORT_PENDING_WORK_SQL = _pending_work()

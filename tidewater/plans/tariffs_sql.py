@@ -71,3 +71,17 @@ SELECT y.year, d.hs_11_code FROM y JOIN d ON d.hs_2_code IN ('07','08','10','11'
           WHEN y.year <= 2021 THEN d.first_seen_revision <= 2017 AND d.latest_revision >= 2017
           ELSE d.latest_revision >= 2022 END
 """
+
+# Active food-chapter codes united with the active configured group codes.
+ACTIVE_HS_SCOPE_SQL = f"""
+WITH d AS ({HS_REVISION_CONSOLIDATE_SQL}),
+cfg(hs_11_code, is_active) AS (VALUES
+  ('35051010000', 1), ('35051090002', 1), ('35051090003', 1), ('35051090004', 1), ('35051090910', 1), ('35052000000', 1),
+  ('07141011000', 1), ('07141019001', 1), ('07141099001', 1), ('11081400000', 1), ('11062010000', 1), ('19030000001', 1),
+  ('19030000090', 1), ('23031010000', 1), ('20098920000', 1), ('20098930000', 1), ('22029930000', 1), ('21069093001', 1),
+  ('21069093002', 1), ('21069093501', 1), ('21069093003', 1), ('21069093090', 1))
+SELECT hs_11_code FROM d WHERE is_active_2022 = 1 AND hs_2_code IN ('07','08','10','11','15','16','18','19','20','21','22','23','35')
+UNION
+SELECT hs_11_code FROM cfg WHERE is_active = 1
+ORDER BY hs_11_code
+"""
