@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tidewater.plans import audit, audit_sql, countries, countries_sql, customs, customs_sql, exports, exports_sql
-from tidewater.plans import fx, fx_sql, prices, prices_sql, tariffs, tariffs_sql
+from tidewater.plans import extracts_sql, fx, fx_sql, prices, prices_sql, tariffs, tariffs_sql
 
 CASES = [
     (exports.export_history_load, exports_sql.EXPORT_HISTORY_LOAD_SQL),
@@ -75,6 +75,12 @@ CASES = [
     (audit.measure_sanity_checks, audit_sql.MEASURE_SANITY_CHECKS_SQL),
     (audit.orphan_fact_count, audit_sql.ORPHAN_FACT_COUNT_SQL),
     (audit.warehouse_row_counts, audit_sql.WAREHOUSE_ROW_COUNTS_SQL),
+    (exports.export_backfill_sync, exports_sql.EXPORT_BACKFILL_SYNC_SQL),
+    (exports.chapter_export_extract, extracts_sql.CHAPTER_EXPORT_EXTRACT_SQL),
+    (exports.import_monthly_extract, extracts_sql.IMPORT_MONTHLY_EXTRACT_SQL),
+    (customs.customs_audit_entries, customs_sql.CUSTOMS_AUDIT_ENTRIES_SQL),
+    (prices.price_monthly_sync, prices_sql.PRICE_MONTHLY_SYNC_SQL),
+    (prices.product_dimension_refresh, prices_sql.PRODUCT_DIMENSION_REFRESH_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),

@@ -209,3 +209,20 @@ SELECT port_id, port_name, pid.office_name, oid.office_id FROM pid LEFT JOIN oid
 CUSTOMS_LINE_REJECTS_SQL = f"""
 SELECT dataset_id, source_file, line_no, reject_reason FROM ({CUSTOMS_MAPPED_SQL}) WHERE reject_reason IS NOT NULL
 """
+
+# The stream's final rows: the restatement over every landed file.
+CUSTOMS_NEW_FILE_STREAM_SQL = f"""
+SELECT fact, source_file, line_no, period_date, trade_type, hs_code, value_thb FROM ({CUSTOMS_SYNC_RESTATE_SQL})
+"""
+
+CUSTOMS_AUDIT_ENTRIES_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL}), ch AS ({CUSTOMS_CHANGED_FILES_SQL}), sc AS ({CUSTOMS_BATCH_SCOPE_SQL}),
+files AS (SELECT source_file, min(dataset_id) AS dataset_id, min(file_md5) AS file_hash, min(trade_type) AS trade_type FROM m GROUP BY ALL),
+acc AS (SELECT source_file, count(*) AS n, CAST(sum(value_thb) AS DECIMAL(20,2)) AS v FROM m WHERE reject_reason IS NULL GROUP BY ALL),
+s AS (SELECT source_file, arg_min(period_year, period_year) AS y, arg_min_null(scope_month, period_year) AS mo FROM sc GROUP BY ALL)
+SELECT f.dataset_id, f.source_file, f.file_hash, f.trade_type, CAST(s.y AS INTEGER) AS period_year, CAST(s.mo AS INTEGER) AS period_month,
+  CAST(coalesce(acc.n, 0) AS BIGINT) AS rows_loaded, acc.v AS total_value_thb,
+  CASE WHEN coalesce(acc.n, 0) > 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status
+FROM files f JOIN ch USING (source_file) LEFT JOIN acc USING (source_file) LEFT JOIN s USING (source_file)
+WHERE ch.status IN ('new', 'restated')
+"""

@@ -274,3 +274,21 @@ EXPORT_VALUE_IN_CURRENCY_SQL = _value_in_currency()
 
 # (month, code) requests of 2018-01 to 2026-06 not yet answered validly.
 EXPORT_PENDING_WORK_SQL = _pending_work()
+
+COMPACT_EXPORT_FACTS_SQL = f"""
+SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb FROM ({EXPORT_HISTORY_LOAD_SQL})
+"""
+
+# The stream's final facts: per request the last valid answer by (received_at, response_id).
+EXPORT_RESPONSE_STREAM_SQL = EXPORT_MONTHLY_INGEST_SQL.replace(
+    "arg_max(response_id, (attempt, received_at, response_id))", "arg_max(response_id, (received_at, response_id))"
+)
+
+EXPORT_BACKFILL_SYNC_SQL = f"""
+WITH h AS ({EXPORT_HISTORY_LOAD_SQL}), a AS ({TRADE_API_FACTS_SQL})
+SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb, acc_quantity, acc_value_usd, acc_value_thb, unit_code FROM a
+UNION ALL
+SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb, CAST(0 AS DECIMAL(24,4)), CAST(0 AS DECIMAL(24,4)),
+       CAST(0 AS DECIMAL(24,4)), CAST(NULL AS VARCHAR)
+FROM h WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.export_date = h.export_date AND a.country_code = h.country_code AND a.hs_11_code = h.hs_11_code)
+"""

@@ -95,3 +95,6 @@ WITH dim AS ({DIM_CURRENCY_BUILD_SQL}), f AS ({FX_HISTORY_LOAD_SQL})
 SELECT f.rate_date, f.currency_code, d.currency_name, f.buying_transfer, f.selling
 FROM f JOIN dim d USING (currency_code) ORDER BY f.rate_date DESC, f.currency_code LIMIT 5
 """
+
+# The stream's final fact equals the monthly files applied over the history.
+FX_MONTHLY_STREAM_SQL = FX_MONTHLY_INGEST_SQL

@@ -214,3 +214,67 @@ SELECT * FROM inc
 UNION ALL
 SELECT f.* FROM f WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.price_date = f.price_date AND inc.product_id = f.product_id)
 """
+
+# Chosen answers' rows upserted over the backfill; the latest chosen answer per key wins.
+PRICE_MONTHLY_SYNC_SQL = f"""
+WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}), ch AS ({PRICE_SOURCE_FALLBACK_SQL}),
+rows AS (
+  SELECT response_id, row_index AS position, product_id, price_date, price_min, price_max FROM ({PRICE_HTML_ROWS_SQL})
+  UNION ALL SELECT response_id, position, product_id, price_date, price_min, price_max FROM ({PRICE_JSON_ROWS_SQL})
+),
+chosen AS (
+  SELECT r.response_id, r.position, substr(upper({strip_sql('r.product_id')}), 1, 20) AS product_id, r.price_date, r.price_min, r.price_max, lr.received_at
+  FROM rows r JOIN ch ON ch.chosen_response_id = r.response_id JOIN landed_responses lr ON lr.response_id = r.response_id
+  WHERE r.price_date IS NOT NULL
+),
+dedup AS (SELECT response_id, received_at, product_id, price_date, price_min, price_max, min(position) AS position FROM chosen GROUP BY ALL),
+w AS (SELECT price_date, product_id, arg_max((price_min, price_max), (received_at, response_id, position)) AS band FROM dedup GROUP BY ALL),
+s AS (
+  SELECT price_date, product_id, CASE WHEN band[1] > band[2] THEN band[2] ELSE band[1] END AS price_min,
+         CASE WHEN band[1] > band[2] THEN band[1] ELSE band[2] END AS price_max FROM w
+),
+inc AS (
+  SELECT price_date, product_id, price_min, price_max,
+    CAST(CASE WHEN price_min IS NOT NULL AND price_max IS NOT NULL THEN round_even((price_min + price_max) * CAST(0.5 AS DECIMAL(2,1)), 2)
+         ELSE coalesce(price_min, price_max) END AS DECIMAL(10,2)) AS price_avg FROM s
+)
+SELECT * FROM inc
+UNION ALL
+SELECT f.* FROM f WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc.price_date = f.price_date AND inc.product_id = f.product_id)
+"""
+
+_OBJ = "CASE WHEN starts_with(trim(body), '{') AND json_valid(trim(body)) THEN json_type(trim(body)) = 'OBJECT' ELSE false END"
+
+
+def _refresh_text(field: str) -> str:
+    v = f"json_extract_string(b, '$.{field}')"
+    s = strip_sql(v)
+    return f"CASE WHEN {s} = '' OR lower({s}) IN ('nan', 'none', 'null', 'n/a') THEN NULL ELSE {s} END"
+
+
+PRODUCT_DIMENSION_REFRESH_SQL = f"""
+WITH d AS ({DIM_PRODUCT_BUILD_SQL}),
+o AS (
+  SELECT response_id, product_id, CASE WHEN {_OBJ} THEN trim(body) END AS b
+  FROM landed_responses WHERE feed = 'price_api' AND http_status = 200
+),
+i AS (
+  SELECT response_id, substr(upper({strip_sql("coalesce(json_extract_string(b, '$.product_id'), product_id)")}), 1, 20) AS product_id,
+    {_refresh_text('product_name')} AS product_name, {_refresh_text('category_name')} AS category_name,
+    {_refresh_text('group_name')} AS group_name, {_refresh_text('unit')} AS unit
+  FROM o WHERE b IS NOT NULL
+),
+n AS (
+  SELECT product_id, arg_max(product_name, response_id) FILTER (WHERE product_name IS NOT NULL) AS product_name,
+    arg_max(category_name, response_id) FILTER (WHERE category_name IS NOT NULL) AS category_name,
+    arg_max(group_name, response_id) FILTER (WHERE group_name IS NOT NULL) AS group_name,
+    arg_max(unit, response_id) FILTER (WHERE unit IS NOT NULL) AS unit
+  FROM i WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT d.product_id, coalesce(n.product_name, d.product_name) AS product_name, coalesce(n.category_name, d.category_name) AS category_name,
+  coalesce(n.group_name, d.group_name) AS group_name, coalesce(n.unit, d.unit) AS unit
+FROM d LEFT JOIN n USING (product_id)
+UNION ALL
+SELECT product_id, product_name, category_name, group_name, unit FROM n
+WHERE product_name IS NOT NULL AND product_id NOT IN (SELECT product_id FROM d)
+"""
