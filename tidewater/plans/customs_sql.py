@@ -226,3 +226,24 @@ SELECT f.dataset_id, f.source_file, f.file_hash, f.trade_type, CAST(s.y AS INTEG
 FROM files f JOIN ch USING (source_file) LEFT JOIN acc USING (source_file) LEFT JOIN s USING (source_file)
 WHERE ch.status IN ('new', 'restated')
 """
+
+# Landed files whose name carries a Buddhist year within two years before to one after
+# the newest landing's year (as yyyy, or yy followed by a month).
+CUSTOMS_ROLLING_WINDOW_FILES_SQL = """
+WITH f AS (SELECT DISTINCT source_file FROM customs_lines),
+b AS (SELECT year(max(landed_at)) + 543 AS y FROM customs_lines),
+t AS (
+  SELECT source_file, unnest(regexp_extract_all(regexp_extract(source_file, '([^/]*)$', 1), '(\\d+)')) AS tok FROM f
+),
+c AS (
+  SELECT source_file,
+    greatest(
+      CASE WHEN CAST(tok AS INTEGER) BETWEEN b.y - 2 AND b.y + 1 THEN CAST(tok AS INTEGER) END,
+      CASE WHEN CAST(substr(tok, 3, 2) AS INTEGER) BETWEEN 1 AND 12
+            AND (b.y - 2) + ((CAST(substr(tok, 1, 2) AS INTEGER) - (b.y - 2) % 100 + 100) % 100) <= b.y + 1
+           THEN (b.y - 2) + ((CAST(substr(tok, 1, 2) AS INTEGER) - (b.y - 2) % 100 + 100) % 100) END
+    ) AS cand
+  FROM t, b WHERE length(tok) = 4
+)
+SELECT source_file, CAST(max(cand) AS INTEGER) AS matched_year_be FROM c GROUP BY source_file HAVING max(cand) IS NOT NULL
+"""
