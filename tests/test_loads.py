@@ -5,8 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
-from tidewater.operators.storage import count_files
-from tidewater.plans import customs, exports, loads, prices
+from tidewater.plans import exports, loads, prices
 
 
 def _folder(root):

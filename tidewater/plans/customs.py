@@ -8,8 +8,6 @@ when its file is the last one, in landing order, whose period scope covers the l
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -519,7 +517,3 @@ def customs_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "customs_lines")
     changed = changed_files(lines, read_table(spark, folder, "ingestion_log"))
     return audit_entries(mapped_lines(lines), changed).drop("message")
-
-
-def as_date(value: str | dt.date) -> Column:
-    return F.lit(str(value)).cast("date")

@@ -12,7 +12,7 @@ from tidewater.functions.dates import parse_dmy, parse_mdy
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import blank_to_null, strip
 from tidewater.operators.merge import upsert_overwrite
-from tidewater.operators.pick import first_per_key, last_per_key, with_arrival_ordinal
+from tidewater.operators.pick import first_per_key, with_arrival_ordinal
 from tidewater.sources.tables import read_table
 
 RATES = ["buying_sight_bill", "buying_transfer", "selling"]

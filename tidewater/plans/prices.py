@@ -3,7 +3,7 @@ portal/API answer fallback and the reports over them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tidewater.functions.dates import parse_mixed_date
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import NULL_TOKENS, clean_key, clean_text, strip
 from tidewater.operators.merge import insert_if_absent, upsert_coalesce, upsert_overwrite
-from tidewater.operators.pick import first_per_key, last_per_key, last_per_key_by_number, with_arrival_ordinal
+from tidewater.operators.pick import first_per_key, last_per_key_by_number, with_arrival_ordinal
 from tidewater.plans.exports import next_period
 from tidewater.sources.payloads import body_kind, price_band_average, price_html_rows, price_json_rows
 from tidewater.sources.tables import read_table
