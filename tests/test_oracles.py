@@ -82,6 +82,7 @@ CASES = [
     (prices.price_monthly_sync, prices_sql.PRICE_MONTHLY_SYNC_SQL),
     (prices.product_dimension_refresh, prices_sql.PRODUCT_DIMENSION_REFRESH_SQL),
     (customs.customs_rolling_window_files, customs_sql.CUSTOMS_ROLLING_WINDOW_FILES_SQL),
+    (customs.customs_superseded_lines, customs_sql.CUSTOMS_SUPERSEDED_LINES_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),

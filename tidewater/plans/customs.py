@@ -221,6 +221,35 @@ def restate(mapped: DataFrame) -> DataFrame:
     )
 
 
+def superseded(mapped: DataFrame) -> DataFrame:
+    """Restatement lineage: per file and period whose lines a later file replaced, the
+    number of replaced lines and the file whose scope won that period.
+
+    Computed on the file-sized period table only; no line is read twice.
+    """
+    periods = file_periods(mapped)
+    scope = scope_of(periods)
+    months = F.when(F.col("scope_month").isNull(), F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("scope_month"))
+    cover = scope.select("fact", "trade_type", "period_year", F.explode(months).alias("period_month"), "ord")
+    winner = cover.groupBy("fact", "trade_type", "period_year", "period_month").agg(F.max("ord").alias("winner"))
+    lost = periods.join(
+        winner.withColumnRenamed("trade_type", "file_trade_type"), ["fact", "file_trade_type", "period_year", "period_month"], "inner"
+    ).filter(F.col("ord") != F.col("winner"))
+    return lost.select(
+        "source_file",
+        "fact",
+        F.col("period_year").cast("int").alias("period_year"),
+        F.col("period_month").cast("int").alias("period_month"),
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("winner.source_file").alias("superseded_by"),
+    )
+
+
+def customs_superseded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which loaded customs lines later files replaced, per file and period, and by whom."""
+    return superseded(load_mapped_lines(spark, folder))
+
+
 def load_restated(spark: SparkSession, folder: str) -> DataFrame:
     return restate(load_mapped_lines(spark, folder))
 

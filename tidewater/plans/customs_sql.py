@@ -247,3 +247,18 @@ c AS (
 )
 SELECT source_file, CAST(max(cand) AS INTEGER) AS matched_year_be FROM c GROUP BY source_file HAVING max(cand) IS NOT NULL
 """
+
+CUSTOMS_SUPERSEDED_LINES_SQL = f"""
+WITH m AS ({CUSTOMS_MAPPED_SQL}), a AS (SELECT * FROM m WHERE reject_reason IS NULL),
+p AS (SELECT source_file, fact, trade_type, period_year, period_month, min(landed_at) AS landed_at, count(*) AS lines FROM a GROUP BY ALL),
+sc AS ({CUSTOMS_BATCH_SCOPE_SQL}),
+cov AS (
+  SELECT f.fact, sc.trade_type, sc.period_year, mo.m AS period_month, f.landed_at, sc.source_file
+  FROM sc JOIN (SELECT DISTINCT source_file, fact, landed_at FROM p) f USING (source_file)
+  JOIN (SELECT unnest(range(1, 13)) AS m) mo ON sc.scope_month IS NULL OR sc.scope_month = mo.m
+),
+w AS (SELECT fact, trade_type, period_year, period_month, arg_max(source_file, (landed_at, source_file)) AS winner FROM cov GROUP BY ALL)
+SELECT p.source_file, p.fact, CAST(p.period_year AS INTEGER) AS period_year, CAST(p.period_month AS INTEGER) AS period_month,
+       CAST(p.lines AS BIGINT) AS lines, w.winner AS superseded_by
+FROM p JOIN w USING (fact, trade_type, period_year, period_month) WHERE w.winner <> p.source_file
+"""
