@@ -230,3 +230,29 @@ def test_body_kinds_and_html_rows(spark):
     r = rows[0]
     assert r["price_date"] == dt.date(2023, 4, 2) and r["category_name"] == "หมวด ก" and r["product_name"] == "x & y"
     assert r["price_min"] == Decimal("1115.26") and r["price_avg"] == Decimal("621.72")
+
+
+def test_conform_to_table_accepts_or_rejects_every_row(spark):
+    from tidewater.operators.conform import ColumnSpec, conform_to_table
+
+    spec = [ColumnSpec("k", "int", nullable=False), ColumnSpec("t", "string", allowed=("IMPORT", "EXPORT")), ColumnSpec("u", "string", max_length=3, default="")]
+    df = spark.createDataFrame([("1", "IMPORT", "KGM"), ("x", "IMPORT", None), ("2", "OTHER", None), ("3", "EXPORT", "TOOLONG"), (None, None, None)], "k string, t string, u string")
+    ok, bad = conform_to_table(df, spec)
+    assert [tuple(r) for r in ok.collect()] == [(1, "IMPORT", "KGM")]
+    reasons = sorted(r["reject_reason"] for r in bad.collect())
+    assert reasons == ["k: NULL", "k: not int", "t: not allowed", "u: longer than 3"]
+    assert ok.count() + bad.count() == df.count()
+
+
+def test_dataset_folder_scan(spark, tmp_path):
+    from tidewater.sources.files import dataset_folder_scan
+
+    # made-up customs files: two layouts in one folder, headers padded and reordered
+    a = tmp_path / "imp"
+    a.mkdir()
+    (a / "f1.csv").write_text("ปีแม่แบบ,เดือนแม่แบบ,มูลค่า\n2568,1,10\n", encoding="utf-8")
+    (a / "f2.csv").write_text("มูลค่านำเข้าเงินบาท, ปีแม่แบบ ,เดือนแม่แบบ\n20,2568,2\n", encoding="utf-8")
+    spec = {"year_text": ["ปีแม่แบบ"], "month_text": ["เดือนแม่แบบ"], "value_thb_text": ["มูลค่านำเข้าเงินบาท", "มูลค่าส่งออกเงินบาท", "มูลค่า"]}
+    out = dataset_folder_scan(spark, [{"folder": str(a), "dataset_id": "customs_import_country", "trade_type": "IMPORT", "spec": spec}])
+    got = sorted((r["source_file"], r["year_text"], r["month_text"], r["value_thb_text"], r["trade_type"]) for r in out.collect())
+    assert got == [("f1.csv", "2568", "1", "10", "IMPORT"), ("f2.csv", "2568", "2", "20", "IMPORT")]

@@ -88,6 +88,28 @@ def conform_layouts(spark: SparkSession, paths_by_layout: Mapping[tuple[str, ...
     return out
 
 
+def dataset_folder_scan(spark: SparkSession, datasets: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Read every dataset's folder of CSV files and tag its rows.
+
+    Each dataset is a mapping with ``folder``, ``dataset_id``, ``trade_type`` and ``spec``
+    (canonical column -> header candidates). Files of one folder are grouped by header
+    layout and conformed per layout; rows carry their dataset id, trade type and file.
+    """
+    out = None
+    for ds in datasets:
+        layouts = header_layouts(spark, str(ds["folder"]))
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for row in layouts.orderBy("path").collect():  # one row per file: the folder manifest
+            groups.setdefault(tuple(row["header"].split(",")), []).append(row["path"])
+        if not groups:
+            continue
+        part = conform_layouts(spark, groups, ds["spec"]).select(
+            F.lit(ds["dataset_id"]).alias("dataset_id"), F.lit(ds["trade_type"]).alias("trade_type"), "*"
+        )
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """(source path, header line) of every CSV file.
 

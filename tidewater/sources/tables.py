@@ -18,7 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     if columns:
         df = df.select(*columns)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave the scan as planned
+        return df
+    if splits < max(2, cores // 2):
         df = df.repartition(cores)
     return df
