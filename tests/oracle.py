@@ -48,11 +48,30 @@ def compare(spark_df, con, sql: str) -> tuple[Counter, Counter]:
     return got, want
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    """Rows equal, with doubles compared at a relative tolerance of 1e-9."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > 1e-9 * max(1.0, abs(x), abs(y)):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same(spark_df, folder: str, sql: str) -> None:
     con = duck(folder)
     cols = con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description
     assert [c[0] for c in cols] == spark_df.columns, (spark_df.columns, [c[0] for c in cols])
     got, want = compare(spark_df, con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {len(missing)} e.g. {list(missing)[:3]}; extra {len(extra)} e.g. {list(extra)[:3]}"
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
+    # rows that differ only in the last digits of a double are matched pairwise
+    for m in list(missing):
+        match = next((e for e in extra if _close(m, e)), None)
+        if match is not None:
+            missing.remove(m)
+            extra.remove(match)
+    assert not missing and not extra, f"missing {len(missing)} e.g. {missing[:3]}; extra {len(extra)} e.g. {extra[:3]}"

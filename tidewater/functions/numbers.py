@@ -29,6 +29,14 @@ def to_scale(c: Column, precision: int, scale: int, half_even: bool = True) -> C
     return rounded.try_cast(f"decimal({precision},{scale})")
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a decimal column as a double: the exact decimal sum divided once by the
+    count, so it does not depend on summation order (NULL when there are no values)."""
+    col = F.col(c) if isinstance(c, str) else c
+    n = F.count(col)
+    return F.when(n > 0, F.sum(col).cast("double") / n)
+
+
 def parse_int(c: str | Column) -> Column:
     """Text read as a number and truncated to an integer ('2568.0' gives 2568)."""
     return parse_decimal(c, commas=False).try_cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_dmy, parse_mdy
-from tidewater.functions.numbers import parse_decimal, to_scale
+from tidewater.functions.numbers import exact_mean, parse_decimal, to_scale
 from tidewater.functions.text import blank_to_null, strip
 from tidewater.operators.merge import upsert_overwrite
 from tidewater.operators.pick import first_per_key, with_arrival_ordinal
@@ -169,8 +169,8 @@ def spot_stats(fact: DataFrame, dim: DataFrame, codes: Sequence[str] | None = No
         F.count("rate_date").alias("row_count"),
         F.min("rate_date").alias("first_date"),
         F.max("rate_date").alias("last_date"),
-        F.avg(F.col("buying_transfer").cast("double")).alias("avg_transfer"),
-        F.avg(F.col("selling").cast("double")).alias("avg_selling"),
+        exact_mean("buying_transfer").alias("avg_transfer"),
+        exact_mean("selling").alias("avg_selling"),
     )
 
 
@@ -183,6 +183,6 @@ def monthly_currency_rate(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per (month, currency): mean mid rate of the month divided by the unit multiplier."""
     mids = mid_rates(fact).join(dim.select("currency_code", "unit_multiplier"), "currency_code", "inner")
     monthly = mids.groupBy(F.trunc("rate_date", "month").alias("export_date"), "currency_code", "unit_multiplier").agg(
-        F.avg(F.col("mid_rate").cast("double")).alias("mean_mid")
+        exact_mean("mid_rate").alias("mean_mid")
     )
     return monthly.select("export_date", "currency_code", (F.col("mean_mid") / F.col("unit_multiplier").cast("double")).alias("monthly_rate"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_mixed_date
-from tidewater.functions.numbers import parse_decimal, to_scale
+from tidewater.functions.numbers import exact_mean, parse_decimal, to_scale
 from tidewater.functions.text import NULL_TOKENS, clean_key, clean_text, strip
 from tidewater.operators.merge import insert_if_absent, upsert_coalesce, upsert_overwrite
 from tidewater.operators.pick import first_per_key, last_per_key_by_number, with_arrival_ordinal
@@ -280,7 +280,7 @@ def monthly_stats(fact: DataFrame) -> DataFrame:
     return fact.groupBy("product_id", F.trunc("price_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("days"),
         F.count("price_avg").alias("priced_days"),
-        F.avg(F.col("price_avg").cast("double")).alias("mean_avg"),
+        exact_mean("price_avg").alias("mean_avg"),
         F.min("price_avg").alias("min_avg"),
         F.max("price_avg").alias("max_avg"),
     )
