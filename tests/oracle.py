@@ -49,12 +49,12 @@ def compare(spark_df, con, sql: str) -> tuple[Counter, Counter]:
 
 
 def _close(a: tuple, b: tuple) -> bool:
-    """Rows equal, with doubles compared at a relative tolerance of 1e-9."""
+    """Rows equal, with doubles (already cut to 9 significant digits) compared at a relative tolerance of 1e-7."""
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if abs(x - y) > 1e-9 * max(1.0, abs(x), abs(y)):
+            if abs(x - y) > 1e-7 * max(1.0, abs(x), abs(y)):
                 return False
         elif x != y:
             return False
