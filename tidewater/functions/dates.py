@@ -80,4 +80,7 @@ def period_month(c: str | Column) -> Column:
 
 
 def month_start(year: Column, month: Column) -> Column:
-    return safe_date(year, month, F.lit(1))
+    """First day of (year, month); NULL when the parts are out of range (checked before
+    ``make_date`` runs, which raises on bad parts under ANSI mode)."""
+    ok = year.between(1, 9999) & month.between(1, 12)
+    return F.when(ok, F.make_date(year, month, F.lit(1)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.codes import zero_fill
-from tidewater.functions.dates import parse_iso_prefix, safe_date
+from tidewater.functions.dates import month_start, parse_iso_prefix
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import blank_to_null, strip
 from tidewater.operators.pick import last_per_key
@@ -243,7 +243,7 @@ def api_rows_with_position(responses: DataFrame) -> DataFrame:
     return rows.select(
         "response_id",
         "position",
-        safe_date(F.col("request_year"), F.col("request_month"), F.lit(1)).alias("export_date"),
+        month_start(F.col("request_year"), F.col("request_month")).alias("export_date"),
         F.substring(code, 1, 10).alias("country_code"),
         F.col("hs_code").alias("hs_11_code"),
         blank_to_null("country_name_th").alias("country_name_th"),
@@ -292,7 +292,7 @@ def nonzero_rows(answers: DataFrame, date_name: str = "export_date") -> DataFram
     code = F.upper(strip("country_code"))
     shaped = rows.select(
         "position",
-        safe_date(F.col("request_year"), F.col("request_month"), F.lit(1)).alias(date_name),
+        month_start(F.col("request_year"), F.col("request_month")).alias(date_name),
         code.alias("country_code"),
         F.col("hs_code").alias("hs_11_code"),
         measure_or_zero("quantity").alias("quantity"),
