@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import work_root
 
 # Rows a broadcast side may hold (a few columns each: tens of MB at most).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -16,9 +16,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     that bound, and mark it for broadcast only when it holds; beyond it the side stays a
     regular (shuffle) join input.
 
-    The side is checkpointed into the shared checkpoint folder first, which also cuts its
-    lineage, so the count and the join read the same rows without recomputing them.
+    The side is persisted and counted in one job, so the join reads the counted rows
+    without recomputing them; its lineage is short (one aggregate), so a lost executor's
+    blocks are simply recomputed.
     """
-    work_root(df.sparkSession)
-    small = df.checkpoint(eager=True)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -23,9 +23,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater", driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the package defaults.
+
+    In local mode every task runs inside the driver JVM, so its heap is the executors'
+    memory too; the 1 GB default starves joins, broadcasts and shuffles.
+    """
     builder = SparkSession.builder.master(master).appName(app)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -13,9 +12,10 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
     A landed table written as one large row group scans as a single task, which would
     serialise all the text cleaning behind it. When the scan yields fewer splits than the
-    cluster has cores, the rows are spread by a hash of the whole row first (deterministic
-    on retry without the sort a round-robin spread needs). Tables of many files (the normal
-    case at scale) already have enough splits and are left untouched.
+    cluster has cores, the rows are spread round-robin first. The spread names no column,
+    so column pruning still reaches the scan through it (a hash of the row would force
+    every column to be read). Tables of many files (the normal case at scale) already have
+    enough splits and are left untouched.
     """
     df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     if columns:
@@ -26,5 +26,5 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     except Exception:  # a session without RDD access (Spark Connect): leave the scan as planned
         return df
     if splits < max(2, cores // 2):
-        df = df.repartition(cores, F.xxhash64(*df.columns))
+        df = df.repartition(cores)
     return df
