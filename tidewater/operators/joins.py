@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import work_root
+
 
 # Rows a broadcast side may hold (a few columns each: tens of MB at most).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -16,11 +18,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     that bound, and mark it for broadcast only when it holds; beyond it the side stays a
     regular (shuffle) join input.
 
-    The side is persisted and counted in one job, so the join reads the counted rows
-    without recomputing them; its lineage is short (one aggregate), so a lost executor's
-    blocks are simply recomputed.
+    The side is written as a checkpoint into the shared checkpoint folder (computed once,
+    through a cache that lives only while it is written), so the count and the join read
+    the same rows. The checkpoint is new for every call: the cache is dropped at once, so a
+    later call over changed files can never be answered from rows cached for this one.
     """
-    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    work_root(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        small = staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
