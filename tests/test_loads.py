@@ -106,3 +106,14 @@ def test_csv_sinks_round_trip(spark, root, tmp_path):
     assert back.count() == want.count()
     dim = loads.backup_hs11_dimension(spark, folder, str(tmp_path / "hs11"))
     assert read_csv_text(spark, str(tmp_path / "hs11")).count() == dim.count()
+
+
+def test_compaction_reduces_file_count(spark, root, tmp_path):
+    from tidewater.operators.storage import compact, count_files, write_table
+
+    facts = exports.load_history_facts(spark, os.path.join(root, "sf0.001"))
+    scattered = str(tmp_path / "scattered")
+    write_table(facts.repartition(3), scattered, ["export_year", "export_month"])
+    out = compact(spark, scattered, str(tmp_path / "compact"), ["export_year", "export_month"], exports.FACT_KEY)
+    assert count_files(spark, str(tmp_path / "compact")) < count_files(spark, scattered)
+    assert rows_of(out.collect()) == rows_of(spark.read.parquet(scattered).select(*out.columns).collect())

@@ -158,13 +158,14 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
 
 
 def compact_export_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the export fact in many small files, then compact it into a new folder of one
-    sorted file per (year, month) partition; the rows are unchanged."""
+    """Store the export fact as scattered small files (up to three per month), then compact
+    it into a new folder of one sorted file per (year, month) partition; the rows are
+    unchanged and the file count drops."""
     from tidewater.session import new_run_dir
 
     scattered = new_run_dir(spark, "fact_food_export")
     facts = exports.load_history_facts(spark, folder).select(*exports.FACT_KEY, *exports.MEASURES, *EXPORT_PARTITIONS)
-    write_table(facts.repartition(8), scattered, EXPORT_PARTITIONS)
+    write_table(facts.repartition(3), scattered, EXPORT_PARTITIONS)
     compacted = compact(spark, scattered, new_run_dir(spark, "fact_food_export_compact"), EXPORT_PARTITIONS, exports.FACT_KEY)
     return compacted.select(*exports.FACT_KEY, *exports.MEASURES)
 
