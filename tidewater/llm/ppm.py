@@ -96,9 +96,8 @@ class Trie:
             at, context, wanted = open_at[known], context[known], wanted[known]
             met, node = self.find(self.keys, wanted)
             rest, kinds = self.total[context] - gone[at], self.distinct[context] - seen[at]
-            whole = rest + kinds
-            share = np.where(met, self.counts[node] if len(self.keys) else 0.0, np.where(whole > 0, kinds, 1.0))
-            cost[at] += np.log10(share / np.where(whole > 0, whole, 1.0))
+            share = np.where(met, self.counts[node] - 0.5 if len(self.keys) else 0.0, np.where(rest > 0, kinds / 2, 1.0))
+            cost[at] += np.log10(share / np.where(rest > 0, rest, 1.0))
             seen[at], gone[at] = self.distinct[context], self.excluded[context]
             solved = np.zeros(len(owner), bool)
             solved[at[met]] = True
