@@ -3,8 +3,9 @@
 The 64 bits are split into partitions of correlated bits and each partition gets its own
 distance threshold, chosen by dynamic programming on candidate counts estimated from a
 sample. If the thresholds add up to ``max_bits - partitions + 1``, every pair within
-``max_bits`` agrees up to its threshold in some partition; so probing the partitions
-misses no pair, whatever the sample says. The sample only decides how much work is done.
+``max_bits`` agrees up to its threshold in some partition. Of the bits outside it, cut into
+``max_bits + 1`` slices, one slice is equal too, so a probe asks for both. No pair is missed,
+whatever the sample says; the sample only decides how much work is done.
 
 Candidates are verified without listing pairs: two fingerprints differ in at most
 ``max_bits`` bits exactly if some value lies within half that distance of both. Each
@@ -17,7 +18,9 @@ no group.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +85,13 @@ def group_bits(bits: np.ndarray, parts: int) -> list[list[int]]:
 
 
 def variants(width: int, radius: int) -> int:
-    return sum(len(list(combinations(range(width), r))) for r in range(radius + 1))
+    return sum(comb(width, r) for r in range(radius + 1))
+
+
+def outer_slices(group: list[int], max_bits: int) -> list[list[int]]:
+    """The bits outside a partition in ``max_bits + 1`` slices; a near pair has one in common."""
+    rest = [b for b in range(BITS) if b not in group]
+    return [rest[i :: max_bits + 1] for i in range(max_bits + 1)] if rest else [[]]
 
 
 def plan_partitions(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[list[int], int]]:
@@ -100,10 +109,12 @@ def plan_partitions(sample: np.ndarray, total: int, max_bits: int) -> list[tuple
             apart = own @ (1 - own).T
             apart = apart + apart.T
             off = apart[~np.eye(len(own), dtype=bool)]
+            slices = outer_slices(group, max_bits)
+            agree = sum(0.5 ** len(part) for part in slices)
             pairs = [0.0]
             for radius in range(max_bits + 1):
                 near = max((off <= radius).mean() if len(off) else 0.0, variants(len(group), radius) / 2.0 ** len(group))
-                pairs.append(near * total * total / 2 + total * variants(len(group), radius))
+                pairs.append(near * agree * total * total / 2 + total * len(slices) * variants(len(group), radius))
             cost.append(pairs)
         # state: sum of thresholds so far -> (cost, thresholds)
         state = {0: (0.0, ())}
@@ -134,13 +145,11 @@ def within(fps: DataFrame, masks: np.ndarray, keep: int = (1 << BITS) - 1) -> Da
     return fps.select("fp", F.explode(F.array(*[F.lit(x) for x in signed])).alias("mask")).select("fp", cut.bitwiseXOR(F.col("mask")).alias("at"), (F.col("mask") == 0).alias("own"))
 
 
-def candidates(fps: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
+def candidates(fps: DataFrame, plan: list[tuple[list[int], int]], max_bits: int) -> DataFrame:
     """Distinct fingerprints that agree with another up to the threshold of some partition."""
-    probes = None
-    for number, (positions, radius) in enumerate(plan):
-        if radius >= 0:
-            rows = within(fps, flips(positions, radius), sum(1 << p for p in positions)).withColumn("part", F.lit(number))
-            probes = rows if probes is None else probes.unionByName(rows)
+    asked = [(positions, radius, part) for positions, radius in plan if radius >= 0 for part in outer_slices(positions, max_bits)]
+    rows = [within(fps, flips(positions, radius), sum(1 << p for p in [*positions, *part])).withColumn("part", F.lit(number)) for number, (positions, radius, part) in enumerate(asked)]
+    probes = reduce(DataFrame.unionByName, rows)
     met = probes.groupBy("part", "at").agg(F.min("fp").alias("low"), F.max("fp").alias("high"), F.max("own").alias("own")).where("low != high and own").select("part", "at")
     return probes.join(met, ["part", "at"], "left_semi").select("fp").distinct()
 
@@ -165,7 +174,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle: int, ma
     sample = [r.fp for r in distinct.select("fp").orderBy(F.xxhash64("fp")).limit(SAMPLE_ROWS).collect()]
     if total > 1 and max_bits > 0:
         plan = plan_partitions(np.array(sample, np.int64).view(np.uint64), total, max_bits)
-        near = stage(spark, candidates(distinct, plan), "candidates")
+        near = stage(spark, candidates(distinct, plan, max_bits), "candidates")
         groups = components(spark, near_links(near, max_bits))
         roots = distinct.join(groups, distinct["fp"] == groups["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     else:
