@@ -228,6 +228,9 @@ def test_reader_salvages_damaged_archives():
     b = a + len(cut) + len(packed[2])
     assert [(x.start, x.end) for x in found if isinstance(x, warc.Gap)] == [(a, a + len(cut)), (b, b + len(wrong)), (len(data) - 4, len(data))]
     assert list(warc.salvage(b"")) == []
+    together = gzip.compress(b"".join(record(n) * 9 for n in range(5)))
+    kept = list(warc.salvage(together[:-12]))
+    assert sum(isinstance(x, warc.Record) for x in kept) > 20 and isinstance(kept[-1], warc.Gap)
 
 
 def test_packing_places_every_piece_once(spark, docs, texts, empty):

@@ -3,11 +3,13 @@
 The writer stores a payload once: later captures of an equal payload become revisit
 records that name the first one. Records are built from DataFrame functions and written by
 Spark's committed text writer, whose line separator is the blank line that ends a record.
+Each file is one gzip member.
 
 The reader takes plain and gzip-compressed archives. Each record must have a version line,
 a length that leads to the blank line after it, and a payload that matches its digest. When
 a check fails, the reader searches for the next gzip member or version line that starts a
-valid record, goes on from there and logs the bytes in between.
+valid record, goes on from there and logs the bytes in between. Whole records that came out
+of a damaged member before the damage are kept.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str
         F.lit(END),
     )
     records = marked.withColumn("block", block).select(F.concat(header, "block").alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 @dataclass
@@ -118,37 +120,43 @@ def read_record(data: bytes, start: int) -> tuple[Record, int]:
     return record, end + 4
 
 
-def read_member(data: bytes, start: int) -> tuple[list[Record], int]:
-    """All records of the gzip member at ``start`` and the place after it."""
-    inflate, parts, fed = zlib.decompressobj(wbits=31), [], start
+def read_member(data: bytes, start: int) -> tuple[list[Record], int, str]:
+    """Records of the gzip member at ``start``, the place after it, and what is wrong with it."""
+    inflate, parts, fed, wrong = zlib.decompressobj(wbits=31), [], start, ""
     try:
         while not inflate.eof and fed < len(data):
             parts.append(inflate.decompress(data[fed : fed + CHUNK]))
             fed = min(fed + CHUNK, len(data))
+        wrong = "" if inflate.eof else "member without end"
     except zlib.error as error:
-        raise ValueError(f"damaged member: {error}") from None
-    if not inflate.eof:
-        raise ValueError("member without end")
+        wrong = f"damaged member: {error}"
     plain, records, at = b"".join(parts), [], 0
     while at < len(plain):
-        record, at = read_record(plain, at)
+        try:
+            record, at = read_record(plain, at)
+        except ValueError as error:
+            return records, start, wrong or str(error)
         records.append(Record(start, record.headers, record.block))
-    return records, fed - len(inflate.unused_data)
+    return records, fed - len(inflate.unused_data), wrong
 
 
 def salvage(data: bytes) -> Iterator[Record | Gap]:
     """Every readable record of an archive, and a gap for each stretch that is not."""
     at, lost, reason = 0, None, ""
     while at < len(data):
-        try:
-            if data[at : at + 3] == MEMBER:
-                records, after = read_member(data, at)
-            else:
+        records, after, wrong = [], at, ""
+        if data[at : at + 3] == MEMBER:
+            records, after, wrong = read_member(data, at)
+        else:
+            try:
                 record, after = read_record(data, at)
                 records = [record]
-        except ValueError as error:
+            except ValueError as error:
+                wrong = str(error)
+        if wrong:
+            yield from records
             if lost is None:
-                lost, reason = at, str(error)
+                lost, reason = at, wrong
             nexts = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p >= 0]
             at = min(nexts, default=len(data))
             continue
