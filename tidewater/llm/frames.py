@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Characters (or bytes) of text that a Python worker handles at once.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import columns, map_batches
+from tidewater.llm.frames import columns, in_pieces
 from tidewater.llm.tokens import TextEncoder
 from tidewater.operators.storage import stage
 
@@ -32,9 +32,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(shared.value)
+        return (step(encoder, batch) for batch in in_pieces(batches))
+
+    def step(encoder: TextEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, texts = columns(batch, "doc", "text")
-        tokens, sizes = TextEncoder.of(shared.value).encode(texts.to_pylist(), end_id)
+        tokens, sizes = encoder.encode(texts.to_pylist(), end_id)
         pieces = -(-sizes // length)
         owner = np.repeat(np.arange(len(sizes)), pieces)
         piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -46,7 +50,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_
         return pa.record_batch([ids.take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(own), packed], ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), step, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 def dominating_sets(counts: Counter[int], capacity: int) -> list[tuple[tuple[int, ...], int]]:

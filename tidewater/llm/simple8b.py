@@ -44,24 +44,22 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
             break
         best[fits] = selector
     place, live = np.zeros(len(owner), np.int64), np.arange(len(owner))
-    chosen = []
+    opens = np.zeros((len(owner), BLOCK), bool)
     while len(live):
         at = place[live]
-        selector = best[live, at]
-        chosen.append((live, at, selector))
-        place[live] = at + COUNTS[selector]
+        opens[live, at] = True
+        place[live] = at + COUNTS[best[live, at]]
         live = live[place[live] < size[live]]
-    block = np.concatenate([c[0] for c in chosen]) if chosen else np.zeros(0, np.int64)
-    at = np.concatenate([c[1] for c in chosen]) if chosen else block
-    selector = np.concatenate([c[2] for c in chosen]).astype(np.int64) if chosen else block
-    order = np.lexsort((at, block))
-    block, at, selector = block[order], at[order], selector[order]
+    block, at = np.nonzero(opens)
+    selector = best[block, at].astype(np.int64)
     first = begin[block] + at
     words = selector.astype(np.uint64) << np.uint64(60)
     raw = selector == ESCAPE
-    for j in range(int(COUNTS[selector].max(initial=0))):
-        more = (COUNTS[selector] > j) & ~raw
+    more, j = np.flatnonzero(~raw), 0
+    while len(more):
         words[more] |= ids[first[more] + j] << (j * WIDTHS[selector[more]]).astype(np.uint64)
+        j += 1
+        more = more[COUNTS[selector[more]] > j]
     words[raw] |= np.arange(int(raw.sum()), dtype=np.uint64)
     in_block = np.bincount(block, minlength=len(owner))
     return words, np.cumsum(in_block) - in_block, ids[first[raw]]

@@ -29,7 +29,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder.of(shared.value), TaskContext.get().partitionId()
+        encoder, shard = TextEncoder(shared.value), TaskContext.get().partitionId()
         for segment, batch in enumerate(in_pieces(batches)):
             ids, texts = columns(batch, "doc", "text")
             tokens, lengths = encoder.encode(texts.to_pylist(), end_id)

@@ -7,8 +7,12 @@ it stands, and a worker can keep them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Collection
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,7 +20,9 @@ from tokenizers import Tokenizer
 # A stretch: spaces and line breaks, then everything up to the next of them.
 STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-MOST_KEPT = 700_000
+# Letters or digits, then a rest that starts with neither: encoders cut between the two.
+WORD_AND_REST = re.compile(r"([ \n]*[^\W_]+)([^\w\s].*)", re.DOTALL)
+MOST_KEPT = 600_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,63 +35,83 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encode texts to ids; the same ids as ``Tokenizer.encode`` without special tokens."""
+    """Encode texts to ids; the same ids as ``Tokenizer.encode`` without special tokens.
 
-    _kept: dict[int, TextEncoder] = {}
+    A task makes its own encoder, so what it remembers is freed with the task.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        normalizer = json.loads(definition)["normalizer"] or {}
+        steps = {x["type"] for x in normalizer.get("normalizers", [normalizer] if normalizer else [])}
+        self.composes, self.lowers = "NFC" in steps, "Lowercase" in steps
+        self.drops_space = steps >= {"Replace", "Lowercase"}
         self.forget()
 
-    @classmethod
-    def of(cls, definition: str) -> TextEncoder:
-        """One encoder for each worker process and definition."""
-        key = hash(definition)
-        if key not in cls._kept:
-            cls._kept[key] = cls(definition)
-        return cls._kept[key]
-
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.starts = np.zeros(MOST_KEPT + 1, np.int32)
-        self.sizes = np.zeros(MOST_KEPT + 1, np.int32)
-
-    def learn(self, stretches: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
-        first, sizes = len(self.known), np.fromiter(map(len, ids), np.int32, len(ids))
-        more = np.fromiter((x for own in ids for x in own), np.uint32, int(sizes.sum()))
-        room = len(self.starts) - first - len(ids)
-        if room < 0:
-            self.starts, self.sizes = (np.concatenate((x, np.zeros(len(ids), np.int32))) for x in (self.starts, self.sizes))
-        while self.used + len(more) > len(self.flat):
-            self.flat = np.concatenate((self.flat, np.zeros(len(self.flat), np.uint32)))
-        self.flat[self.used : self.used + len(more)] = more
-        self.starts[first : first + len(ids)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first : first + len(ids)] = sizes
-        self.used += len(more)
-        self.known.update(zip(stretches, range(first, first + len(ids)), strict=True))
+        self.starts, self.sizes = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+
+    def learn(self, stretches: set[str]) -> None:
+        """Tokenise new stretches; a word that is known from elsewhere is not encoded again."""
+        halves = {s: m.groups() for s in stretches if (m := WORD_AND_REST.fullmatch(s)) and not (self.composes and not is_normalized("NFC", s))}
+        new = {x for pair in halves.values() for x in pair}.union(stretches - halves.keys()).difference(self.known)
+        # Plain words, each one unit to the encoder, go through it in a single text.
+        words = [s for s in new if s.isalpha()] if self.drops_space else [s for s in new if s[0] == " " and s[1:].isalpha()]
+        whole = self.tokenizer.encode((" " if self.drops_space else "").join(words), add_special_tokens=False)
+        ends = np.flatnonzero(np.diff(np.array(whole.word_ids, np.int64), append=-1)) + 1
+        if len(ends) == len(words):
+            self.add(words, np.array(whole.ids, np.uint32), np.diff(ends, prepend=0))
+            new.difference_update(words)
+        rest = list(new)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        self.add(rest, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)))
+        tokens, sizes = self.gather(np.fromiter(map(self.known.__getitem__, chain.from_iterable(halves.values())), np.int64, 2 * len(halves)))
+        self.add(halves, tokens, sizes.reshape(-1, 2).sum(axis=1))
+
+    def add(self, names: Collection[str], tokens: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember the ids of new stretches, which lie end to end in ``tokens``."""
+        first = len(self.known)
+        if first + len(names) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate((x, np.zeros(len(x) + len(names), np.int32))) for x in (self.starts, self.sizes))
+        if self.used + len(tokens) > len(self.flat):
+            self.flat = np.concatenate((self.flat, np.zeros(len(self.flat) + len(tokens), np.uint32)))
+        self.flat[self.used : self.used + len(tokens)] = tokens
+        self.starts[first : first + len(names)] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[first : first + len(names)] = sizes
+        self.used += len(tokens)
+        self.known.update(zip(names, range(first, first + len(names)), strict=True))
+
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known stretches, end to end, and how many each has."""
+        starts, sizes = self.starts[places], self.sizes[places].astype(np.int64)
+        ends = np.cumsum(sizes)
+        return self.flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+    def cut(self, text: str) -> list[str]:
+        """Stretches of a text that can be tokenised apart."""
+        if self.composes and not is_normalized("NFC", text):
+            return [text]  # a letter may still join a mark behind it
+        if self.drops_space:
+            # Two capitals have lower-case forms that depend on more than themselves.
+            return (text if "\u03a3" in text or "\u0130" in text else text.lower()).replace("\n", " ").split(" ")
+        # Other white space can join a run across stretches.
+        return [text] if OTHER_SPACE.search(text) else STRETCH.findall(text)
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and how many each text has. A null text counts as empty."""
-        parts: list[str] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            # Other white space can join a run across stretches; such a text stays in one.
-            own = ([text] if OTHER_SPACE.search(text) else STRETCH.findall(text)) if text else []
-            parts += own
-            counts[i] = len(own)
-        new = set(parts).difference(self.known)
-        if len(self.known) + len(new) > MOST_KEPT:
+        own = [self.cut(text) if text else [] for text in texts]
+        counts = np.fromiter(map(len, own), np.int64, len(own))
+        parts = list(chain.from_iterable(own))
+        if len(self.known) > MOST_KEPT:
             self.forget()
-            new = set(parts)
-        if new:
-            self.learn(sorted(new))
-        places = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-        starts, sizes = self.starts[places], self.sizes[places]
-        ends = np.cumsum(sizes, dtype=np.int64)
-        ids = self.flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        reach = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
+        places = list(map(self.known.get, parts))
+        if None in places:
+            self.learn({part for part, place in zip(parts, places, strict=True) if place is None})
+            places = list(map(self.known.__getitem__, parts))
+        ids, sizes = self.gather(np.array(places, np.int64))
+        reach = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(counts)))]
         lengths = np.diff(reach)
         if end_id is not None:
             ids = np.insert(ids, reach[1:], end_id)
