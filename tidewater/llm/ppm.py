@@ -167,7 +167,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     half a count added to each word and one for unknown words.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Larger shards ask for fewer words in all; each still has to fit into a worker.
+    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc", F.length("text")), F.lit(shards)).cast("long"))
     asked = stage(spark, count_words(rows), "shard-words")
