@@ -10,6 +10,7 @@ from tidewater.functions.text import NULL_TOKENS_NO_NA
 from tidewater.operators.merge import insert_if_absent, purge_rows, upsert_coalesce, upsert_overwrite
 from tidewater.operators.pick import first_per_key
 from tidewater.plans import customs, exports, fx, prices, staff, tariffs
+from tidewater.sources import payloads
 from tidewater.sources.payloads import body_kind, price_html_rows
 
 
@@ -256,3 +257,19 @@ def test_dataset_folder_scan(spark, tmp_path):
     out = dataset_folder_scan(spark, [{"folder": str(a), "dataset_id": "customs_import_country", "trade_type": "IMPORT", "spec": spec}])
     got = sorted((r["source_file"], r["year_text"], r["month_text"], r["value_thb_text"], r["trade_type"]) for r in out.collect())
     assert got == [("f1.csv", "2568", "1", "10", "IMPORT"), ("f2.csv", "2568", "2", "20", "IMPORT")]
+
+
+def test_numbers_of_answers_stay_as_written(spark):
+    """The answer is made up; parsing through a double would change each of these numbers."""
+    numbers = ["10.50", "1.0E3", "48322645.0", "12345678901234567.89", "-7"]
+    body = '{"data": [' + ", ".join(f'{{"country_code": "A\\":1,", "quantity": {n}, "value_usd" : "{n}"}}' for n in numbers) + "]}"
+    row = [(1, "export_api", 2020, 1, "0701", body)]
+    answers = spark.createDataFrame(row, "response_id long, feed string, request_year int, request_month int, hs_code string, body string")
+    found = payloads.trade_json_rows(answers).orderBy("position").collect()
+    assert [(r["quantity"], r["value_usd"]) for r in found] == [(n, n) for n in numbers] and found[0]["country_code"] == 'A":1,'
+
+
+def test_entities_in_cells(spark):
+    cells = spark.createDataFrame([("&#160;115.26",), ("a&#x27;s &ndash; b&#3585;",), ("&amp;nbsp; &#; 1,000",), (None,)], "c string")
+    found = [r[0] for r in cells.select(payloads.html_cell_text(F.col("c"))).collect()]
+    assert found == ["115.26", "a's \u2013 b\u0e01", "&nbsp; &#; 1000", None]

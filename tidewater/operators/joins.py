@@ -2,33 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidewater.session import work_root
+from tidewater.operators.storage import stage
 
 
-# Rows a broadcast side may hold (a few columns each: tens of MB at most).
-BROADCAST_ROW_LIMIT = 2_000_000
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Store a side that is expected to be small, so that Spark knows its size in bytes.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a side whose size is bounded by the number of files or periods, check
-    that bound, and mark it for broadcast only when it holds; beyond it the side stays a
-    regular (shuffle) join input.
-
-    The side is written as a checkpoint into the shared checkpoint folder (computed once,
-    through a cache that lives only while it is written), so the count and the join read
-    the same rows. The checkpoint is new for every call: the cache is dropped at once, so a
-    later call over changed files can never be answered from rows cached for this one.
+    Spark then broadcasts it if it is under the session's limit and shuffles it otherwise.
     """
-    work_root(df.sparkSession)
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        small = staged.checkpoint(eager=True)
-    finally:
-        staged.unpersist()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    return stage(df.sparkSession, df, "join-side")

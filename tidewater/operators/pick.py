@@ -9,10 +9,13 @@ sorted in one task, and the result never depends on partitioning. ``first()`` an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import with_known_size
+
 
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -45,26 +48,21 @@ def last_non_null_per_column(df: DataFrame, keys: Sequence[str], order: Sequence
     return df.groupBy(*keys).agg(*aggs)
 
 
-# Lines per file stay below this, so (file rank, line) packs into one long.
-LINE_SPAN = 10_000_000_000
+# Room for any line number below a file's rank: more than a long can count.
+LINES_OF_A_FILE = Decimal(10**19)
 
 
 def with_arrival_ordinal(df: DataFrame, file_col: str = "source_file", line_col: str = "line_no", name: str = "ord") -> DataFrame:
-    """Add a numeric arrival ordinal: rank of the file name times ``LINE_SPAN`` plus the line.
+    """Add a numeric arrival ordinal: the rank of the file name, then the line.
 
-    Ordering winners by one long instead of a (file, line) struct keeps ``min_by`` /
+    Ordering winners by one number instead of a (file, line) struct keeps ``min_by`` /
     ``max_by`` buffers fixed-width, so Spark aggregates with a hash map (with map-side
-    combine) instead of sorting. The file ranking runs over distinct file names only,
-    which is file-sized, and is broadcast after checking its size.
+    combine) instead of sorting. The file ranking runs over distinct file names only.
     """
-    from pyspark.sql import Window
-
-    from tidewater.operators.joins import bounded_broadcast
-
-    files = df.select(file_col).distinct()
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy(F.col(file_col).asc_nulls_first())).cast("long"))
-    out = df.join(bounded_broadcast(ranked), df[file_col].eqNullSafe(ranked[file_col]), "left").drop(ranked[file_col])
-    return out.withColumn(name, F.col("_file_rank") * F.lit(LINE_SPAN) + F.coalesce(F.col(line_col).cast("long"), F.lit(0))).drop("_file_rank")
+    files = df.select(F.col(file_col).alias("_file")).distinct()
+    ranked = with_known_size(files.withColumn("_file_rank", F.row_number().over(Window.orderBy(F.col("_file").asc_nulls_first())).cast("decimal(18,0)")))
+    out = df.join(ranked, F.col(file_col).eqNullSafe(F.col("_file")), "left").drop("_file")
+    return out.withColumn(name, F.col("_file_rank") * F.lit(LINES_OF_A_FILE) + F.coalesce(F.col(line_col).cast("long"), F.lit(0))).drop("_file_rank")
 
 
 def last_per_key_by_number(df: DataFrame, keys: Sequence[str], ord_col: str, values: Sequence[str]) -> DataFrame:

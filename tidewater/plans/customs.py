@@ -15,7 +15,7 @@ from tidewater.functions.codes import pad_code
 from tidewater.functions.dates import BE_OFFSET, month_start, period_month, period_year
 from tidewater.functions.numbers import parse_decimal, parse_int, to_scale
 from tidewater.functions.text import NULL_TOKENS, clean_text
-from tidewater.operators.joins import bounded_broadcast
+from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import null_safe_distinct, with_surrogate_ids
 from tidewater.operators.pick import first_per_key
 from tidewater.sources.tables import read_table
@@ -201,9 +201,9 @@ def restate(mapped: DataFrame) -> DataFrame:
     won = periods.join(
         winner.withColumnRenamed("trade_type", "file_trade_type"), ["fact", "file_trade_type", "period_year", "period_month"], "inner"
     ).filter(F.col("ord") == F.col("winner")).select("source_file", "period_year", "period_month")
-    # ``won`` has one row per (file, year, month): broadcast it after checking that bound,
-    # so the line-sized side is never shuffled for this join.
-    kept = accepted(mapped).join(bounded_broadcast(won), ["source_file", "period_year", "period_month"], "left_semi")
+    # ``won`` has one row per (file, year, month): with its size known, Spark broadcasts it
+    # and the line-sized side is not shuffled for this join.
+    kept = accepted(mapped).join(with_known_size(won), ["source_file", "period_year", "period_month"], "left_semi")
     return kept.select(
         "fact",
         "source_file",

@@ -271,8 +271,9 @@ def latest_prices(fact: DataFrame, dim: DataFrame, products: Sequence[str] | Non
 
 
 def latest_product_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten newest price observations across the dimension's products."""
-    return latest_prices(load_backfill_fact(spark, folder), load_product_dimension(spark, folder))
+    """The ten newest price observations of the dimension's first five products."""
+    dim = load_product_dimension(spark, folder).orderBy("product_id").limit(5)
+    return latest_prices(load_backfill_fact(spark, folder), dim)
 
 
 def monthly_stats(fact: DataFrame) -> DataFrame:

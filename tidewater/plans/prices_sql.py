@@ -104,7 +104,7 @@ FROM ({DIM_PRODUCT_BUILD_SQL})
 LATEST_PRODUCT_PRICES_SQL = f"""
 WITH f AS ({PRICE_HISTORY_BACKFILL_SQL}), d AS ({DIM_PRODUCT_BUILD_SQL})
 SELECT f.price_date, f.product_id, d.product_name, f.price_min, f.price_max, f.price_avg
-FROM f JOIN d USING (product_id) ORDER BY f.price_date DESC, f.product_id LIMIT 10
+FROM f JOIN (SELECT * FROM d ORDER BY product_id LIMIT 5) d USING (product_id) ORDER BY f.price_date DESC, f.product_id LIMIT 10
 """
 
 # One row per price_list item of the API's JSON objects.

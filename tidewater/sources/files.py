@@ -3,6 +3,7 @@ open-data package listings and the price portal's catalog."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,7 @@ def dataset_folder_scan(spark: SparkSession, datasets: Sequence[Mapping[str, obj
         layouts = header_layouts(spark, str(ds["folder"]))
         groups: dict[tuple[str, ...], list[str]] = {}
         for row in layouts.orderBy("path").collect():  # one row per file: the folder manifest
-            groups.setdefault(tuple(row["header"].split(",")), []).append(row["path"])
+            groups.setdefault(tuple(next(csv.reader([row["header"]]))), []).append(row["path"])
         if not groups:
             continue
         part = conform_layouts(spark, groups, ds["spec"]).select(

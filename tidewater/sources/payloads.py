@@ -19,20 +19,11 @@ TRADE_RECORD_FIELDS = [
     "value_usd", "acc_value_usd", "value_baht", "acc_value_baht", "unit_code",
 ]
 _TRADE_RECORD_SCHEMA = "struct<" + ",".join(f"{f}:string" for f in TRADE_RECORD_FIELDS) + ">"
-TRADE_NUMBER_FIELDS = ["quantity", "acc_quantity", "value_usd", "acc_value_usd", "value_baht", "acc_value_baht"]
-_TRADE_NUMBER_SCHEMA = "struct<" + ",".join(f"{f}:decimal(38,10)" for f in TRADE_NUMBER_FIELDS) + ">"
 
 
-def json_number_text(as_text: Column, as_decimal: Column) -> Column:
-    """A JSON field as written: Spark renders number tokens through a double (10195188.06
-    becomes '1.019518806E7'); when that text is not the exact number, the exactly parsed
-    decimal is printed plainly instead. String tokens are kept as given."""
-    exact = F.regexp_replace(F.regexp_replace(as_decimal.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    # A float token (its double text has '.' or 'E') keeps one decimal when integral: 48322645.0
-    exact = F.when(~exact.contains(".") & (as_text.contains(".") | F.upper(as_text).contains("E")), F.concat(exact, F.lit(".0"))).otherwise(exact)
-    text_number = as_text.try_cast("decimal(38,10)")
-    keep = as_decimal.isNull() | text_number.isNull() | ((text_number == as_decimal) & ~F.upper(as_text).contains("E"))
-    return F.when(keep, as_text).otherwise(exact)
+def quote_numbers(json: Column) -> Column:
+    """Turn number fields into text fields, because parsing would pass them through a double."""
+    return F.regexp_replace(json, r'((?<!\\)"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])', '$1"$2"')
 
 
 def body_kind(body: str | Column) -> Column:
@@ -52,7 +43,7 @@ def json_list_items(body: str | Column) -> Column:
     Branches on the first character so an object is never read as a one-row array.
     Anything else gives NULL (no rows).
     """
-    b = strip(F.col(body) if isinstance(body, str) else body)
+    b = quote_numbers(strip(F.col(body) if isinstance(body, str) else body))
     data = F.get_json_object(b, "$.data")
     text = F.when(b.startswith("["), b).when(b.startswith("{") & strip(data).startswith("["), data)
     return F.from_json(text, "array<string>")
@@ -66,12 +57,6 @@ def trade_json_rows(responses: DataFrame) -> DataFrame:
         .filter(strip(F.col("item")).startswith("{"))
     )
     rec = F.from_json(F.col("item"), _TRADE_RECORD_SCHEMA)
-    num = F.from_json(F.col("item"), _TRADE_NUMBER_SCHEMA)
-
-    def field(f: str) -> Column:
-        if f in TRADE_NUMBER_FIELDS:
-            return json_number_text(rec.getField(f), num.getField(f)).alias(f)
-        return rec.getField(f).alias(f)
 
     return exploded.select(
         "response_id",
@@ -79,7 +64,7 @@ def trade_json_rows(responses: DataFrame) -> DataFrame:
         F.col("request_year").cast("int").alias("request_year"),
         F.col("request_month").cast("int").alias("request_month"),
         "hs_code",
-        *[field(f) for f in TRADE_RECORD_FIELDS],
+        *[rec.getField(f).alias(f) for f in TRADE_RECORD_FIELDS],
     )
 
 
@@ -124,11 +109,26 @@ def price_json_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+# Common named entities; '&amp;' comes last, so that '&amp;nbsp;' stays '&nbsp;'.
+ENTITIES = {
+    "nbsp": "\u00a0", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "ndash": "\u2013", "mdash": "\u2014", "hellip": "\u2026",
+    "lsquo": "\u2018", "rsquo": "\u2019", "ldquo": "\u201c", "rdquo": "\u201d", "bull": "\u2022", "middot": "\u00b7",
+    "deg": "\u00b0", "times": "\u00d7", "frac12": "\u00bd", "reg": "\u00ae", "copy": "\u00a9", "euro": "\u20ac", "amp": "&",
+}
+
+
 def _decode_entities(c: Column) -> Column:
-    # Named HTML entities the portal emits; '&amp;' last so '&amp;nbsp;' stays '&nbsp;'.
-    out = F.regexp_replace(c, "&nbsp;", "\u00a0")
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")):
-        out = F.regexp_replace(out, entity, char)
+    def numbered(part: Column) -> Column:
+        """What follows '&#': a decimal or hexadecimal code point and the text after it."""
+        digits = F.regexp_extract(part, r"^([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});", 1)
+        code = F.when(F.lower(digits).startswith("x"), F.substring(digits, 2, 4)).otherwise(F.conv(digits, 10, 16))
+        char = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
+        return F.when(digits == "", F.concat(F.lit("&#"), part)).otherwise(F.concat(char, F.substring(part, F.length(digits) + 2, F.length(part))))
+
+    parts = F.split(c, "&#")
+    out = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, F.lit(2), F.size(parts)), numbered), ""))
+    for name, char in ENTITIES.items():
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
     return out
 
 
