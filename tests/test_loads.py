@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
-from tidewater.plans import exports, loads, prices
+from tidewater.plans import customs, exports, loads, prices
+from tidewater.sources.tables import read_table
 
 
 def _folder(root):
@@ -117,3 +118,12 @@ def test_compaction_reduces_file_count(spark, root, tmp_path):
     out = compact(spark, scattered, str(tmp_path / "compact"), ["export_year", "export_month"], exports.FACT_KEY)
     assert count_files(spark, str(tmp_path / "compact")) < count_files(spark, scattered)
     assert rows_of(out.collect()) == rows_of(spark.read.parquet(scattered).select(*out.columns).collect())
+
+
+def test_customs_sync_of_an_empty_warehouse_loads_what_restatement_gives(spark, root, tmp_path):
+    folder = os.path.join(root, "sf0.001")
+    key = ["fact", "source_file", "line_no", "period_date"]
+    stored = loads.sync_customs(spark, folder, str(tmp_path / "warehouse")).select(*key)
+    expected = customs.restate(customs.mapped_lines(read_table(spark, folder, "customs_lines"))).select(*key)
+    assert stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).count() == 0

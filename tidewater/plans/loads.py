@@ -126,12 +126,10 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     fact_path = os.path.join(warehouse, "fact_trade")
     log_path = os.path.join(warehouse, "customs_ingestion_log")
     lines = read_table(spark, folder, "customs_lines")
-    log = read_table(spark, folder, "ingestion_log")
+    # Only this warehouse's own log tells which files it holds; a new one loads them all.
+    log = read_table(spark, folder, "ingestion_log").select("dataset_name", "file_or_source", "total_rows", "file_hash", "status", "ingested_at", "log_id").limit(0)
     if table_exists(spark, log_path):
-        own = spark.read.parquet(log_path).select(
-            F.col("dataset_name"), "file_or_source", F.col("total_rows"), "file_hash", "status", "ingested_at", F.lit(None).cast("bigint").alias("log_id")
-        )
-        log = log.select(*own.columns).unionByName(own)
+        log = spark.read.parquet(log_path).select("dataset_name", "file_or_source", "total_rows", "file_hash", "status", "ingested_at", F.lit(None).cast("bigint").alias("log_id"))
     changed = customs.changed_files(lines, log).filter(F.col("status") != "unchanged").select("source_file")
     mapped = customs.mapped_lines(lines.join(changed, "source_file", "left_semi"))
     entries = customs.audit_entries(mapped, customs.changed_files(lines, log))
