@@ -11,7 +11,7 @@ import json
 import os
 import re
 from collections.abc import Collection
-from itertools import chain
+from itertools import chain, repeat
 from unicodedata import is_normalized
 
 import numpy as np
@@ -42,10 +42,15 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        normalizer = json.loads(definition)["normalizer"] or {}
+        settings = json.loads(definition)
+        normalizer = settings["normalizer"] or {}
         steps = {x["type"] for x in normalizer.get("normalizers", [normalizer] if normalizer else [])}
         self.composes, self.lowers = "NFC" in steps, "Lowercase" in steps
         self.drops_space = steps >= {"Replace", "Lowercase"}
+        # Bytes of text that each id stands for: byte-level vocabularies have one letter a byte.
+        vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(name.removesuffix(suffix)) for name in vocabulary]
         self.forget()
 
     def forget(self) -> None:
@@ -59,10 +64,13 @@ class TextEncoder:
         new = {x for pair in halves.values() for x in pair}.union(stretches - halves.keys()).difference(self.known)
         # Plain words, each one unit to the encoder, go through it in a single text.
         words = [s for s in new if s.isalpha()] if self.drops_space else [s for s in new if s[0] == " " and s[1:].isalpha()]
-        whole = self.tokenizer.encode((" " if self.drops_space else "").join(words), add_special_tokens=False)
-        ends = np.flatnonzero(np.diff(np.array(whole.word_ids, np.int64), append=-1)) + 1
-        if len(ends) == len(words):
-            self.add(words, np.array(whole.ids, np.uint32), np.diff(ends, prepend=0))
+        whole = np.array(self.tokenizer.encode_batch_fast([(" " if self.drops_space else "").join(words)], add_special_tokens=False)[0].ids, np.int64)
+        reach = np.cumsum(self.widths[whole])
+        marks = np.cumsum(np.fromiter((len(word.encode()) for word in words), np.int64, len(words)))
+        ends = np.searchsorted(reach, marks, side="right")
+        # Every word must end where an id ends; otherwise all go through the encoder one by one.
+        if words and np.array_equal(np.append(0, reach)[ends], marks) and ends[-1] == len(whole):
+            self.add(words, whole, np.diff(ends, prepend=0))
             new.difference_update(words)
         rest = list(new)
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
@@ -106,11 +114,13 @@ class TextEncoder:
         parts = list(chain.from_iterable(own))
         if len(self.known) > MOST_KEPT:
             self.forget()
-        places = list(map(self.known.get, parts))
-        if None in places:
-            self.learn({part for part, place in zip(parts, places, strict=True) if place is None})
-            places = list(map(self.known.__getitem__, parts))
-        ids, sizes = self.gather(np.array(places, np.int64))
+        places = np.fromiter(map(self.known.get, parts, repeat(-1)), np.int64, len(parts))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            fresh = [parts[i] for i in unknown.tolist()]
+            self.learn(set(fresh))
+            places[unknown] = np.fromiter(map(self.known.__getitem__, fresh), np.int64, len(fresh))
+        ids, sizes = self.gather(places)
         reach = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(counts)))]
         lengths = np.diff(reach)
         if end_id is not None:
