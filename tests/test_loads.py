@@ -1,5 +1,6 @@
 """Stored-table loads: idempotence, restatement and compaction on real files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -127,3 +128,31 @@ def test_customs_sync_of_an_empty_warehouse_loads_what_restatement_gives(spark,
     expected = customs.restate(customs.mapped_lines(read_table(spark, folder, "customs_lines"))).select(*key)
     assert stored.count() == expected.count() > 0
     assert stored.exceptAll(expected).count() == 0
+
+
+def test_customs_sync_follows_landing_order_whatever_arrives_first(spark, tmp_path):
+    """Made-up country files: a late older file, then a newer one that gives up a period."""
+    def line(file, landed, month, value, md5="a"):
+        return ("customs_import_country", file, 1 + month, md5, dt.datetime(2024, 1, landed), "IMPORT", "2023", str(month), "01012100", "000", str(value))
+
+    names = ["dataset_id", "source_file", "line_no", "file_md5", "landed_at", "trade_type", "year_text", "month_text", "hs8_text", "stat_code", "value_thb_text"]
+    others = ["unit_text", "quantity_text", "country_code", "transport_code", "transport_name", "port_name", "office_name", "desc_th", "desc_en"]
+    warehouse = str(tmp_path / "warehouse")
+
+    def sync(step, rows):
+        lines = spark.createDataFrame(rows, ", ".join(f"{n} {'int' if n == 'line_no' else 'timestamp' if n == 'landed_at' else 'string'}" for n in names))
+        folder = str(tmp_path / step)
+        lines.select("*", *[F.lit(None).cast("string").alias(n) for n in others]).write.parquet(os.path.join(folder, "customs_lines.parquet"))
+        stored = loads.sync_customs(spark, folder, warehouse)
+        found = sorted((r["source_file"], r["period_date"].month, int(r["value_thb"])) for r in stored.collect())
+        assert len(found) == customs.customs_sync_restate(spark, folder).count()
+        return found
+
+    new = [line("new.csv", 20, 1, 10), line("new.csv", 20, 2, 20)]
+    old = [line("old.csv", 10, 1, 1), line("old.csv", 10, 3, 3)]
+    assert sync("first", new) == [("new.csv", 1, 10), ("new.csv", 2, 20)]
+    assert sync("late", new + old) == [("new.csv", 1, 10), ("new.csv", 2, 20)]
+    # The restated file now covers February only, so the older file's other months return.
+    restated = [line("new.csv", 21, 2, 25, "b")]
+    assert sync("restated", restated + old) == [("new.csv", 2, 25), ("old.csv", 1, 1), ("old.csv", 3, 3)]
+    assert sync("again", restated + old) == [("new.csv", 2, 25), ("old.csv", 1, 1), ("old.csv", 3, 3)]

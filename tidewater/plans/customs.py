@@ -24,6 +24,7 @@ UNSPECIFIED = "ไม่ระบุ"  # "not specified", the feeds' label for a
 UNKNOWN_COUNTRY = "UNKNOWN"
 FACTS = ["country", "transport", "port", "office"]
 FILE_ORDER = ["landed_at", "source_file"]
+FILE_PERIOD = ["source_file", "period_year", "period_month"]
 
 FACT_COLUMNS = [
     "fact", "source_file", "line_no", "period_date", "trade_type", "country_code", "transport_code",
@@ -185,25 +186,23 @@ def customs_batch_scope(spark: SparkSession, folder: str) -> DataFrame:
     return batch_scope(load_mapped_lines(spark, folder))
 
 
-def restate(mapped: DataFrame) -> DataFrame:
-    """Final rows of the four facts after applying every file's scope in landing order.
+def with_winner(periods: DataFrame) -> DataFrame:
+    """Each file's periods with the latest file, in landing order, whose scope covers them.
 
-    Coverage (fact, trade type, year, month) -> latest covering file is computed on the
-    file-sized scope table (a NULL month covers all twelve); the line-sized side is joined
-    to it once, so no line is ever compared with another line.
+    Works on the period table of ``file_periods`` alone; a NULL scope month covers all twelve.
     """
-    periods = file_periods(mapped)
-    scope = scope_of(periods)
     months = F.when(F.col("scope_month").isNull(), F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("scope_month"))
-    cover = scope.select("fact", "trade_type", "period_year", F.explode(months).alias("period_month"), "ord")
-    winner = cover.groupBy("fact", "trade_type", "period_year", "period_month").agg(F.max("ord").alias("winner"))
-    # Files that win at least one period of their own, with the periods they win.
-    won = periods.join(
-        winner.withColumnRenamed("trade_type", "file_trade_type"), ["fact", "file_trade_type", "period_year", "period_month"], "inner"
-    ).filter(F.col("ord") == F.col("winner")).select("source_file", "period_year", "period_month")
-    # ``won`` has one row per (file, year, month): with its size known, Spark broadcasts it
-    # and the line-sized side is not shuffled for this join.
-    kept = accepted(mapped).join(with_known_size(won), ["source_file", "period_year", "period_month"], "left_semi")
+    cover = scope_of(periods).select("fact", F.col("trade_type").alias("file_trade_type"), "period_year", F.explode(months).alias("period_month"), "ord")
+    keys = ["fact", "file_trade_type", "period_year", "period_month"]
+    return periods.join(cover.groupBy(*keys).agg(F.max("ord").alias("winner")), keys)
+
+
+def lines_of(mapped: DataFrame, periods: DataFrame) -> DataFrame:
+    """Fact rows of the accepted lines that belong to the given (file, year, month) rows.
+
+    ``periods`` is small; with its size known, Spark broadcasts it and does not shuffle the lines.
+    """
+    kept = accepted(mapped).join(with_known_size(periods.select(*FILE_PERIOD)), FILE_PERIOD, "left_semi")
     return kept.select(
         "fact",
         "source_file",
@@ -221,21 +220,20 @@ def restate(mapped: DataFrame) -> DataFrame:
     )
 
 
-def superseded(mapped: DataFrame) -> DataFrame:
-    """Restatement lineage: per file and period whose lines a later file replaced, the
-    number of replaced lines and the file whose scope won that period.
+def restate(mapped: DataFrame) -> DataFrame:
+    """Final rows of the four facts after applying every file's scope in landing order.
 
-    Computed on the file-sized period table only; no line is read twice.
+    The lines are read twice: once for the period table, which is stored, and once for the
+    rows of the periods that each file wins. No line is ever compared with another line.
     """
-    periods = file_periods(mapped)
-    scope = scope_of(periods)
-    months = F.when(F.col("scope_month").isNull(), F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("scope_month"))
-    cover = scope.select("fact", "trade_type", "period_year", F.explode(months).alias("period_month"), "ord")
-    winner = cover.groupBy("fact", "trade_type", "period_year", "period_month").agg(F.max("ord").alias("winner"))
-    lost = periods.join(
-        winner.withColumnRenamed("trade_type", "file_trade_type"), ["fact", "file_trade_type", "period_year", "period_month"], "inner"
-    ).filter(F.col("ord") != F.col("winner"))
-    return lost.select(
+    periods = with_known_size(file_periods(mapped))
+    return lines_of(mapped, with_winner(periods).filter("ord = winner"))
+
+
+def superseded(mapped: DataFrame) -> DataFrame:
+    """Restatement lineage: per file and period whose lines a later file replaced, the
+    number of replaced lines and the file whose scope won that period."""
+    return with_winner(with_known_size(file_periods(mapped))).filter("ord != winner").select(
         "source_file",
         "fact",
         F.col("period_year").cast("int").alias("period_year"),
@@ -516,24 +514,29 @@ def customs_chapter_balance(spark: SparkSession, folder: str) -> DataFrame:
 def audit_entries(mapped: DataFrame, changed: DataFrame) -> DataFrame:
     """One audit row per file the sync loads (new or restated)."""
     to_load = changed.filter(F.col("status").isin("new", "restated")).select("source_file")
-    files = mapped.groupBy("source_file").agg(
-        F.min("dataset_id").alias("dataset_id"), F.min("file_md5").alias("file_hash"), F.min("trade_type").alias("trade_type")
-    )
-    acc = accepted(mapped).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_loaded"), F.sum("value_thb").cast("decimal(20,2)").alias("total_value_thb")
-    )
-    scope = scope_of(file_periods(mapped)).groupBy("source_file").agg(
-        F.min_by(F.struct("period_year", "scope_month"), "period_year").alias("s")
+    ok = F.col("reject_reason").isNull()
+    # One pass over the lines; what follows has a row for each file and period.
+    periods = mapped.groupBy(
+        "source_file", "dataset_id", "file_md5", "trade_type", F.when(ok, F.col("period_year")).alias("year"), F.when(ok, F.col("period_month")).alias("month")
+    ).agg(F.count_if(ok).alias("lines"), F.sum(F.when(ok, F.col("value_thb"))).alias("value"))
+    files = periods.groupBy("source_file").agg(
+        F.min("dataset_id").alias("dataset_id"),
+        F.min("file_md5").alias("file_hash"),
+        F.min("trade_type").alias("trade_type"),
+        F.min("year").alias("period_year"),
+        F.when(F.min("month") == F.max("month"), F.min("month")).alias("period_month"),
+        F.sum("lines").alias("rows_loaded"),
+        F.sum("value").cast("decimal(20,2)").alias("total_value_thb"),
     )
-    out = files.join(to_load, "source_file", "left_semi").join(acc, "source_file", "left").join(scope, "source_file", "left")
+    out = files.join(to_load, "source_file", "left_semi")
     rows = F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
     return out.select(
         "dataset_id",
         "source_file",
         "file_hash",
         "trade_type",
-        F.col("s.period_year").cast("int").alias("period_year"),
-        F.col("s.scope_month").cast("int").alias("period_month"),
+        F.col("period_year").cast("int").alias("period_year"),
+        F.col("period_month").cast("int").alias("period_month"),
         rows.alias("rows_loaded"),
         "total_value_thb",
         F.when(rows > 0, "SUCCESS").otherwise("FAILED").alias("status"),

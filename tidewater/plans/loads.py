@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import add_missing_columns, insert_if_absent, upsert_overwrite
 from tidewater.operators.storage import append_rows, compact, merge_into, overwrite_partitions, stage, table_exists, write_table
 from tidewater.plans import countries, customs, exports, prices
@@ -115,43 +116,49 @@ CUSTOMS_PARTITIONS = ["fact", "trade_type", "period_year"]
 
 
 def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
-    """Apply landed customs files to the stored facts: skip files unchanged since their
-    last successful load, restate each changed file's scope, then append audit rows.
-
-    The stored fact is partitioned by (fact, trade_type, period_year), the coarsest level a
-    file's scope can replace, so a restated scope rewrites whole partitions that always
-    keep at least the file's own rows. Returns the stored facts.
+    """Bring the stored customs facts up to date with the landed files; returns the facts.
+
+    The result is what ``customs.restate`` gives for all landed files, in whatever order
+    they arrive: a late file that landed before a stored one does not replace it, and when a
+    restated file gives up a period, the file it had replaced there comes back. Which file
+    holds which period is kept in the small table ``customs_file_periods``, so only lines of
+    changed files and of periods that change hands are loaded, and only partitions (fact,
+    trade type, year) that they touch are rewritten. The log is written last: a run that
+    broke off is repeated in full.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fact_path = os.path.join(warehouse, "fact_trade")
-    log_path = os.path.join(warehouse, "customs_ingestion_log")
-    lines = read_table(spark, folder, "customs_lines")
+    fact_path, periods_path, log_path = (os.path.join(warehouse, name) for name in ("fact_trade", "customs_file_periods", "customs_ingestion_log"))
+    mapped = customs.mapped_lines(read_table(spark, folder, "customs_lines"))
     # Only this warehouse's own log tells which files it holds; a new one loads them all.
-    log = read_table(spark, folder, "ingestion_log").select("dataset_name", "file_or_source", "total_rows", "file_hash", "status", "ingested_at", "log_id").limit(0)
-    if table_exists(spark, log_path):
-        log = spark.read.parquet(log_path).select("dataset_name", "file_or_source", "total_rows", "file_hash", "status", "ingested_at", F.lit(None).cast("bigint").alias("log_id"))
-    changed = customs.changed_files(lines, log).filter(F.col("status") != "unchanged").select("source_file")
-    mapped = customs.mapped_lines(lines.join(changed, "source_file", "left_semi"))
-    entries = customs.audit_entries(mapped, customs.changed_files(lines, log))
-
-    stored = spark.read.parquet(fact_path) if table_exists(spark, fact_path) else None
-    incoming = customs.restate(mapped).withColumn("period_year", F.year("period_date"))
-    if stored is None:
-        write_table(incoming, fact_path, CUSTOMS_PARTITIONS)
+    known = table_exists(spark, periods_path) and table_exists(spark, log_path)
+    log = spark.read.parquet(log_path) if known else _empty(spark, [tuple(column.split(" ")) for column in AUDIT_SCHEMA.split(", ")])
+    found = stage(spark, customs.changed_files(mapped, log.withColumn("log_id", F.lit(None).cast("bigint"))), "customs_changes")
+    changed = found.filter("status != 'unchanged'").select("source_file")
+    fresh = mapped.join(changed, "source_file", "left_semi")
+
+    incoming = stage(spark, customs.file_periods(fresh), "customs_periods")
+    before = spark.read.parquet(periods_path) if known else incoming.limit(0)
+    periods = stage(spark, before.join(changed, "source_file", "left_anti").unionByName(incoming), "customs_periods")
+    held = customs.with_winner(before).filter("ord = winner")
+    wins = customs.with_winner(periods).filter("ord = winner")
+    stays = held.join(changed, "source_file", "left_anti").join(wins, customs.FILE_PERIOD, "left_semi")
+    gained = wins.join(stays, customs.FILE_PERIOD, "left_anti")
+    lost = held.join(stays, customs.FILE_PERIOD, "left_anti")
+
+    rows = customs.lines_of(mapped, gained).withColumn("period_year", F.year("period_date"))
+    if not table_exists(spark, fact_path):
+        write_table(rows, fact_path, CUSTOMS_PARTITIONS)
     else:
-        # Stored rows of the touched partitions join the new files' rows; restatement over
-        # the union keeps, per period, only the rows of the latest covering file.
-        touched = incoming.select(*CUSTOMS_PARTITIONS).distinct()
-        kept = stored.join(F.broadcast(touched), CUSTOMS_PARTITIONS, "left_semi")
-        scope = customs.batch_scope(mapped).join(customs.file_periods(mapped).select("source_file", "fact").distinct(), "source_file")
-        months = F.when(F.col("scope_month").isNull(), F.sequence(F.lit(1), F.lit(12))).otherwise(F.array("scope_month"))
-        covered = scope.select("fact", "trade_type", "period_year", F.explode(months).alias("period_month")).distinct()
-        kept = kept.withColumn("period_month", F.month("period_date")).join(covered, ["fact", "trade_type", "period_year", "period_month"], "left_anti").drop("period_month")
-        overwrite_partitions(spark, kept.unionByName(incoming), fact_path, CUSTOMS_PARTITIONS)
-
-    audit = entries.withColumn("dataset_name", F.col("dataset_id")).withColumn("file_or_source", F.col("source_file"))
-    audit = audit.withColumn("total_rows", F.col("rows_loaded"))
-    append_rows(_audit_row(audit, ingested_at=now), log_path)
+        partition = [F.col("file_trade_type").alias("trade_type") if c == "trade_type" else F.col(c) for c in CUSTOMS_PARTITIONS]
+        touched = stage(spark, gained.select(*partition).union(lost.select(*partition)).distinct(), "customs_touched")
+        kept = spark.read.parquet(fact_path).join(touched, CUSTOMS_PARTITIONS, "left_semi").withColumn("period_month", F.month("period_date"))
+        kept = kept.join(with_known_size(stays.select(*customs.FILE_PERIOD)), customs.FILE_PERIOD, "left_semi").drop("period_month")
+        emptied = touched.join(wins.select(*partition), CUSTOMS_PARTITIONS, "left_anti")
+        overwrite_partitions(spark, kept.unionByName(rows), fact_path, CUSTOMS_PARTITIONS, emptied)
+    write_table(periods, periods_path, mode="overwrite")
+
+    entries = customs.audit_entries(fresh, found).withColumns({"dataset_name": F.col("dataset_id"), "file_or_source": F.col("source_file"), "total_rows": F.col("rows_loaded")})
+    append_rows(_audit_row(entries, ingested_at=now), log_path)
     return spark.read.parquet(fact_path)
 
 
