@@ -150,7 +150,7 @@ def test_token_files(spark, docs, texts, empty, tmp_path):
     for table, rows, name in ((docs, texts, "full"), (empty, [], "empty")):
         token_files.write_token_files(table, str(tmp_path / name), definition, 1)
         back = token_files.read_token_files(spark, str(tmp_path / name)).withColumn("n", (F.octet_length("ids") / 4).cast("long"))
-        assert by_id(token_files.with_starts(back, "n").select("doc_id", "start", "n", F.crc32("ids"))) == plain.token_ids(rows, Tokenizer.from_str(definition))
+        assert by_id(token_files.with_starts(back, "n", token_files.shard_totals(spark, str(tmp_path / name))).select("doc_id", "start", "n", F.crc32("ids"))) == plain.token_ids(rows, Tokenizer.from_str(definition))
 
 
 def test_word_scores(spark, docs, texts, empty):

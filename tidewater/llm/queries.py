@@ -78,7 +78,7 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
     rows = token_files.read_token_files(spark, path).select("doc_id", "shard", "place", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
-    return token_files.with_starts(rows, "n_tokens").select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.with_starts(rows, "n_tokens", token_files.shard_totals(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,9 +63,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(run, f"doc_id {kind}, shard long, place long, ids binary")
 
 
-def with_starts(rows: DataFrame, size: str) -> DataFrame:
+def shard_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Ids in each shard, from the lengths alone, so that no ids are decoded for it."""
+    ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
+    return spark.read.parquet(path).groupBy("shard").agg(F.sum(ids).alias("total"))
+
+
+def with_starts(rows: DataFrame, size: str, totals: DataFrame) -> DataFrame:
     """Add ``start``: the ids of all documents before each, from rows with their ``size``."""
-    totals = rows.groupBy("shard").agg(F.sum(size).alias("total"))
     # One row for each file: few enough for a single ordered pass.
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
     inside = F.sum(size).over(Window.partitionBy("shard").orderBy("place")) - F.col(size)

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Collection
+from functools import lru_cache
 from itertools import chain, repeat
 from unicodedata import is_normalized
 
@@ -34,23 +35,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class TextEncoder:
-    """Encode texts to ids; the same ids as ``Tokenizer.encode`` without special tokens.
-
-    A task makes its own encoder, so what it remembers is freed with the task.
-    """
+class Vocabulary:
+    """A loaded tokenizer and what its definition says about cutting texts."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         settings = json.loads(definition)
         normalizer = settings["normalizer"] or {}
         steps = {x["type"] for x in normalizer.get("normalizers", [normalizer] if normalizer else [])}
-        self.composes, self.lowers = "NFC" in steps, "Lowercase" in steps
-        self.drops_space = steps >= {"Replace", "Lowercase"}
+        self.composes, self.drops_space = "NFC" in steps, steps >= {"Replace", "Lowercase"}
         # Bytes of text that each id stands for: byte-level vocabularies have one letter a byte.
-        vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.widths[list(vocabulary.values())] = [len(name.removesuffix(suffix)) for name in vocabulary]
+        names, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
+        self.widths = np.zeros(max(names.values()) + 1, np.int64)
+        self.widths[list(names.values())] = [len(name.removesuffix(suffix)) for name in names]
+
+
+# A worker loads its tokenizer once, not in every task; it has a fixed size.
+load_vocabulary = lru_cache(maxsize=1)(Vocabulary)
+
+
+class TextEncoder:
+    """Encode texts to ids; the same ids as ``Tokenizer.encode`` without special tokens.
+
+    A task makes its own encoder, so what it remembers is freed with the task.
+    """
+
+    def __init__(self, definition: str) -> None:
+        loaded = load_vocabulary(definition)
+        self.tokenizer, self.widths = loaded.tokenizer, loaded.widths
+        self.composes, self.drops_space = loaded.composes, loaded.drops_space
         self.forget()
 
     def forget(self) -> None:
