@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.plans import audit, audit_sql, countries, countries_sql, customs, customs_sql, exports, exports_sql
+from tidewater.plans import audit, audit_sql, combined, combined_sql, countries, countries_sql, customs, customs_sql, exports, exports_sql
 from tidewater.plans import extracts_sql, fx, fx_sql, prices, prices_sql, tariffs, tariffs_sql
 
 CASES = [
@@ -83,6 +83,11 @@ CASES = [
     (prices.product_dimension_refresh, prices_sql.PRODUCT_DIMENSION_REFRESH_SQL),
     (customs.customs_rolling_window_files, customs_sql.CUSTOMS_ROLLING_WINDOW_FILES_SQL),
     (customs.customs_superseded_lines, customs_sql.CUSTOMS_SUPERSEDED_LINES_SQL),
+    (exports.export_warehouse_refresh, combined_sql.EXPORT_WAREHOUSE_REFRESH_SQL),
+    (combined.export_customs_reconcile, combined_sql.EXPORT_CUSTOMS_RECONCILE_SQL),
+    (combined.price_in_currency, combined_sql.PRICE_IN_CURRENCY_SQL),
+    (combined.fact_constraint_rejects, combined_sql.FACT_CONSTRAINT_REJECTS_SQL),
+    (customs.customs_region_report, combined_sql.CUSTOMS_REGION_REPORT_SQL),
     (audit.audit_rollup, audit_sql.AUDIT_ROLLUP_SQL),
     (audit.recent_ingestions, audit_sql.RECENT_INGESTIONS_SQL),
     (audit.failure_breakdown, audit_sql.FAILURE_BREAKDOWN_SQL),
@@ -94,3 +99,11 @@ CASES = [
 def test_job_matches_sql(spark, root, folder, job, sql):
     path = os.path.join(root, folder)
     assert_same(job(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_failures_match_sql_but_for_the_wording(spark, root, folder):
+    path = os.path.join(root, folder)
+    failures = prices.price_api_failures(spark, path)
+    assert failures.filter("coalesce(error_msg, '') = ''").isEmpty()
+    assert_same(failures.drop("error_msg"), path, combined_sql.PRICE_API_FAILURES_SQL)

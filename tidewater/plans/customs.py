@@ -8,7 +8,7 @@ when its file is the last one, in landing order, whose period scope covers the l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.codes import pad_code
@@ -481,8 +481,6 @@ def top_commodities(restated: DataFrame, dim: DataFrame, k: int = 5) -> DataFram
     )
     texts = first_per_key(dim, ["hs_8_code"], ["hs_11_code"], ["desc_8_th"]).withColumnRenamed("hs_8_code", "hs_code")
     ranked = totals.join(texts, "hs_code", "left").orderBy(F.col("export_value_thb").desc(), F.col("hs_code").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("export_value_thb").desc(), F.col("hs_code").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "hs_code", "desc_8_th", "export_value_thb")
 
@@ -511,6 +509,29 @@ def customs_chapter_balance(spark: SparkSession, folder: str) -> DataFrame:
     return chapter_balance(load_restated(spark, folder))
 
 
+def region_report(restated: DataFrame, countries: DataFrame) -> DataFrame:
+    """Imports and exports of the country fact per year and region, with subtotals and shares.
+
+    A NULL sub-region marks a region's subtotal, a NULL region the total of its year and
+    trade type. Facts without a known region count as 'Unknown', so the total is whole.
+    """
+    flow = ["period_year", "trade_type"]
+    facts = restated.filter(F.col("fact") == "country").groupBy(F.year("period_date").alias("period_year"), "trade_type", F.upper("country_code").alias("country_code")).agg(F.sum("value_thb").alias("value"))
+    known = facts.join(countries.select("country_code", "iso_region", "iso_sub_region"), "country_code", "left")
+    known = known.fillna("Unknown", ["iso_region", "iso_sub_region"])
+    sets = [[*flow, "iso_region", "iso_sub_region"], [*flow, "iso_region"], flow]
+    sums = known.groupingSets([[F.col(c) for c in s] for s in sets], *sets[0]).agg(F.sum("value").cast("decimal(38,2)").alias("value_thb"))
+    total = F.max(F.when(F.col("iso_region").isNull(), F.col("value_thb"))).over(Window.partitionBy(*flow)).cast("double")
+    return sums.select(*sets[0], "value_thb", F.when(total != 0, F.col("value_thb").cast("double") / total).alias("share"))
+
+
+def customs_region_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly customs trade by world region and sub-region."""
+    from tidewater.plans.countries import load_country_dimension
+
+    return region_report(load_restated(spark, folder), load_country_dimension(spark, folder))
+
+
 def audit_entries(mapped: DataFrame, changed: DataFrame) -> DataFrame:
     """One audit row per file the sync loads (new or restated)."""
     to_load = changed.filter(F.col("status").isin("new", "restated")).select("source_file")
@@ -526,7 +547,7 @@ def audit_entries(mapped: DataFrame, changed: DataFrame) -> DataFrame:
         F.min("year").alias("period_year"),
         F.when(F.min("month") == F.max("month"), F.min("month")).alias("period_month"),
         F.sum("lines").alias("rows_loaded"),
-        F.sum("value").cast("decimal(20,2)").alias("total_value_thb"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(20,2)").alias("total_value_thb"),
     )
     out = files.join(to_load, "source_file", "left_semi")
     rows = F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
@@ -548,4 +569,4 @@ def customs_audit_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of the files the customs sync would load now."""
     lines = read_table(spark, folder, "customs_lines")
     changed = changed_files(lines, read_table(spark, folder, "ingestion_log"))
-    return audit_entries(mapped_lines(lines), changed).drop("message")
+    return audit_entries(mapped_lines(lines), changed)

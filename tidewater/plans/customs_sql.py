@@ -221,8 +221,9 @@ files AS (SELECT source_file, min(dataset_id) AS dataset_id, min(file_md5) AS fi
 acc AS (SELECT source_file, count(*) AS n, CAST(sum(value_thb) AS DECIMAL(20,2)) AS v FROM m WHERE reject_reason IS NULL GROUP BY ALL),
 s AS (SELECT source_file, arg_min(period_year, period_year) AS y, arg_min_null(scope_month, period_year) AS mo FROM sc GROUP BY ALL)
 SELECT f.dataset_id, f.source_file, f.file_hash, f.trade_type, CAST(s.y AS INTEGER) AS period_year, CAST(s.mo AS INTEGER) AS period_month,
-  CAST(coalesce(acc.n, 0) AS BIGINT) AS rows_loaded, acc.v AS total_value_thb,
-  CASE WHEN coalesce(acc.n, 0) > 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status
+  CAST(coalesce(acc.n, 0) AS BIGINT) AS rows_loaded, coalesce(acc.v, 0) AS total_value_thb,
+  CASE WHEN coalesce(acc.n, 0) > 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+  CASE WHEN coalesce(acc.n, 0) = 0 THEN 'no accepted lines in file' END AS message
 FROM files f JOIN ch USING (source_file) LEFT JOIN acc USING (source_file) LEFT JOIN s USING (source_file)
 WHERE ch.status IN ('new', 'restated')
 """

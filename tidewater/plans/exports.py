@@ -15,6 +15,8 @@ from tidewater.functions.codes import zero_fill
 from tidewater.functions.dates import month_start, parse_iso_prefix
 from tidewater.functions.numbers import parse_decimal, to_scale
 from tidewater.functions.text import blank_to_null, strip
+from tidewater.operators.joins import with_known_size
+from tidewater.operators.merge import purge_rows, upsert_overwrite
 from tidewater.operators.pick import last_per_key
 from tidewater.sources.payloads import body_kind, measure_or_zero, trade_json_rows as parse_trade_json
 from tidewater.sources.tables import read_table
@@ -212,8 +214,6 @@ def group_view(facts: DataFrame, members: DataFrame, group_key: str | None = Non
 
 def purge_zero_facts(facts: DataFrame) -> DataFrame:
     """Drop facts whose three measures are all zero or all NULL; negative rows stay."""
-    from tidewater.operators.merge import purge_rows
-
     return purge_rows(facts, MEASURES)
 
 
@@ -317,6 +317,22 @@ def export_monthly_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_ingest_rows(read_table(spark, folder, "landed_responses"))
 
 
+def refresh(facts: DataFrame, responses: DataFrame) -> DataFrame:
+    """The export fact with the answers of every month laid over it.
+
+    A returned row replaces all three measures of its key, zeros included; facts without
+    one stay. Requests without a code or a real month are left out.
+    """
+    incoming = monthly_ingest_rows(responses).filter(F.col("export_date").isNotNull() & F.col("hs_11_code").isNotNull())
+    merged = upsert_overwrite(facts.select(*FACT_KEY, *MEASURES), incoming, FACT_KEY, MEASURES, MEASURES)
+    return merged.select("export_date", F.year("export_date").alias("export_year"), F.month("export_date").alias("export_month"), "country_code", "hs_11_code", *MEASURES)
+
+
+def export_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The export fact brought up to date: the history, then every landed monthly answer."""
+    return refresh(load_history_facts(spark, folder), read_table(spark, folder, "landed_responses"))
+
+
 def request_outcomes(responses: DataFrame, feed: str = "export_api") -> DataFrame:
     """Per request: the first attempt with a valid answer, and how many attempts were made."""
     r = responses.filter(F.col("feed") == feed).withColumn("kind", body_kind("body"))
@@ -550,18 +566,15 @@ def backfill(history: DataFrame, api: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("unit_code"),
     )
     incoming = api.select(*FACT_KEY, *BACKFILL_COLUMNS, F.lit(0).alias("_o"))
-    return upsert_overwrite_cols(base, incoming)
-
-
-def upsert_overwrite_cols(base: DataFrame, incoming: DataFrame) -> DataFrame:
-    from tidewater.operators.merge import upsert_overwrite
-
     return upsert_overwrite(base, incoming, FACT_KEY, BACKFILL_COLUMNS, ["_o"])
 
 
 def export_backfill_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The export fact after the backfill sync: every answered (month, code) upserted with
-    its full service rows over the history facts. Requests still without a valid answer
-    are the failure ledger's retry set (``failure_retry_set``)."""
-    responses = read_table(spark, folder, "landed_responses")
-    return backfill(load_history_facts(spark, folder), api_facts(responses))
+    """The export fact after the backfill sync: answers for codes that could be asked for in
+    their year are laid, with their full service rows, over the history facts. Requests
+    still without a valid answer are the failure ledger's retry set (``failure_retry_set``)."""
+    from tidewater.plans import tariffs
+
+    applicable = with_known_size(tariffs.hs_codes_valid_for_year(spark, folder))
+    answers = api_facts(read_table(spark, folder, "landed_responses")).withColumn("year", F.year("export_date"))
+    return backfill(load_history_facts(spark, folder), answers.join(applicable, ["year", "hs_11_code"], "left_semi"))

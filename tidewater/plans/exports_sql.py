@@ -284,11 +284,20 @@ EXPORT_RESPONSE_STREAM_SQL = EXPORT_MONTHLY_INGEST_SQL.replace(
     "arg_max(response_id, (attempt, received_at, response_id))", "arg_max(response_id, (received_at, response_id))"
 )
 
-EXPORT_BACKFILL_SYNC_SQL = f"""
-WITH h AS ({EXPORT_HISTORY_LOAD_SQL}), a AS ({TRADE_API_FACTS_SQL})
+
+def _backfill() -> str:
+    from tidewater.plans.tariffs_sql import HS_CODES_VALID_FOR_YEAR_SQL
+
+    return f"""
+WITH h AS ({EXPORT_HISTORY_LOAD_SQL}), v AS ({HS_CODES_VALID_FOR_YEAR_SQL}),
+a AS (SELECT * FROM ({TRADE_API_FACTS_SQL}) f WHERE EXISTS (SELECT 1 FROM v WHERE v.year = year(f.export_date) AND v.hs_11_code = f.hs_11_code))
 SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb, acc_quantity, acc_value_usd, acc_value_thb, unit_code FROM a
 UNION ALL
 SELECT export_date, country_code, hs_11_code, quantity, value_usd, value_thb, CAST(0 AS DECIMAL(24,4)), CAST(0 AS DECIMAL(24,4)),
        CAST(0 AS DECIMAL(24,4)), CAST(NULL AS VARCHAR)
 FROM h WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.export_date = h.export_date AND a.country_code = h.country_code AND a.hs_11_code = h.hs_11_code)
 """
+
+
+# History facts under the answers for codes that could be asked for in their year.
+EXPORT_BACKFILL_SYNC_SQL = _backfill()

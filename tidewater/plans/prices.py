@@ -167,14 +167,40 @@ def answer_rows(responses: DataFrame) -> DataFrame:
     return html.unionByName(api)
 
 
+def price_answers(responses: DataFrame) -> DataFrame:
+    """Answers of both price services, with ``ok`` where the request succeeded."""
+    portal = F.col("feed") == "price_portal"
+    ok = (F.col("http_status") == 200) & F.when(portal, F.octet_length("body") >= 100).otherwise(body_kind("body") == "object")
+    return responses.filter(F.col("feed").isin(*SOURCE_RANK)).withColumn("ok", ok)
+
+
+def request_failures(responses: DataFrame) -> DataFrame:
+    """Price requests that neither service answered at any attempt, as failure ledger rows.
+
+    The last response tells the service, the time and what went wrong.
+    """
+    asked = price_answers(responses).groupBy(*REQUEST).agg(
+        F.max(F.coalesce("ok", F.lit(False))).alias("answered"), F.count(F.lit(1)).alias("tries"),
+        F.max_by(F.struct("feed", "http_status", "received_at"), F.struct("received_at", "response_id")).alias("last"),
+    )
+    status = F.col("last.http_status")
+    cause = F.when(status == 200, F.lit("answer without price data")).when(status == 0, F.lit("no connection")).otherwise(F.concat(F.lit("HTTP status "), status.cast("string")))
+    return asked.filter(~F.col("answered")).select(
+        "last.feed", F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("hs_code"), *REQUEST,
+        F.concat(F.coalesce(cause, F.lit("no status")), F.lit(" at the last of "), F.col("tries").cast("string"), F.lit(" tries")).alias("error_msg"),
+        F.col("last.received_at").alias("failed_at"),
+    )
+
+
+def price_api_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Price requests still in error after every attempt and the fallback service."""
+    return request_failures(read_table(spark, folder, "landed_responses"))
+
+
 def fallback_choice(responses: DataFrame) -> DataFrame:
     """Per request: the successful answer with the smallest (attempt, portal-before-API, id)."""
-    r = responses.filter(F.col("feed").isin(*SOURCE_RANK))
     rank = F.when(F.col("feed") == "price_portal", 0).otherwise(1)
-    ok = (F.col("http_status") == 200) & F.when(
-        F.col("feed") == "price_portal", F.octet_length("body") >= 100
-    ).otherwise(body_kind("body") == "object")
-    cand = r.withColumn("ok", ok)
+    cand = price_answers(responses)
     requests = cand.groupBy(*REQUEST).agg(
         F.min_by(F.struct("response_id", "feed", "received_at"), F.when(F.col("ok"), F.struct("attempt", rank, "response_id"))).alias("c"),
         F.max(F.col("ok").cast("int")).alias("any_ok"),
