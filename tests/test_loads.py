@@ -47,14 +47,61 @@ def test_customs_sync_rerun_changes_nothing(spark, root, tmp_path):
     log2 = spark.read.parquet(os.path.join(wh, "customs_ingestion_log")).count()
     assert first == second
     assert log1 == log2
+    # Every fact finds its members.
+    facts = spark.read.parquet(os.path.join(wh, "fact_trade"))
+    codes = spark.read.parquet(os.path.join(wh, "dim_customs_hs")).select("hs_11_code")
+    country = facts.filter("fact = 'country'").withColumn("hs_11_code", F.concat("hs_code", "stat_code"))
+    assert country.join(codes, "hs_11_code", "left_anti").isEmpty()
+    transport = spark.read.parquet(os.path.join(wh, "dim_transport"))
+    assert facts.filter("fact = 'transport' AND transport_code > 0").join(transport, "transport_code", "left_anti").isEmpty()
+    office = spark.read.parquet(os.path.join(wh, "dim_office"))
+    assert facts.filter("fact = 'office'").join(office, "office_name", "left_anti").isEmpty()
+    assert office.count() == office.distinct().count()
+
+
+def test_price_sync_matches_the_pure_job_and_keeps_its_rows(spark, root, tmp_path):
+    wh = str(tmp_path)
+    once = rows_of(loads.sync_prices(spark, _folder(root), wh).collect())
+    twice = rows_of(loads.sync_prices(spark, _folder(root), wh).collect())
+    assert once == twice == rows_of(prices.price_monthly_sync(spark, _folder(root)).collect())
+    snapshot = spark.read.parquet(os.path.join(wh, "price_answer_rows"))
+    assert snapshot.count() == prices.sync_rows(read_table(spark, _folder(root), "landed_responses")).count()
+
+
+def test_failed_requests_enter_the_ledger_once(spark, tmp_path):
+    # Made-up answers: one request failed twice, one was answered at the second try.
+    answers = [
+        (1, "price_portal", "P1", 500, "", "2024-01-01 08:00:00"), (2, "price_api", "P1", 0, "", "2024-01-01 09:00:00"),
+        (3, "price_portal", None, 502, "", "2024-01-01 08:00:00"), (4, "price_api", None, 200, "{}", "2024-01-01 09:00:00"),
+    ]
+    landed = spark.createDataFrame(answers, "response_id long, feed string, product_id string, http_status int, body string, at string")
+    failures = prices.request_failures(landed.withColumns({"received_at": F.to_timestamp("at"), "from_date": F.lit(None).cast("date"), "to_date": F.lit(None).cast("date")}))
+    for _ in range(2):
+        loads.record_failures(spark, failures, str(tmp_path))
+    (entry,) = spark.read.parquet(os.path.join(str(tmp_path), "fetch_failures")).collect()
+    assert (entry.feed, entry.product_id, entry.from_date, entry.failed_at.hour) == ("price_api", "P1", None, 9)
+    assert "no connection" in entry.error_msg
+
+
+def test_purge_rewrites_only_months_with_void_facts(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "fact_food_export")
+    rows = [(2020, 1, "A", 0, 0, 0), (2020, 1, "B", 1, 0, 0), (2020, 2, "C", None, None, None), (2020, 3, "D", -1, 0, 0)]
+    table = spark.createDataFrame(rows, "export_year int, export_month int, country_code string, quantity int, value_usd int, value_thb int")
+    table.write.partitionBy("export_year", "export_month").parquet(path)
+    untouched = [f for f in spark.read.parquet(path).inputFiles() if "export_month=3" in f]
+    assert loads.purge_export_facts(spark, str(tmp_path)) == 2
+    left = spark.read.parquet(path)
+    assert sorted(r.country_code for r in left.collect()) == ["B", "D"]
+    assert untouched == [f for f in left.inputFiles() if "export_month=3" in f]
+    assert loads.purge_export_facts(spark, str(tmp_path)) == 0
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, root):
     folder = os.path.join(root, "sf0.01")
     compacted = loads.compact_export_facts(spark, folder)
     assert rows_of(compacted.collect()) == rows_of(exports.load_history_facts(spark, folder).select(*compacted.columns).collect())
-    source_files = compacted.inputFiles()
-    assert len(source_files) > 0
+    months = exports.load_history_facts(spark, folder).select("export_year", "export_month").distinct().count()
+    assert len(compacted.inputFiles()) < 2 * months  # up to three a month before
 
 
 def test_fx_loads_rerun_change_nothing(spark, root, tmp_path):

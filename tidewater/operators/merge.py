@@ -113,14 +113,18 @@ def null_safe_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
 
 
-def purge_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Drop rows whose measures are all zero, or all NULL; any nonzero (even negative) stays."""
-    all_zero = F.lit(True)
-    all_null = F.lit(True)
+def is_void(measures: Sequence[str]) -> Column:
+    """True where all measures are zero, or all are NULL; any nonzero (even negative) is not void."""
+    all_zero, all_null = F.lit(True), F.lit(True)
     for m in measures:
         all_zero = all_zero & F.coalesce(F.col(m) == 0, F.lit(False))
         all_null = all_null & F.col(m).isNull()
-    return df.filter(~(all_zero | all_null))
+    return all_zero | all_null
+
+
+def purge_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Drop rows whose measures are all zero, or all NULL."""
+    return df.filter(~is_void(measures))
 
 
 def with_surrogate_ids(new_members: DataFrame, order: Sequence[str | Column], id_col: str, start_after: Column | int = 0) -> DataFrame:

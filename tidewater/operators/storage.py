@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from tidewater.session import new_run_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when there is a Parquet table at ``path``; any other read error is raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -88,18 +90,16 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     write_table(df, path, partition_by, mode="append")
 
 
-def compact(spark: SparkSession, source: str, target: str, partition_by: Sequence[str], sort_by: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+def compact(spark: SparkSession, source: str, target: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """Rewrite a table into a new folder with fewer, sorted files; rows are unchanged.
 
-    Rows are range-partitioned on the partition columns (so each table partition lands in
-    a few tasks) and sorted within files; the source folder is only read.
+    Spark puts small table partitions together in one task and splits large ones, so the
+    number of files follows the data's size; the source folder is only read.
     """
     if os.path.abspath(source) == os.path.abspath(target):
         raise ValueError("compaction writes a new folder; it never overwrites the table it reads")
     df = spark.read.parquet(source)
-    parts = df.select(*partition_by).distinct().count() if partition_by else 1
-    out = df.repartitionByRange(max(1, parts * files_per_partition), *partition_by, *sort_by) if partition_by else df.coalesce(files_per_partition)
-    out = out.sortWithinPartitions(*partition_by, *sort_by)
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by]).sortWithinPartitions(*partition_by, *sort_by)
     write_table(out, target, partition_by)
     return spark.read.parquet(target)
 

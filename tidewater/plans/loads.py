@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import with_known_size
-from tidewater.operators.merge import add_missing_columns, insert_if_absent, upsert_overwrite
+from tidewater.operators.merge import add_missing_columns, insert_if_absent, is_void, upsert_coalesce, upsert_overwrite
 from tidewater.operators.storage import append_rows, compact, merge_into, overwrite_partitions, stage, table_exists, write_table
 from tidewater.plans import countries, customs, exports, prices
 from tidewater.sources.tables import read_table
@@ -112,6 +113,105 @@ def load_price_api(spark: SparkSession, folder: str, warehouse: str) -> DataFram
     return spark.read.parquet(fact_path).drop("price_year")
 
 
+LEDGER_COLUMNS = [
+    ("feed", "string"), ("year", "int"), ("month", "int"), ("hs_code", "string"), ("product_id", "string"),
+    ("from_date", "date"), ("to_date", "date"), ("error_msg", "string"), ("failed_at", "timestamp"),
+]
+
+
+def record_failures(spark: SparkSession, failures: DataFrame, warehouse: str) -> None:
+    """Append failed requests to the failure ledger, leaving out entries it already has."""
+    path = os.path.join(warehouse, "fetch_failures")
+    rows = add_missing_columns(failures, LEDGER_COLUMNS)
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        same = F.lit(True)
+        for name, _ in LEDGER_COLUMNS:
+            same = same & rows[name].eqNullSafe(stored[name])
+        rows = stage(spark, rows.join(stored, same, "left_anti"), "new_failures")
+    append_rows(rows, path)
+
+
+def sync_prices(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
+    """Upsert the chosen portal and API price answers into the stored price fact; returns it.
+
+    The rows taken from the answers are kept beside the fact as a snapshot, requests still in
+    error go to the failure ledger once, and one audit row, PARTIAL if any failed, comes last.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fact_path = os.path.join(warehouse, "fact_daily_product_price")
+    if not table_exists(spark, fact_path):
+        write_table(prices.load_backfill_fact(spark, folder).withColumn("price_year", F.year("price_date")), fact_path, ["price_year"])
+    responses = read_table(spark, folder, "landed_responses")
+    snapshot = os.path.join(warehouse, "price_answer_rows")
+    write_table(prices.sync_rows(responses).withColumn("price_year", F.year("price_date")), snapshot, mode="overwrite")
+    rows = spark.read.parquet(snapshot)
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        out = upsert_overwrite(stored.select(*prices.PRICE_KEY, *prices.BAND), incoming, prices.PRICE_KEY, prices.BAND, ["received_at", "response_id", "position"])
+        return out.withColumn("price_year", F.year("price_date"))
+
+    merge_into(spark, fact_path, rows, ["price_year"], merge)
+    failures = stage(spark, prices.request_failures(responses), "price_failures")
+    record_failures(spark, failures, warehouse)
+    summary = rows.agg(F.count(F.lit(1)).alias("total_rows"), F.min("price_date").alias("period_start"), F.max("price_date").alias("period_end"))
+    status = "SUCCESS" if failures.isEmpty() else "PARTIAL"
+    append_rows(_audit_row(summary, dataset_name="price_monthly", file_or_source=folder, status=status, ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    return spark.read.parquet(fact_path).drop("price_year")
+
+
+def purge_export_facts(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> int:
+    """Remove stored export facts without any value and return how many there were.
+
+    Only months that hold such rows are rewritten, each into as few files as its size asks for.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    path = os.path.join(warehouse, "fact_food_export")
+    stored = spark.read.parquet(path)
+    void = is_void(exports.MEASURES)
+    months = stage(spark, stored.groupBy(*EXPORT_PARTITIONS).agg(F.count_if(void).alias("void"), F.count_if(~void).alias("kept")).filter("void > 0"), "purged_months")
+    removed = months.agg(F.coalesce(F.sum("void"), F.lit(0))).first()[0]
+    if removed:
+        kept = stored.join(months, EXPORT_PARTITIONS, "left_semi").filter(~void)
+        compacted = kept.hint("rebalance", *[F.col(c) for c in EXPORT_PARTITIONS])
+        overwrite_partitions(spark, compacted, path, EXPORT_PARTITIONS, months.filter("kept = 0"))
+    summary = spark.range(1).select(F.lit(removed).alias("total_rows"))
+    append_rows(_audit_row(summary, dataset_name="export_purge", file_or_source=path, status="SUCCESS", ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    return removed
+
+
+def update_members(spark: SparkSession, path: str, members: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Store a dimension after ``merge(stored, members)``; the first run starts from no members."""
+    stored = spark.read.parquet(path) if table_exists(spark, path) else members.limit(0)
+    write_table(stage(spark, merge(stored, members), "members"), path, mode="overwrite")
+
+
+def store_customs_members(spark: SparkSession, master: DataFrame, mapped: DataFrame, warehouse: str) -> None:
+    """Bring the tariff, transport, port and office dimensions up to date with customs lines.
+
+    A missing text never replaces a stored one. Tariff members are added from the master list
+    and from the lines; their texts and unit follow the lines.
+    """
+    found = stage(spark, customs.axis_dims(mapped), "customs_members")
+
+    def members(dim: str, *names: str) -> DataFrame:
+        return found.filter(F.col("dim") == dim).select(*names)
+
+    def grow_codes(stored: DataFrame, codes: DataFrame) -> DataFrame:
+        grown = insert_if_absent(stored, codes, ["hs_11_code"], ["hs_8_code"])
+        texts = ["desc_11_th", "desc_11_en", "unit_code"]
+        return upsert_coalesce(grown, customs.hs_from_facts(mapped), ["hs_11_code"], texts, ["hs_8_code"], insert_filter=F.lit(False))
+
+    codes = customs.hs_dimension(master, mapped).withColumn("unit_code", F.lit(None).cast("string"))
+    update_members(spark, os.path.join(warehouse, "dim_customs_hs"), codes, grow_codes)
+    update_members(
+        spark, os.path.join(warehouse, "dim_transport"), members("transport", "transport_code", "transport_name"),
+        lambda stored, new: upsert_coalesce(stored, new, ["transport_code"], ["transport_name"], ["transport_name"]),
+    )
+    update_members(spark, os.path.join(warehouse, "dim_port"), members("port", "port_name", "office_name"), lambda stored, new: stored.union(new).distinct())
+    update_members(spark, os.path.join(warehouse, "dim_office"), members("office", "office_name"), lambda stored, new: stored.union(new).distinct())
+
+
 CUSTOMS_PARTITIONS = ["fact", "trade_type", "period_year"]
 
 
@@ -123,8 +223,9 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     restated file gives up a period, the file it had replaced there comes back. Which file
     holds which period is kept in the small table ``customs_file_periods``, so only lines of
     changed files and of periods that change hands are loaded, and only partitions (fact,
-    trade type, year) that they touch are rewritten. The log is written last: a run that
-    broke off is repeated in full.
+    trade type, year) that they touch are rewritten. Tariff, transport, port and office
+    members are stored before the facts. The log is written last: a run that broke off is
+    repeated in full.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fact_path, periods_path, log_path = (os.path.join(warehouse, name) for name in ("fact_trade", "customs_file_periods", "customs_ingestion_log"))
@@ -145,6 +246,7 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     gained = wins.join(stays, customs.FILE_PERIOD, "left_anti")
     lost = held.join(stays, customs.FILE_PERIOD, "left_anti")
 
+    store_customs_members(spark, read_table(spark, folder, "hs_master"), fresh, warehouse)
     rows = customs.lines_of(mapped, gained).withColumn("period_year", F.year("period_date"))
     if not table_exists(spark, fact_path):
         write_table(rows, fact_path, CUSTOMS_PARTITIONS)
@@ -281,9 +383,6 @@ def load_price_history(spark: SparkSession, folder: str, warehouse: str, now: dt
 
 # ---------------------------------------------------------------- monthly export answers
 
-FAILURE_SCHEMA = "feed string, year int, month int, hs_code string, error_msg string, failed_at timestamp"
-
-
 def ingest_export_month(spark: SparkSession, folder: str, warehouse: str, year: int, month: int, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Load one month of export answers into the stored fact.
 
@@ -318,7 +417,7 @@ def ingest_export_month(spark: SparkSession, folder: str, warehouse: str, year:
         F.lit("export_api").alias("feed"), F.col("request_year").cast("int").alias("year"), F.col("request_month").cast("int").alias("month"),
         "hs_code", F.lit("no valid answer").alias("error_msg"), F.lit(now).cast("timestamp").alias("failed_at"),
     )
-    append_rows(failed, os.path.join(warehouse, "fetch_failures"))
+    record_failures(spark, failed, warehouse)
     card = exports.scorecard(responses)
     unresolved = card.agg(F.coalesce(F.sum("unresolved"), F.lit(0))).scalar()
     summary = rows.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("unresolved", unresolved)

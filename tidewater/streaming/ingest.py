@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.merge import upsert_overwrite
 from tidewater.operators.pick import last_per_key
+from tidewater.operators.storage import table_exists
 from tidewater.plans import customs, exports, fx
 
 
@@ -26,10 +27,9 @@ def _version(root: str, batch_id: int) -> str:
 
 def _final_state(spark: SparkSession, root: str, schema) -> DataFrame | None:
     """The newest version of a state table (listed by Spark, so any shared file system works)."""
-    try:
-        versions = spark.read.parquet(root)
-    except Exception:
+    if not table_exists(spark, root):
         return None
+    versions = spark.read.parquet(root)
     newest = versions.agg(F.max("version")).scalar()
     return versions.filter(F.col("version") == newest).drop("version")
 
