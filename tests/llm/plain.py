@@ -113,6 +113,31 @@ def word_scores(docs, training):
     return {d: (len(ws), sum(counts[w] > 0 for w in ws), total, sum(log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in ws)) for d, ws in own.items()}
 
 
+def match_scores(docs, training, order=5):
+    """Prediction by partial matching with one dictionary of followers for each context."""
+    whole = lambda t: b" " * order + " ".join([*split((t or "").translate(UPPER)), ""]).encode() + b" "
+    followers = defaultdict(Counter)
+    for doc, text in docs:
+        data = whole(text)
+        for i in range(order, len(data) if training(doc) else 0):
+            for k in range(order + 1):
+                followers[data[i - k : i]][data[i]] += 1
+
+    def cost(context, byte):
+        total, gone = 0.0, set()
+        for k in range(order, -1, -1):
+            seen = followers.get(context[order - k :], {})
+            left = {b: n for b, n in seen.items() if b not in gone}
+            if byte in left:
+                return total + log10((left[byte] - 0.5) / sum(left.values()))
+            if left:
+                total += log10(len(left) / 2 / sum(left.values()))
+            gone |= left.keys()
+        return total - log10(256 - len(gone))
+
+    return {d: sum(cost(data[i - order : i], data[i]) for i in range(order, len(data))) for d, t in docs for data in [whole(t)]}
+
+
 def archives(pages):
     first = {}
     for page, html in sorted(pages, key=lambda x: x[0]):

@@ -156,25 +156,44 @@ def test_token_files(spark, docs, texts, empty, tmp_path):
 def test_word_scores(spark, docs, texts, empty):
     found = by_id(ppm.score_texts(spark, docs, F.pmod("doc_id", F.lit(4)) != 1))
     expected = plain.word_scores(texts, lambda i: i % 4 != 1)
+    matched = plain.match_scores(texts, lambda i: i % 4 != 1)
     for doc, row in found.items():
         assert row[:3] == expected[doc][:3] and row[3] == pytest.approx(expected[doc][3]) and row[4] < 0
+        assert row[4] == pytest.approx(matched[doc], rel=1e-6)
     assert len(found) == len(texts) and ppm.score_texts(spark, empty, F.lit(True)).count() == 0
     assert ppm.score_texts(spark, docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_rare_contexts_of_a_large_corpus_count(spark):
+    """Random letters: almost every long context occurs once, and there are millions of them."""
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.integers(97, 123, 20_000, dtype=np.uint8).tobytes().decode()) for i in range(60)]
+    found = by_id(ppm.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)))
+    # Half a count out of one is 0.3 for each letter; without long contexts it is log10(26), 1.4.
+    assert all(-0.4 * 20_000 < row[4] < 0 for row in found.values())
+
+
 def test_trie_gives_a_probability_to_every_byte():
     words = [b"banana", b"band", b"ban", b"", b"nab", b"\xc3\xa9a"]
-    keys, _, _ = ppm.context_keys(words)
-    found = Counter(np.concatenate(keys).tolist())
-    found.pop(0)
-    trie = ppm.Trie(np.array(list(found), np.uint64), np.array(list(found.values())))
-    prefix = trie.score([b"ban" + bytes([b]) for b in range(256) if b != 32])
-    whole = 10.0 ** trie.score([b"ban"])[0]
+    levels = [ppm.grams_of([[w] for w in words])[0]]
+    for _ in range(ppm.ORDER):
+        levels.append(ppm.shorter(levels[-1]))
+    found = Counter(np.concatenate(levels).tolist())
+    trie = ppm.Trie(np.array(list(found)), np.array(list(found.values())))
+
+    def score(words):
+        grams, sizes = ppm.grams_of([[w] for w in words])
+        return np.add.reduceat(trie.costs(grams), np.cumsum(sizes) - sizes)
+
+    prefix = score([b"ban" + bytes([b]) for b in range(256) if b != 32])
+    whole = 10.0 ** score([b"ban"])[0]
     # The next byte's share: words one byte longer, without the cost of their own end.
-    ends = trie.score([b"ban" + bytes([b]) + b"q" for b in range(256) if b != 32])
+    ends = score([b"ban" + bytes([b]) + b"q" for b in range(256) if b != 32])
     assert whole > 0 and np.isfinite(prefix).all() and np.isfinite(ends).all()
     assert whole + (10.0**prefix).sum() <= 1
-    assert trie.score([b"banana"])[0] > trie.score([b"bqnxzq"])[0]
+    assert score([b"banana"])[0] > score([b"bqnxzq"])[0]
+    every = trie.costs((ppm.grams_of([[b"ban"]])[0][-1] & ~255) | np.arange(256))
+    assert (10.0**every).sum() == pytest.approx(1)
 
 
 def test_nearest_neighbours(spark):
