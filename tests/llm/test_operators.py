@@ -164,6 +164,12 @@ def test_word_scores(spark, docs, texts, empty):
     assert ppm.score_texts(spark, docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "red fox ran far off") for i in range(4)] + [(9, "far ran off red fox")]
+    found = by_id(ppm.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 9))
+    assert found[9][3] == pytest.approx(found[0][3]) and found[9][4] < found[0][4] - 1
+
+
 def test_rare_contexts_of_a_large_corpus_count(spark):
     """Random letters: almost every long context occurs once, and there are millions of them."""
     draw = np.random.default_rng(6)
