@@ -258,6 +258,35 @@ def test_reader_salvages_damaged_archives():
     assert sum(isinstance(x, warc.Record) for x in kept) > 20 and isinstance(kept[-1], warc.Gap)
 
 
+def test_reader_goes_on_inside_a_member():
+    """The archive is made up, with one wrong length on purpose."""
+    record = lambda n: f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 5\r\n\r\nabcd{n}\r\n\r\n".encode()
+    plainly = [record(n) for n in range(6)]
+    for broken in (2, 5):
+        own = [p.replace(b"Length: 5", b"Length: 7") if n == broken else p for n, p in enumerate(plainly)]
+        data = gzip.compress(b"".join(own))
+        found = list(warc.salvage(data + gzip.compress(record(6))))
+        assert [x.block for x in found if isinstance(x, warc.Record)] == [b"abcd%d" % n for n in range(7) if n != broken]
+        gap = found[broken]
+        assert (gap.start, gap.end) == (0, len(data)) and f"bytes {len(record(0)) * broken} to {len(record(0)) * (broken + 1)}" in gap.reason
+
+
+def test_damage_costs_one_written_record(spark, tmp_path):
+    """Archives of invented pages, one of 17 MB; one byte is damaged on purpose."""
+    pages = [(i, "http://a", f"page {i} " * 50) for i in range(40)] + [(40, "http://b", "long" * 4_300_000)]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), str(tmp_path / "w"))
+    lost = 0
+    for file in (tmp_path / "w").glob("part-*"):
+        data = bytearray(file.read_bytes())
+        gzip.decompress(data)
+        whole = list(warc.salvage(bytes(data)))
+        assert all(isinstance(x, warc.Record) for x in whole)
+        data[whole[len(whole) // 2].start + 40] ^= 255
+        lost += len(whole) - sum(isinstance(x, warc.Record) for x in warc.salvage(bytes(data)))
+        assert len({x.start for x in whole}) == len(whole)
+    assert lost == len(list((tmp_path / "w").glob("part-*")))
+
+
 def test_packing_places_every_piece_once(spark, docs, texts, empty):
     definition = tokenizer_file("byte_bpe_50k.json")
     pieces = packing.cut_documents(docs, definition, 2, 64)

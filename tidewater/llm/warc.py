@@ -1,15 +1,15 @@
 """WARC archives: writing captures as records, and a reader that salvages damaged files.
 
 The writer stores a payload once: later captures of an equal payload become revisit
-records that name the first one. Records are built from DataFrame functions and written by
-Spark's committed text writer, whose line separator is the blank line that ends a record.
-Each file is one gzip member.
+records that name the first one. Each record is a gzip member of its own, so damage to one
+costs no other. Spark's committed text writer writes the members; see ``compress_records``.
 
 The reader takes plain and gzip-compressed archives. Each record must have a version line,
 a length that leads to the blank line after it, and a payload that matches its digest. When
 a check fails, the reader searches for the next gzip member or version line that starts a
-valid record, goes on from there and logs the bytes in between. Whole records that came out
-of a damaged member before the damage are kept.
+valid record, goes on from there and logs the bytes in between. Inside a gzip member it
+searches the inflated bytes. Whole records that came out of a damaged member before the
+damage are kept.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import columns
+from tidewater.llm.frames import columns, map_batches
 
 END = "\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 RECORDS_PER_FILE = 5000
 CHUNK = 1 << 16
+GZIP = 31  # zlib's window bits for gzip members
 # Digits of base 32 as SQL's conv() writes them, and as archives do.
 CONV_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -46,6 +47,21 @@ def one_line(text: Column) -> Column:
     return F.translate(text.cast("string"), "\r\n", "")
 
 
+def compress_records(records: DataFrame) -> DataFrame:
+    """Each ``value`` as a gzip member without its last byte, which is zero.
+
+    A text writer needs a line separator, and that byte serves as one. It is the highest of
+    the record's size, so after a record of 16 MB or more an empty member provides it.
+    """
+    empty = zlib.compress(b"", wbits=GZIP)
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        members = [zlib.compress(x.as_buffer(), wbits=GZIP) for x in columns(batch, "value")[0].cast(pa.binary())]
+        return pa.record_batch([pa.array([(m if m[-1] == 0 else m + empty)[:-1] for m in members], pa.binary())], ["value"])
+
+    return map_batches(records, step, "value binary", "value").select(F.col("value").cast("string"))
+
+
 def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write (id, url, payload) rows as WARC files under ``path``.
 
@@ -72,8 +88,8 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str
         F.octet_length("block").cast("string"),
         F.lit(END),
     )
-    records = marked.withColumn("block", block).select(F.concat(header, "block").alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
+    records = marked.withColumn("block", block).select(F.concat(header, "block", F.lit(END)).alias("value"))
+    compress_records(records).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 @dataclass
@@ -120,9 +136,13 @@ def read_record(data: bytes, start: int) -> tuple[Record, int]:
     return record, end + 4
 
 
-def read_member(data: bytes, start: int) -> tuple[list[Record], int, str]:
-    """Records of the gzip member at ``start``, the place after it, and what is wrong with it."""
-    inflate, parts, fed, wrong = zlib.decompressobj(wbits=31), [], start, ""
+def read_member(data: bytes, start: int) -> tuple[list[Record | Gap], int, str]:
+    """Records of the gzip member at ``start``, the place after it, and what is wrong with it.
+
+    Inflated bytes without a readable record are a gap that spans the member; its reason
+    says which bytes they are. Only the last ones of a damaged member are left to the caller.
+    """
+    inflate, parts, fed, wrong = zlib.decompressobj(wbits=GZIP), [], start, ""
     try:
         while not inflate.eof and fed < len(data):
             parts.append(inflate.decompress(data[fed : fed + CHUNK]))
@@ -130,14 +150,26 @@ def read_member(data: bytes, start: int) -> tuple[list[Record], int, str]:
         wrong = "" if inflate.eof else "member without end"
     except zlib.error as error:
         wrong = f"damaged member: {error}"
-    plain, records, at = b"".join(parts), [], 0
+    after = fed - len(inflate.unused_data)
+    plain, found, at, lost, reason = b"".join(parts), [], 0, None, ""
     while at < len(plain):
         try:
-            record, at = read_record(plain, at)
+            record, end = read_record(plain, at)
         except ValueError as error:
-            return records, start, wrong or str(error)
-        records.append(Record(start, record.headers, record.block))
-    return records, fed - len(inflate.unused_data), wrong
+            if lost is None:
+                lost, reason = at, str(error)
+            at = plain.find(VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        if lost is not None:
+            found.append(Gap(start, after, f"{reason} (inflated bytes {lost} to {at})"))
+            lost = None
+        found.append(Record(start, record.headers, record.block))
+        at = end
+    if lost is not None and not wrong:
+        found.append(Gap(start, after, f"{reason} (inflated bytes {lost} to {len(plain)})"))
+    return found, after, wrong
 
 
 def salvage(data: bytes) -> Iterator[Record | Gap]:
