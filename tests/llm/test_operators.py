@@ -64,6 +64,14 @@ def test_contamination_counts_words_inside_windows(spark, docs, texts, empty):
     assert phrase_index.contamination(spark, empty, table, 10).count() == 0
 
 
+@pytest.mark.parametrize("window", [1, 2])
+def test_short_windows_of_longer_items_are_found(spark, window):
+    docs = [(1, "x red green y"), (2, "blue z"), (3, "green red"), (4, "none here")]
+    items = [(7, "red green blue grey")]
+    found = phrase_index.contamination(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), window)
+    assert by_id(found.select("doc_id", "n_words", "n_hit")) == {doc: row[:2] for doc, row in plain.contamination(docs, items, window).items()}
+
+
 def test_proximity_finds_terms_in_any_order(spark):
     docs = spark.createDataFrame([(1, "red x green y blue"), (2, "blue green red"), (3, "red a b c d e green blue")], "doc_id long, text string")
     terms = phrase_index.phrase_terms(spark.createDataFrame([(9, "red green blue")], "item_id long, text string"))

@@ -83,7 +83,7 @@ def rarest_terms(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
         .where(F.size("places") == F.least(F.lit(window), "length"))
         .where(F.col("places")[0]["n"] > 0)
     )
-    chosen = counted.select("item", F.explode(F.slice("places", 1, RAREST_TERMS)).alias("p"), F.least(F.lit(RAREST_TERMS), "length").alias("needed"))
+    chosen = counted.select("item", F.explode(F.slice("places", 1, RAREST_TERMS)).alias("p"), F.least(F.lit(min(RAREST_TERMS, window)), "length").alias("needed"))
     return chosen.select("item", "p.pos", "p.term", "needed").distinct()
 
 
