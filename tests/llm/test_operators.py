@@ -346,6 +346,13 @@ def test_languages_of_spans(spark, empty):
     assert language.train(empty.withColumn("lang", F.lit("aa"))).languages == []
 
 
+def test_copies_count_once_in_language_samples(spark):
+    rows = [(text, "aa") for text in ("ost ick", "umb ost", "ick umb") for _ in range(3000)] + [("eia ilo", "bb")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    few, once = language.train(docs, 3), language.train(docs.distinct(), 3)
+    assert few.languages == ["aa", "bb"] and (few.scores == once.scores).all() and few.allowed.any(axis=0).all()
+
+
 def test_viterbi_matches_every_path():
     draw = np.random.default_rng(4)
     counts = np.array([5, 0, 6, 1, 4])

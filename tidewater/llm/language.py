@@ -5,8 +5,8 @@ the candidates: a language takes part only if its training texts use that script
 pass over the word scores then labels spans, paying a penalty for each switch of language,
 so a foreign name stays inside its sentence while a quoted paragraph becomes its own span.
 
-The model is fitted on a bounded sample of labelled rows (``SAMPLE_ROWS`` for each
-language, all rows if there are fewer) and has a fixed size whatever the corpus. Texts that
+The model is fitted on a bounded sample of different labelled texts (``SAMPLE_ROWS`` for each
+language, all if there are fewer) and has a fixed size whatever the corpus. Texts that
 are null or have no letter get the language ``und`` with score 0.
 """
 
@@ -143,13 +143,13 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PENA
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
-    """Fit the model on rows with a text and a label; about ``sample_rows`` for each label."""
+    """Fit the model on rows with a text and a label; about ``sample_rows`` different texts for each label."""
     rows = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).where("text is not null and label is not null")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}  # one row for each language
+    sizes = {r["label"]: r["count"] for r in rows.select("label", F.xxhash64("text")).distinct().groupBy("label").count().collect()}  # one row for each language
     if not sizes:
         return LanguageModel([], np.zeros((BINS, 0)), np.zeros((len(SCRIPT_NAMES), 0), bool))
     share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, sample_rows / n)))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30)).distinct()
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, labels = columns(batch, "text", "label")
