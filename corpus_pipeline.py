@@ -18,9 +18,12 @@ from tidewater.session import new_run_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents that are in no language: null texts and texts without letters.
+
+    Without any labelled document no language has a name, but texts with letters stay.
+    """
     found = language.identify(docs.select("doc_id", "text"), language.train(docs))
-    rejected = found.where(F.col("lang") == language.UNKNOWN).select("doc_id")
+    rejected = found.where(F.col("n_words") == 0).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

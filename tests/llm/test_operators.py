@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm import plain
 from tidewater.llm import components, language, lines, nearest, packing, phrase_index, ppm, repeats, simhash, simple8b, token_files, warc
 from tidewater.llm.tokens import TextEncoder, tokenizer_file
@@ -353,6 +354,14 @@ def test_copies_count_once_in_language_samples(spark):
     assert few.languages == ["aa", "bb"] and (few.scores == once.scores).all() and few.allowed.any(axis=0).all()
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 … !", None), (4, "ещё", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 4}
+    labelled = docs.withColumn("lang", F.lit("aa"))
+    assert {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, labelled, "").collect()} == {1, 4}
+
+
 def test_viterbi_matches_every_path():
     draw = np.random.default_rng(4)
     counts = np.array([5, 0, 6, 1, 4])

@@ -173,10 +173,11 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, text_col: str = "text
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: (doc_id, lang, score, spans).
+    """Per row of ``docs``: (doc_id, lang, score, spans, n_words).
 
     ``lang`` is the language of most words and ``score`` its share of them. ``spans`` lists
-    (first, last, lang) in characters, ``last`` exclusive.
+    (first, last, lang) in characters, ``last`` exclusive. ``n_words`` counts runs of letters,
+    also when the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNKNOWN], object)
@@ -199,10 +200,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             found, score = np.zeros(len(ids), np.int64), np.zeros(len(ids))
             parts, sizes = pa.array([], kind), np.zeros(len(ids), np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), parts)
-        return pa.record_batch([ids, pa.array(names[found].tolist(), pa.string()), pa.array(score), lists], ["doc_id", "lang", "score", "spans"])
+        return pa.record_batch([ids, pa.array(names[found].tolist(), pa.string()), pa.array(score), lists, pa.array(words.counts, pa.int64())], ["doc_id", "lang", "score", "spans", "n_words"])
 
     def model_of() -> LanguageModel:
         return shared.value
 
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    return map_batches(source, step, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang string, score double, spans array<struct<first:long,last:long,lang:string>>")
+    return map_batches(source, step, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang string, score double, spans array<struct<first:long,last:long,lang:string>>, n_words long")
