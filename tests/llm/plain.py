@@ -148,3 +148,48 @@ def archives(pages):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         out[page] = (len(data), digest, "response" if origin == page else "revisit", None if origin == page else origin)
     return out
+
+
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
+
+
+def personal_data(text):
+    """The spans that a check alone confirms, as kind:start:end."""
+    number = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(number(m)) <= 19 and luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(number(m)) <= 15),
+    }
+    found = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, (pattern, good)) in enumerate(rules.items()) for m in re.finditer(pattern, text or "") if good(m)]
+    return [name for _, _, name in sorted(found)]
+
+
+def source_audit(docs, min_docs=10, top=10):
+    """Rows (lang, source, part, item, value, rank) over every pair of sources and every kept term."""
+    uses, seen, everything = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    for text, lang, source in docs:
+        lang, source = lang or "", source or ""
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
+        uses[lang, source].update(terms)
+        everything[lang].update(terms)
+        seen[lang].update(set(terms))
+    kept = {lang: [t for t, n in seen[lang].items() if n >= min_docs] for lang in everything}
+
+    def shares(counts, terms):
+        total = sum(counts[t] for t in terms)
+        return {t: 1 + 10**9 * (counts[t] + 2) // (total + 2 * len(terms)) for t in terms}
+
+    p = {group: shares(counts, kept[group[0]]) for group, counts in uses.items()}
+    gap = lambda a, b: (a - b) ** 2 // (a + b)
+    out = []
+    for lang, source in uses:
+        own, common = p[lang, source], shares(everything[lang], kept[lang])
+        pairs = [(-sum(gap(own[t], p[lang, other][t]) for t in own), other) for at, other in uses if at == lang and other != source]
+        terms = [(-gap(own[t], common[t]), t) for t in own if uses[lang, source][t] and own[t] > common[t]]
+        for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+            out += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(found, 1)]
+    return sorted(out)

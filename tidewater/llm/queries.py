@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, lines, nearest, packing, phrase_index, ppm, repeats, simhash, token_files, warc
+from tidewater.llm import language, lines, nearest, packing, personal_data, phrase_index, ppm, repeats, simhash, source_audit, token_files, warc
 from tidewater.llm.frames import read_table
 from tidewater.llm.tokens import tokenizer_file
 from tidewater.session import new_run_dir
@@ -20,6 +20,10 @@ LINE_DOCS = 10
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
 SEQUENCE_TOKENS = 1024
+TERM_DOCS = 10
+TOP_TERMS = 10
+# Kinds of personal data that a check alone confirms.
+CHECKED_KINDS = ("email", "ip", "card", "phone")
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -112,3 +116,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.cut_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(spark, described, SEQUENCE_TOKENS)
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the checked kinds, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        *[number(kind).alias(f"n_{kind}") for kind in CHECKED_KINDS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*CHECKED_KINDS))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in word use, and by which words."""
+    return source_audit.audit_sources(spark, read_table(spark, folder, "documents"), TERM_DOCS, TOP_TERMS)
