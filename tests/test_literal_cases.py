@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import clean_text, pad_code, parse_decimal, parse_mixed_date, thai_date, to_scale
@@ -245,18 +246,18 @@ def test_conform_to_table_accepts_or_rejects_every_row(spark):
     assert ok.count() + bad.count() == df.count()
 
 
-def test_dataset_folder_scan(spark, tmp_path):
-    from tidewater.sources.files import dataset_folder_scan
+def test_folders_of_csv_files_with_varying_headers(spark, tmp_path):
+    """Made-up customs files: headers padded, reordered and broken over lines, and odd cells."""
+    from tidewater.sources.folders import folder_rows
 
-    # made-up customs files: two layouts in one folder, headers padded and reordered
-    a = tmp_path / "imp"
-    a.mkdir()
-    (a / "f1.csv").write_text("ปีแม่แบบ,เดือนแม่แบบ,มูลค่า\n2568,1,10\n", encoding="utf-8")
-    (a / "f2.csv").write_text("มูลค่านำเข้าเงินบาท, ปีแม่แบบ ,เดือนแม่แบบ\n20,2568,2\n", encoding="utf-8")
-    spec = {"year_text": ["ปีแม่แบบ"], "month_text": ["เดือนแม่แบบ"], "value_thb_text": ["มูลค่านำเข้าเงินบาท", "มูลค่าส่งออกเงินบาท", "มูลค่า"]}
-    out = dataset_folder_scan(spark, [{"folder": str(a), "dataset_id": "customs_import_country", "trade_type": "IMPORT", "spec": spec}])
-    got = sorted((r["source_file"], r["year_text"], r["month_text"], r["value_thb_text"], r["trade_type"]) for r in out.collect())
-    assert got == [("f1.csv", "2568", "1", "10", "IMPORT"), ("f2.csv", "2568", "2", "20", "IMPORT")]
+    (tmp_path / "f1.csv").write_text('ปีแม่แบบ,เดือนแม่แบบ,มูลค่า\n2568,1,"1,0""0\n5"\n2568,,\n', encoding="utf-8")
+    (tmp_path / "f2.csv").write_text('\ufeff"มูลค่านำเข้า\r\nเงินบาท, ""THB""", ปีแม่แบบ ,Month\r\n20,2568,2\r\n', encoding="utf-8")
+    (tmp_path / "f3.csv").write_text("ปีแม่แบบ,เดือนแม่แบบ,มูลค่า\n", encoding="utf-8")
+    spec = {"year": ["ปีแม่แบบ"], "month": ["เดือนแม่แบบ", "mont"], "value": ["มูลค่านำเข้าเงินบาท", "มูลค่า"], "unit": ["หน่วย"]}
+    found = sorted((r["path"][-6:], *r[1:]) for r in folder_rows(spark, str(tmp_path), spec, ["year"]).collect())
+    assert found == [("f1.csv", 1, "2568", "1", '1,0"0\n5', None), ("f1.csv", 2, "2568", None, None, None), ("f2.csv", 1, "2568", "2", "20", None)]
+    with pytest.raises(Exception, match=r"f\d.csv: no column for unit"):
+        folder_rows(spark, str(tmp_path), spec, ["unit"]).collect()
 
 
 def test_numbers_of_answers_stay_as_written(spark):
@@ -270,6 +271,9 @@ def test_numbers_of_answers_stay_as_written(spark):
 
 
 def test_entities_in_cells(spark):
-    cells = spark.createDataFrame([("&#160;115.26",), ("a&#x27;s &ndash; b&#3585;",), ("&amp;nbsp; &#; 1,000",), (None,)], "c string")
-    found = [r[0] for r in cells.select(payloads.html_cell_text(F.col("c"))).collect()]
-    assert found == ["115.26", "a's \u2013 b\u0e01", "&nbsp; &#; 1000", None]
+    cases = {
+        "&#160;115.26": "115.26", "a&#x27;s &ndash; b&#3585;": "a's \u2013 b\u0e01", "&amp;nbsp; &#; 1,000": "&nbsp; &#; 1000", "&#38;nbsp;": "&nbsp;",
+        "&#xD83D;&#55296;&#0;&#99999999999999999999;": "\ufffd" * 4, "&#128512;&#x1F600;": "\U0001f600" * 2, "&eacute;&Eacute;&nothing;": "éÉ&nothing;", "a & b &": "a & b &", "&#000065;": "A", None: None,
+    }
+    cells = spark.createDataFrame([(c,) for c in cases], "c string")
+    assert {r["c"]: r["text"] for r in cells.select("c", payloads.html_cell_text(F.col("c")).alias("text")).collect()} == cases

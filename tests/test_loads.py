@@ -184,12 +184,14 @@ def test_customs_sync_follows_landing_order_whatever_arrives_first(spark, tmp_pa
 
     names = ["dataset_id", "source_file", "line_no", "file_md5", "landed_at", "trade_type", "year_text", "month_text", "hs8_text", "stat_code", "value_thb_text"]
     others = ["unit_text", "quantity_text", "country_code", "transport_code", "transport_name", "port_name", "office_name", "desc_th", "desc_en"]
+    master = ", ".join([*(f"hs_{n}_digit string" for n in (11, 8, 4, 2)), "desc_11_en string, desc_11_th string, desc_8_en string, desc_8_th string, desc_4_en string, desc_2_en string, line_no long"])
     warehouse = str(tmp_path / "warehouse")
 
     def sync(step, rows):
         lines = spark.createDataFrame(rows, ", ".join(f"{n} {'int' if n == 'line_no' else 'timestamp' if n == 'landed_at' else 'string'}" for n in names))
         folder = str(tmp_path / step)
         lines.select("*", *[F.lit(None).cast("string").alias(n) for n in others]).write.parquet(os.path.join(folder, "customs_lines.parquet"))
+        spark.createDataFrame([], master).write.parquet(os.path.join(folder, "hs_master.parquet"))
         stored = loads.sync_customs(spark, folder, warehouse)
         found = sorted((r["source_file"], r["period_date"].month, int(r["value_thb"])) for r in stored.collect())
         assert len(found) == customs.customs_sync_restate(spark, folder).count()

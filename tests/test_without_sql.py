@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidewater.plans import customs, exports, prices
+from tidewater.plans.config import FOOD_CHAPTERS
 from tidewater.sources import files
 
 
@@ -59,7 +60,17 @@ def test_customs_rejects_partition_the_lines(spark, root):
 def test_backfill_sync_brute_force(spark, root):
     folder = os.path.join(root, "sf0.01")
     history = {tuple(r[:3]): r for r in exports.load_history_facts(spark, folder).select(*exports.FACT_KEY, *exports.MEASURES).collect()}
-    api = {tuple(r[:3]): r for r in exports.trade_api_facts(spark, folder).collect()}
+    # Answers count only for codes of the food chapters that were in force in their year.
+    spans = {}
+    for r in spark.read.parquet(os.path.join(folder, "hs_structure.parquet")).filter("level = 11").select("hs_code", "revision").collect():
+        spans.setdefault(r["hs_code"], []).append(r["revision"])
+
+    def applies(code, year):
+        first, latest = min(spans.get(code, [9999])), max(spans.get(code, [0]))
+        in_force = first <= 2012 if year <= 2016 else first <= 2017 <= latest if year <= 2021 else latest >= 2022
+        return code[:2] in FOOD_CHAPTERS and in_force
+
+    api = {tuple(r[:3]): r for r in exports.trade_api_facts(spark, folder).collect() if applies(r["hs_11_code"], r["export_date"].year)}
     out = {tuple(r[:3]): r for r in exports.export_backfill_sync(spark, folder).collect()}
     assert set(out) == set(history) | set(api)
     for k, r in out.items():

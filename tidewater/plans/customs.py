@@ -20,6 +20,31 @@ from tidewater.operators.merge import null_safe_distinct, with_surrogate_ids
 from tidewater.operators.pick import first_per_key
 from tidewater.sources.tables import read_table
 
+# Header names of the datasets' CSV files, best first.
+CSV_HEADERS = {
+    "year_text": ["ปีแม่แบบ"],
+    "month_text": ["เดือนแม่แบบ"],
+    "hs8_text": ["พิกัดศุลกากร 8 หลัก"],
+    "stat_code": ["รหัสสถิติ"],
+    "quantity_text": ["น้ำหนัก/ปริมาณสถิติ"],
+    "value_thb_text": ["มูลค่านำเข้าเงินบาท", "มูลค่าส่งออกเงินบาท", "มูลค่า"],
+    "unit_text": ["หน่วยตามรหัสสถิติ", "หน่วยตามรหัสสถิต", "หน่วย"],
+    "country_code": ["รหัสประเทศกำเนิด", "รหัสประเทศปลายทาง", "รหัสประเทศ"],
+    "transport_code": ["รหัสการขนส่ง"],
+    "transport_name": ["ชื่อการขนส่ง"],
+    "port_name": ["ชื่อท่า"],
+    "office_name": ["ชื่อด่าน"],
+    "desc_th": ["คำอธิบายภาษาไทย"],
+    "desc_en": ["คำอธิบายภาษาอังกฤษ"],
+}
+# Every file needs these, and its dataset's own columns; the others may be missing.
+CSV_NEEDS = ["year_text", "month_text", "hs8_text", "stat_code", "quantity_text", "value_thb_text"]
+CSV_DATASETS = {
+    f"customs_{trade}_{axis}": [*CSV_NEEDS, *columns]
+    for trade in ("import", "export")
+    for axis, columns in {"country": ["country_code"], "transport": ["transport_code"], "port": ["port_name"], "office": ["office_name"]}.items()
+}
+
 UNSPECIFIED = "ไม่ระบุ"  # "not specified", the feeds' label for a missing transport, port or office
 UNKNOWN_COUNTRY = "UNKNOWN"
 FACTS = ["country", "transport", "port", "office"]
@@ -197,9 +222,11 @@ def with_winner(periods: DataFrame) -> DataFrame:
     return periods.join(cover.groupBy(*keys).agg(F.max("ord").alias("winner")), keys)
 
 
-def lines_of(mapped: DataFrame, periods: DataFrame) -> DataFrame:
+def lines_of(mapped: DataFrame, periods: DataFrame, *more: str) -> DataFrame:
     """Fact rows of the accepted lines that belong to the given (file, year, month) rows.
 
+    ``more`` names further columns of the lines to keep.
+
     ``periods`` is small; with its size known, Spark broadcasts it and does not shuffle the lines.
     """
     kept = accepted(mapped).join(with_known_size(periods.select(*FILE_PERIOD)), FILE_PERIOD, "left_semi")
@@ -217,17 +244,18 @@ def lines_of(mapped: DataFrame, periods: DataFrame) -> DataFrame:
         "stat_code",
         "quantity",
         "value_thb",
+        *more,
     )
 
 
-def restate(mapped: DataFrame) -> DataFrame:
+def restate(mapped: DataFrame, *more: str) -> DataFrame:
     """Final rows of the four facts after applying every file's scope in landing order.
 
     The lines are read twice: once for the period table, which is stored, and once for the
     rows of the periods that each file wins. No line is ever compared with another line.
     """
     periods = with_known_size(file_periods(mapped))
-    return lines_of(mapped, with_winner(periods).filter("ord = winner"))
+    return lines_of(mapped, with_winner(periods).filter("ord = winner"), *more)
 
 
 def superseded(mapped: DataFrame) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import add_missing_columns, insert_if_absent, is_void, upsert_coalesce, upsert_overwrite
 from tidewater.operators.storage import append_rows, compact, merge_into, overwrite_partitions, stage, table_exists, write_table
 from tidewater.plans import countries, customs, exports, prices
+from tidewater.sources.folders import dataset_rows
 from tidewater.sources.tables import read_table
 
 AUDIT_SCHEMA = (
@@ -247,7 +248,7 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     lost = held.join(stays, customs.FILE_PERIOD, "left_anti")
 
     store_customs_members(spark, read_table(spark, folder, "hs_master"), fresh, warehouse)
-    rows = customs.lines_of(mapped, gained).withColumn("period_year", F.year("period_date"))
+    rows = customs.lines_of(mapped, gained, "unit_code").withColumn("period_year", F.year("period_date"))
     if not table_exists(spark, fact_path):
         write_table(rows, fact_path, CUSTOMS_PARTITIONS)
     else:
@@ -264,6 +265,40 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     return spark.read.parquet(fact_path)
 
 
+def backfill_customs_folders(spark: SparkSession, folders: Mapping[str, str], master: DataFrame, warehouse: str, file_name: Callable[[Column], Column], now: dt.datetime | None = None) -> DataFrame:
+    """Load the customs facts from the folder of CSV files of each dataset; returns the facts.
+
+    This is the first load of a warehouse: the folders hold all there is. A dataset's files
+    apply in the order of their names, each replacing the periods it covers. Members are
+    stored before the facts, rejected lines go to ``customs_rejects`` with their reason, and
+    each file with accepted lines gets one audit row. Loading again gives the same tables,
+    and one more audit row for each file.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    lines = dataset_rows(spark, folders, customs.CSV_HEADERS, customs.CSV_DATASETS, file_name).withColumns({
+        "trade_type": F.upper(F.split_part("dataset_id", F.lit("_"), F.lit(2))),
+        "file_md5": F.lit(None).cast("string"),
+        "landed_at": F.lit(None).cast("timestamp"),
+    })
+    # The files are read once; everything else works on the stored lines.
+    mapped = stage(spark, customs.mapped_lines(lines), "customs_folder_lines")
+    store_customs_members(spark, master, mapped, warehouse)
+    write_table(customs.rejects(mapped), os.path.join(warehouse, "customs_rejects"), mode="overwrite")
+
+    fact_path = os.path.join(warehouse, "fact_trade")
+    rows = customs.restate(mapped, "unit_code").withColumn("period_year", F.year("period_date"))
+    write_table(rows.hint("rebalance", *[F.col(c) for c in CUSTOMS_PARTITIONS]), fact_path, CUSTOMS_PARTITIONS, mode="overwrite")
+
+    files = customs.accepted(mapped).groupBy(F.col("dataset_id").alias("dataset_name"), F.col("source_file").alias("file_or_source"), "trade_type").agg(
+        F.min("period_date").alias("period_start"),
+        F.last_day(F.max("period_date")).alias("period_end"),
+        F.count(F.lit(1)).alias("total_rows"),
+        F.sum("value_thb").alias("total_value_thb"),
+    )
+    append_rows(_audit_row(files, status="SUCCESS", ingested_at=now), os.path.join(warehouse, "customs_backfill_log"))
+    return spark.read.parquet(fact_path)
+
+
 def compact_export_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the export fact as scattered small files (up to three per month), then compact
     it into a new folder of one sorted file per (year, month) partition; the rows are

@@ -1,10 +1,9 @@
-"""File-level sources and sinks: landed-file fingerprints, CSV extracts, header conforming,
+"""File-level sources and sinks: landed-file fingerprints, CSV extracts,
 open-data package listings and the price portal's catalog."""
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,81 +49,14 @@ def write_csv_extract(df: DataFrame, path: str, order: Sequence[str] | None = No
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV read entirely as text exactly as written (no inference, no trimming),
-    with the source file name."""
+    with the source file name. Line breaks inside quotes belong to their cell."""
     df = (
-        spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+        spark.read.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def match_header(headers: Sequence[str], candidates: Sequence[str]) -> str | None:
-    """Candidate priority: the first exact (trimmed) header wins; else the first header
-    containing a candidate, case-insensitively (candidate order, then column order)."""
-    trimmed = [h.strip() for h in headers]
-    for c in candidates:
-        if c in trimmed:
-            return headers[trimmed.index(c)]
-    for c in candidates:
-        for h, t in zip(headers, trimmed):
-            if c.lower() in t.lower():
-                return h
-    return None
-
-
-def conform_layouts(spark: SparkSession, paths_by_layout: Mapping[tuple[str, ...], Sequence[str]], spec: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Read each group of files sharing one header layout with one aliased ``select``
-    (a multi-file CSV read binds columns by position, so layouts are never mixed), map
-    headers to canonical names by ``spec`` (canonical -> candidates) and union by name.
-    Canonical columns a layout lacks are NULL."""
-    out = None
-    for headers, paths in paths_by_layout.items():
-        df = read_csv_text(spark, list(paths))
-        cols = [F.col("source_file")]
-        for canonical, candidates in spec.items():
-            h = match_header(list(headers), candidates)
-            cols.append((F.col(f"`{h}`") if h is not None else F.lit(None).cast("string")).alias(canonical))
-        part = df.select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def dataset_folder_scan(spark: SparkSession, datasets: Sequence[Mapping[str, object]]) -> DataFrame:
-    """Read every dataset's folder of CSV files and tag its rows.
-
-    Each dataset is a mapping with ``folder``, ``dataset_id``, ``trade_type`` and ``spec``
-    (canonical column -> header candidates). Files of one folder are grouped by header
-    layout and conformed per layout; rows carry their dataset id, trade type and file.
-    """
-    out = None
-    for ds in datasets:
-        layouts = header_layouts(spark, str(ds["folder"]))
-        groups: dict[tuple[str, ...], list[str]] = {}
-        for row in layouts.orderBy("path").collect():  # one row per file: the folder manifest
-            groups.setdefault(tuple(next(csv.reader([row["header"]]))), []).append(row["path"])
-        if not groups:
-            continue
-        part = conform_layouts(spark, groups, ds["spec"]).select(
-            F.lit(ds["dataset_id"]).alias("dataset_id"), F.lit(ds["trade_type"]).alias("trade_type"), "*"
-        )
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
-def header_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """(source path, header line) of every CSV file.
-
-    Line order is captured at the scan, before any shuffle: ids from
-    ``monotonically_increasing_id`` grow along each split, so the header is the smallest-id
-    line of the split starting at byte 0 of its file.
-    """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value",
-        F.monotonically_increasing_id().alias("ord"),
-    )
-    return lines.filter(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "ord").alias("header"))
-
-
 # ---------------------------------------------------------------- catalogs and listings
 
 _RESOURCES = "struct<success:boolean,result:struct<resources:array<struct<name:string,format:string,url:string>>>>"

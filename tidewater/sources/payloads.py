@@ -6,6 +6,9 @@ schemas, HTML tables with ``regexp_extract_all``; no Python parser runs per row.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,27 +112,29 @@ def price_json_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-# Common named entities; '&amp;' comes last, so that '&amp;nbsp;' stays '&nbsp;'.
-ENTITIES = {
-    "nbsp": "\u00a0", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "ndash": "\u2013", "mdash": "\u2014", "hellip": "\u2026",
-    "lsquo": "\u2018", "rsquo": "\u2019", "ldquo": "\u201c", "rdquo": "\u201d", "bull": "\u2022", "middot": "\u00b7",
-    "deg": "\u00b0", "times": "\u00d7", "frac12": "\u00bd", "reg": "\u00ae", "copy": "\u00a9", "euro": "\u20ac", "amp": "&",
-}
+# Entities with a name, as HTML defines them.
+ENTITIES = json.dumps({name.removesuffix(";"): char for name, char in html5.items() if name.endswith(";")})
+
+
+def _decode_entity(part: Column) -> Column:
+    """The text behind an '&', with the entity that it may start with decoded.
+
+    A number that stands for no character becomes the replacement character.
+    """
+    name = F.regexp_extract(part, r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);", 1)
+    digits = F.concat(F.lit("0"), F.ltrim(F.regexp_replace(name, "^#[xX]?", ""), F.lit("0")))
+    code = F.when(F.length(digits) < 9, F.when(F.lower(name).startswith("#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("long"))
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numbered = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+    char = F.when(name.startswith("#"), numbered).otherwise(F.try_element_at(F.from_json(F.lit(ENTITIES), "map<string,string>"), name))
+    return F.coalesce(F.concat(char, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
 
 
 def _decode_entities(c: Column) -> Column:
-    def numbered(part: Column) -> Column:
-        """What follows '&#': a decimal or hexadecimal code point and the text after it."""
-        digits = F.regexp_extract(part, r"^([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});", 1)
-        code = F.when(F.lower(digits).startswith("x"), F.substring(digits, 2, 4)).otherwise(F.conv(digits, 10, 16))
-        char = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
-        return F.when(digits == "", F.concat(F.lit("&#"), part)).otherwise(F.concat(char, F.substring(part, F.length(digits) + 2, F.length(part))))
-
-    parts = F.split(c, "&#")
-    out = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, F.lit(2), F.size(parts)), numbered), ""))
-    for name, char in ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return out
+    """Decode each entity once, so that '&amp;nbsp;' becomes '&nbsp;'."""
+    parts = F.split(c, "&")
+    decoded = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, F.lit(2), F.size(parts)), _decode_entity), ""))
+    return F.when(F.contains(c, F.lit("&")), decoded).otherwise(c)
 
 
 def html_cell_text(c: Column) -> Column:
