@@ -145,7 +145,7 @@ def test_codec_round_trip():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_stretches_give_the_same_ids(texts, name):
-    odd = ["a  b\n\n c ", " lead", "tab\t x", "it's  so y", "x \n", "é ́"]
+    odd = ["YENİ!", "BİLGİ, SERGİ.", "İ", "a  b\n\n c ", " lead", "tab\t x", "it's  so y", "x \n", "é ́"]
     own = [*(t for _, t in texts), *odd]
     definition = tokenizer_file(name)
     ids, lengths = TextEncoder(definition).encode(own)
@@ -238,6 +238,18 @@ def test_nearest_neighbours(spark):
     assert nearest.search(spark, table.limit(0), F.lit(True), 20).count() == 0
 
 
+def test_equal_scores_go_to_smaller_ids(spark):
+    """One-hot vectors: all others are equally far, so the smallest ids found must win."""
+    vectors = np.eye(30)
+    order = np.array([(7 * i) % 30 for i in range(30)])
+    rows, places, scores = nearest.best_pairs(vectors[:2], vectors, order, 6)
+    assert rows.tolist() == [0] * 6 + [1] * 6 and scores.tolist() == [1.0, 0, 0, 0, 0, 0] * 2
+    assert order[places].tolist() == [0, 1, 2, 3, 4, 5, 7, 0, 1, 2, 3, 4]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = [r["vec_id"] for r in nearest.search(spark, table, F.col("vec_id") == 0, 25).orderBy("rank").collect()]
+    assert found == sorted(found) and len(found) == 25
+
+
 def test_archives_keep_one_copy(spark, tmp_path):
     pages = [(3, "http://a", "<p>é\r\n\r\nWARC/1.1 inside"), (1, None, "<p>é\r\n\r\nWARC/1.1 inside"), (2, "b\nc", None), (5, "x", ""), (8, "y", "z" * 100_000), (9, "y", "once")]
     warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string"), str(tmp_path / "w"))

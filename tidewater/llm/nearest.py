@@ -60,36 +60,55 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def bucket_rows(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
-    """One row (tab, axis, key, vector) for each bucket that a vector belongs to or probes."""
+    """One row (tab, axis, key, first, vector) for each bucket that a vector belongs to or probes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys, held = columns(batch, "key", "vector")
+                keys, firsts, held = columns(batch, "key", "first", "vector")
                 values = matrix(held)
                 for table in range(tables):
                     axes = nearest_axes(values, table, probes)
                     rows = pa.array(np.repeat(np.arange(len(keys)), axes.shape[1]))
-                    yield pa.record_batch([pa.array(np.full(axes.size, table), pa.int32()), pa.array(axes.ravel(), pa.int32()), keys.take(rows), held.take(rows)], ["tab", "axis", "key", "vector"])
+                    yield pa.record_batch([pa.array(np.full(axes.size, table), pa.int32()), pa.array(axes.ravel(), pa.int32()), keys.take(rows), firsts.take(rows), held.take(rows)], ["tab", "axis", "key", "first", "vector"])
 
-    return vectors.select("key", "vector").mapInArrow(run, "tab int, axis int, key string, vector array<float>")
+    kind = vectors.schema["first"].dataType.simpleString()
+    return vectors.select("key", "first", "vector").mapInArrow(run, f"tab int, axis int, key string, first {kind}, vector array<float>")
+
+
+def best_pairs(q: np.ndarray, x: np.ndarray, order: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of ``q`` the ``number`` rows of ``x`` with the largest inner product: (row, place, score).
+
+    Equal scores go by ``order``. A matrix product rounds differently for each layout, so it
+    only finds what may be among the best; those are scored again, each in the same way.
+    """
+    rough = q @ x.T
+    edge = np.partition(rough, len(x) - number, axis=1)[:, len(x) - number]
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+    rows, places = np.nonzero(rough >= (edge - slack)[:, None])
+    scores = np.concatenate([(q[rows[i : i + 50_000]] * x[places[i : i + 50_000]]).sum(axis=1) for i in range(0, len(rows), 50_000)])
+    ranked = np.lexsort((order[places], -scores, rows))
+    rows, places, scores = rows[ranked], places[ranked], scores[ranked]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < number
+    return rows[kept], places[kept], scores[kept]
 
 
 def compare(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """The k best (query, key, score) of each query in each block that it looks into."""
+    """The k best (query, key, first, score) of each query in each block that it looks into."""
+    kind = index.schema["first"].dataType.simpleString()
 
     def best(asked: pa.Table, held: pa.Table) -> pa.Table:
-        q, x = (matrix(t.column("vector").combine_chunks()) if len(t) else np.zeros((0, 1)) for t in (asked, held))
-        number = min(k, len(x))
-        if not len(q) or not number:
-            return pa.table({"query": pa.array([], pa.string()), "key": pa.array([], pa.string()), "score": pa.array([], pa.float64())})
-        near = np.concatenate([np.argpartition(-(q[i : i + 256] @ x.T), number - 1, axis=1)[:, :number] for i in range(0, len(q), 256)])
-        rows = np.repeat(np.arange(len(q)), number)
-        scores = (q[rows] * x[near.ravel()]).sum(axis=1)
-        return pa.table({"query": asked.column("key").take(pa.array(rows)), "key": held.column("key").take(pa.array(near.ravel())), "score": scores})
+        number = min(k, len(held))
+        if not len(asked) or not number:
+            return pa.table({"query": asked.column("key").slice(0, 0), "key": held.column("key").slice(0, 0), "first": held.column("first").slice(0, 0), "score": pa.array([], pa.float64())})
+        q, x = (matrix(t.column("vector").combine_chunks()) for t in (asked, held))
+        order = np.unique(held.column("first").to_numpy(), return_inverse=True)[1]
+        parts = [(i, *best_pairs(q[i : i + 256], x, order, number)) for i in range(0, len(q), 256)]
+        rows, near = pa.array(np.concatenate([i + rows for i, rows, _, _ in parts])), pa.array(np.concatenate([places for _, _, places, _ in parts]))
+        return pa.table({"query": asked.column("key").take(rows), "key": held.column("key").take(near), "first": held.column("first").take(near), "score": np.concatenate([scores for *_, scores in parts])})
 
-    where = ("tab", "axis", "block")
-    return queries.groupBy(*where).cogroup(index.groupBy(*where)).applyInArrow(best, "query string, key string, score double")
+    where = ("tab", "axis", "block", "asking")
+    return queries.groupBy(*where).cogroup(index.groupBy(*where)).applyInArrow(best, f"query string, key string, first {kind}, score double")
 
 
 def top(rows: DataFrame, by: str, k: int, *order: str | F.Column) -> DataFrame:
@@ -110,19 +129,25 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int,
     rows = stage(spark, rows.where(F.size("vector") == F.lit(width or 0)).withColumn("key", same), "vectors")
     # A result shows at most k others of a set of equal vectors, besides the query itself.
     members = stage(spark, top(rows.select("key", "id", "vector").distinct(), "key", k + 1, "id"), "members")
-    kinds = members.where("rank = 1").select("key", "vector")
+    kinds = members.where("rank = 1").select("key", F.col("id").alias("first"), "vector")
     asking = rows.where("asks").select("key").distinct()
-    queries = kinds.join(asking, "key", "left_semi")
-    total = kinds.count()
-    blocks = max(1, round(total / (2 * (width or 1) * BLOCK_ROWS)))
-    in_block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    index = bucket_rows(kinds, TABLES, 1).select("*", in_block)
-    found = stage(spark, top(compare(bucket_rows(queries, TABLES, PROBES).select("*", every_block), index, k + 1).distinct(), "query", k + 1, F.desc("score"), "key"), "found")
+    queries = stage(spark, kinds.join(asking, "key", "left_semi"), "queries")
+    total, buckets = kinds.count(), 2 * (width or 1)
+
+    def split(count: int, name: str) -> tuple[F.Column, F.Column]:
+        """Blocks of an average bucket with ``count`` rows: a row's own one, and all of them."""
+        blocks = max(1, round(count / BLOCK_ROWS))
+        return F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias(name), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+
+    in_block, every_block = split(total // buckets, "block")
+    in_asking, every_asking = split(queries.count() * PROBES // buckets, "asking")
+    index = bucket_rows(kinds, TABLES, 1).select("*", in_block).select("*", every_asking)
+    asked = bucket_rows(queries, TABLES, PROBES).select("*", in_asking).select("*", every_block)
+    found = stage(spark, top(compare(asked, index, k + 1).distinct(), "query", k + 1, F.desc("score"), "first"), "found")
     enough = found.groupBy("query").count().where(F.col("count") >= min(k + 1, total)).select(F.col("query").alias("key"))
     short = queries.join(enough, "key", "left_anti")
-    rest = compare(bucket_rows(short, 1, 1 << 30).select("*", every_block), index.where("tab = 0"), k + 1)
-    near = found.select("query", "key", "score").join(short, found["query"] == short["key"], "left_anti").unionByName(rest)
+    rest = compare(bucket_rows(short, 1, 1 << 30).select("*", in_asking).select("*", every_block), index.where("tab = 0"), k + 1)
+    near = found.select("query", "key", "score").join(short, found["query"] == short["key"], "left_anti").unionByName(rest.drop("first"))
     # Back from sets of equal vectors to ids: k + 1 for each set of equal queries, then each query drops itself.
     shown = top(near.join(members.select("key", "id"), "key"), "query", k + 1, F.desc("score"), "id").drop("rank", "key")
     answers = rows.where("asks").select(F.col("id").alias("query_id"), F.col("key").alias("query")).distinct().join(shown, "query").where("id != query_id")
