@@ -48,6 +48,29 @@ def test_fx_stream_restart_and_new_file(spark, tmp_path):
     assert out3["USD"]["buying_transfer"] == Decimal("2.5000") and out3["USD"]["buying_sight_bill"] is None
 
 
+def test_a_batch_writes_changed_keys_only_and_can_be_replayed(spark, tmp_path):
+    """Made-up rows: the second batch brings an older row for one key and a newer one for another."""
+    landing, root, checkpoint = (str(tmp_path / name) for name in ("landing", "changes", "checkpoint"))
+
+    def run(*rows):
+        if rows:
+            spark.createDataFrame(rows, "key string, at int, value string").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("key string, at int, value string").parquet(landing)
+        ingest.follow_latest(stream, ["key"], ["at"], root, checkpoint)
+        return sorted(tuple(r) for r in spark.read.parquet(root).select("batch", "key", "value").collect())
+
+    first = run(("a", 5, "a5"), ("b", 5, "b5"), ("a", 4, "a4"))
+    assert first == [(0, "a", "a5"), (0, "b", "b5")]
+    second = run(("a", 1, "a1"), ("b", 6, "b6"), ("c", 1, "c1"))
+    assert second == [*first, (1, "b", "b6"), (1, "c", "c1")]
+    assert run() == second
+    # As if the job had stopped before it noted that the last batch was done.
+    commits = tmp_path / "checkpoint" / "commits"
+    for path in [commits / "1", commits / ".1.crc"]:
+        path.unlink(missing_ok=True)
+    assert run() == second
+
+
 def test_customs_stream_restates_across_batches(spark, tmp_path):
     from tests.test_literal_cases import CUSTOMS_COLS, customs_line
     from tidewater.plans import customs

@@ -1,16 +1,17 @@
 """Structured Streaming loads over landing folders.
 
 Each stream reads newly landed files (``trigger(availableNow=True)``, checkpointed, so a
-restart neither loses nor repeats a file) and folds every micro-batch into stored state
-with ``foreachBatch``. Batch effects are written as a new version named after the batch id
-(overwrite mode), so a micro-batch replayed after a failure rewrites the same version
-instead of applying twice. The stored results are order-independent: they equal the batch
-jobs over all files, whatever order the files arrive in.
+restart neither loses nor repeats a file). What is in force for each key is kept in Spark's
+keyed state store, and a micro-batch writes only the keys that it changed, so total work
+follows the input. Its rows go to a folder named after the batch id: a batch replayed after
+a failure writes that folder again instead of applying twice. The results don't depend on
+the order in which files arrive; they equal the batch jobs over all files.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,29 +22,37 @@ from tidewater.operators.storage import table_exists
 from tidewater.plans import customs, exports, fx
 
 
-def _version(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"version={batch_id}")
+def _batch_folder(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch={batch_id}")
 
 
-def _final_state(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """The newest version of a state table (listed by Spark, so any shared file system works)."""
-    if not table_exists(spark, root):
-        return None
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).drop("version")
+def _changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that the batches of a stream have written, with their ``batch``."""
+    reader = spark.read.schema(f"{schema}, batch bigint")
+    return reader.parquet(root) if table_exists(spark, root) else spark.createDataFrame([], f"{schema}, batch bigint")
 
 
-def _latest_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """State as of the previous batch (empty before the first)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version(root, batch_id - 1))
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    query = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def follow_latest(stream: DataFrame, keys: Sequence[str], order: Sequence[str], root: str, checkpoint: str) -> None:
+    """Keep the last row per key by ``order``, and write each key whose last row changes.
+
+    The state store holds one row for each key. Spark hands on every key with new input;
+    those whose last row came with an earlier batch are unchanged and are not written.
+    """
+    values = [c for c in stream.columns if c not in keys]
+    arrived = stream.withColumn("arrived", F.current_timestamp())  # the same within a batch
+    last = F.max_by(F.struct(*values, "arrived"), F.struct(*order)).alias("last")
+    latest = arrived.groupBy(*keys).agg(last, F.max("arrived").alias("seen"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.where("last.arrived = seen").select(*keys, *[f"last.{c}" for c in values])
+        changed.write.mode("overwrite").parquet(_batch_folder(root, batch_id))
+
+    _run(latest, write, checkpoint, "update")
 
 
 # ---------------------------------------------------------------- monthly rate files
@@ -59,33 +68,26 @@ def fx_monthly_stream(
 ) -> DataFrame:
     """Stream monthly wide rate files into the daily rate fact.
 
-    State: per (date, currency) the winning monthly row with its (source_file, line_no),
-    so a later file always beats an earlier one regardless of arrival. One audit row per
-    file is written per batch. Returns the fact: history with the winners laid over it.
+    Per (date, currency) the last monthly row by (source_file, line_no) is in force, so a
+    later file always beats an earlier one regardless of arrival. Each file gets one audit
+    row. Returns the fact: history with those rows laid over it.
     """
     state_root = os.path.join(work, "fx_overrides")
     audit_root = os.path.join(work, "fx_monthly_audit")
-    known = currencies.select("currency_code")
+    landed = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    rows = fx.monthly_rows(landed).join(currencies.select("currency_code"), "currency_code", "left_semi")
+    follow_latest(rows, fx.FX_KEY, ["source_file", "line_no"], state_root, os.path.join(work, "fx_monthly_checkpoint"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = fx.monthly_rows(batch).join(known, "currency_code", "left_semi")
-        prev = _latest_version(spark, state_root, batch_id, _FX_OVERRIDE_SCHEMA)
-        both = prev.unionByName(rows.select(*prev.columns))
-        winners = last_per_key(both, fx.FX_KEY, ["source_file", "line_no"], [*fx.RATES, "source_file", "line_no"])
-        winners.write.mode("overwrite").parquet(_version(state_root, batch_id))
-        audit = batch.groupBy("source_file").agg(
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        files = batch.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.min(fx.parse_dmy("rate_date")).alias("period_start"),
             F.max(fx.parse_dmy("rate_date")).alias("period_end"),
-        ).withColumn("dataset_name", F.lit("fx_monthly")).withColumn("status", F.lit("SUCCESS"))
-        audit.write.mode("overwrite").parquet(os.path.join(audit_root, f"batch={batch_id}"))
+        )
+        files.select("*", F.lit("fx_monthly").alias("dataset_name"), F.lit("SUCCESS").alias("status")).write.mode("overwrite").parquet(_batch_folder(audit_root, batch_id))
 
-    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    _run(stream, handle, os.path.join(work, "fx_monthly_checkpoint"))
-    winners = _final_state(spark, state_root, _FX_OVERRIDE_SCHEMA)
-    if winners is None:
-        return history_fact
-    return upsert_overwrite(history_fact, winners, fx.FX_KEY, fx.RATES, ["source_file", "line_no"])
+    _run(landed.select("source_file", "rate_date"), audit, os.path.join(work, "fx_monthly_audit_checkpoint"))
+    return upsert_overwrite(history_fact, _changes(spark, state_root, _FX_OVERRIDE_SCHEMA), fx.FX_KEY, fx.RATES, ["source_file", "line_no"])
 
 
 # ---------------------------------------------------------------- export answers
@@ -93,35 +95,14 @@ def fx_monthly_stream(
 
 def export_response_stream(spark: SparkSession, landing: str, raw_schema, work: str, files_per_batch: int = 256) -> DataFrame:
     """Stream landed export answers; per request the last valid answer by (received_at,
-    response_id) stays in force, kept by a streaming aggregation in the state store.
-
-    The micro-batch output (update mode) is upserted into a stored table of answers in
-    force; the facts are derived from it.
-    """
-    answers_root = os.path.join(work, "export_answers_in_force")
+    response_id) is in force, and the facts are derived from it."""
+    root = os.path.join(work, "export_answers_in_force")
     stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    valid = stream.filter(F.col("feed") == "export_api").withColumn("kind", exports.body_kind("body"))
-    valid = valid.filter(exports.valid_answer(F.col("kind")))
-    key = ["request_year", "request_month", "hs_code"]
-    in_force = valid.groupBy(*key).agg(
-        F.max_by(F.struct("received_at", "response_id", "body"), F.struct("received_at", "response_id")).alias("a")
-    ).select(*key, "a.received_at", "a.response_id", "a.body")
+    valid = stream.filter((F.col("feed") == "export_api") & exports.valid_answer(exports.body_kind("body")))
+    key, order = ["request_year", "request_month", "hs_code"], ["received_at", "response_id"]
+    follow_latest(valid.select(*key, *order, "body"), key, order, root, os.path.join(work, "export_answers_checkpoint"))
     schema = "request_year int, request_month int, hs_code string, received_at timestamp, response_id bigint, body string"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, answers_root, batch_id, schema)
-        merged = last_per_key(prev.unionByName(batch.select(*prev.columns)), key, ["received_at", "response_id"])
-        merged.write.mode("overwrite").parquet(_version(answers_root, batch_id))
-
-    query = (
-        in_force.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(work, "export_answers_checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    answers = _final_state(spark, answers_root, schema)
-    if answers is None:
-        answers = spark.createDataFrame([], schema)
+    answers = last_per_key(_changes(spark, root, schema).drop("batch"), key, order)
     return exports.nonzero_rows(answers).select(*exports.FACT_KEY, *exports.MEASURES)
 
 
@@ -136,11 +117,10 @@ _CUSTOMS_STATE = [
 def customs_new_file_stream(spark: SparkSession, landing: str, raw_schema, work: str, files_per_batch: int = 8) -> DataFrame:
     """Stream newly landed customs files; each restates its period scope.
 
-    State: the accepted lines of every file seen (re-delivered files replace their own
-    lines, so a replayed batch cannot duplicate them). After each batch the restatement is
-    recomputed over the stored lines, which the file-sized scope table keeps cheap. A file
-    re-landed under a known name is not re-read by the file source; such restatements go
-    through the changed-file sync instead.
+    Each batch stores the accepted lines of its own files only; the restatement is worked
+    out over the stored lines, which the file-sized scope table keeps cheap. A file delivered
+    again in another place replaces its own lines. A file re-landed under a known name is not
+    re-read by the file source; such restatements go through the changed-file sync instead.
     """
     state_root = os.path.join(work, "customs_lines_state")
     schema = ", ".join(f"{c} {t}" for c, t in [
@@ -151,15 +131,12 @@ def customs_new_file_stream(spark: SparkSession, landing: str, raw_schema, work:
     ])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = customs.accepted(customs.mapped_lines(batch)).select(*_CUSTOMS_STATE)
-        prev = _latest_version(spark, state_root, batch_id, schema)
-        kept = prev.join(incoming.select("source_file").distinct(), "source_file", "left_anti")
-        kept.unionByName(incoming).write.mode("overwrite").parquet(_version(state_root, batch_id))
+        customs.accepted(customs.mapped_lines(batch)).select(*_CUSTOMS_STATE).write.mode("overwrite").parquet(_batch_folder(state_root, batch_id))
 
     stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     _run(stream, handle, os.path.join(work, "customs_checkpoint"))
-    lines = _final_state(spark, state_root, schema)
-    if lines is None:
-        lines = spark.createDataFrame([], schema)
+    stored = _changes(spark, state_root, schema)
+    newest = stored.groupBy("source_file").agg(F.max("batch").alias("batch"))
+    lines = stored.join(newest, ["source_file", "batch"], "left_semi").drop("batch")
     restated = customs.restate(lines.withColumn("reject_reason", F.lit(None).cast("string")).withColumn("dataset_id", F.lit("")))
     return restated.select("fact", "source_file", "line_no", "period_date", "trade_type", "hs_code", "value_thb")
