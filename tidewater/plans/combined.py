@@ -102,15 +102,20 @@ def with_broken_rules(facts: DataFrame, members: DataFrame, key: str) -> DataFra
     return joined.withColumn("broken_rules", rules).drop("_member")
 
 
-def checked_facts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The price, exchange-rate and export facts with the rules that each row breaks."""
+def facts_to_check(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame, str]]:
+    """The price, exchange-rate and export facts, each with its members and their key."""
     return {
-        "price": with_broken_rules(prices.load_backfill_fact(spark, folder), prices.load_product_dimension(spark, folder), "product_id"),
-        "fx": with_broken_rules(fx.load_history_fact(spark, folder), fx.load_currency_dimension(spark, folder), "currency_code"),
-        "export": with_broken_rules(exports.load_history_facts(spark, folder), tariffs.load_hs11_dimension(spark, folder), "hs_11_code"),
+        "price": (prices.load_backfill_fact(spark, folder), prices.load_product_dimension(spark, folder), "product_id"),
+        "fx": (fx.load_history_fact(spark, folder), fx.load_currency_dimension(spark, folder), "currency_code"),
+        "export": (exports.load_history_facts(spark, folder), tariffs.load_hs11_dimension(spark, folder), "hs_11_code"),
     }
 
 
+def checked_facts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The price, exchange-rate and export facts with the rules that each row breaks."""
+    return {name: with_broken_rules(*parts) for name, parts in facts_to_check(spark, folder).items()}
+
+
 def rejected_facts(checked: dict[str, DataFrame]) -> DataFrame:
     """One row per fact row and broken rule, over all facts of ``checked_facts``."""
     columns = {"price": ("price_date", "product_id"), "fx": ("rate_date", "currency_code"), "export": ("export_date", "country_code")}

@@ -11,13 +11,13 @@ import datetime as dt
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import add_missing_columns, insert_if_absent, is_void, upsert_coalesce, upsert_overwrite
 from tidewater.operators.storage import append_rows, compact, merge_into, overwrite_partitions, stage, table_exists, write_table
-from tidewater.plans import countries, customs, exports, prices
+from tidewater.plans import combined, countries, customs, exports, prices
 from tidewater.sources.folders import dataset_rows
 from tidewater.sources.tables import read_table
 
@@ -78,7 +78,8 @@ def load_export_history(spark: SparkSession, folder: str, warehouse: str, cutoff
     write_table(staged, dim_path, mode="overwrite")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        stored = stored.select(*[F.col(c).cast(t).alias(c) for c, t in EXPORT_FACT_COLUMNS])
+        # Facts without a country or code match nothing; the history brings them all again.
+        stored = stored.dropna(subset=exports.FACT_KEY).select(*[F.col(c).cast(t).alias(c) for c, t in EXPORT_FACT_COLUMNS])
         out = upsert_overwrite(stored, batch, exports.FACT_KEY, exports.MEASURES, exports.FACT_KEY, ACC_DEFAULTS)
         # Partition columns follow the key's date, also for inserted keys.
         return out.withColumn("export_year", F.year("export_date")).withColumn("export_month", F.month("export_date"))
@@ -478,3 +479,110 @@ def backup_hs11_dimension(spark: SparkSession, folder: str, path: str) -> DataFr
     dim = tariffs.load_hs11_dimension(spark, folder)
     write_csv_extract(dim, path, ["hs_11_code"])
     return dim
+
+
+# ---------------------------------------------------------------- checked facts, members and extracts
+
+def store_checked_facts(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Store facts that keep their tables' rules apart from those that don't; returns the counts.
+
+    Each table below ``checked_facts`` has a part ``accepted=true`` and a part
+    ``accepted=false`` with the broken rules. Rows are counted on their way through the one
+    write, before the check and after it, and a difference stops the load.
+    """
+    counts = []
+    for name, (facts, members, key) in combined.facts_to_check(spark, folder).items():
+        before, after = Observation(f"{name} facts"), Observation(f"{name} facts checked")
+        checked = combined.with_broken_rules(facts.observe(before, F.count(F.lit(1)).alias("facts")), members, key)
+        good = F.size("broken_rules") == 0
+        checked = checked.withColumn("accepted", good).observe(after, F.count_if("accepted").alias("stored"), F.count_if(~F.col("accepted")).alias("rejected"))
+        write_table(checked, os.path.join(warehouse, "checked_facts", name), ["accepted"], mode="overwrite")
+        row = (name, before.get["facts"], after.get["stored"], after.get["rejected"])
+        if row[1] != row[2] + row[3]:
+            raise RuntimeError(f"{row[1]} {name} facts became {row[2]} stored and {row[3]} rejected ones")
+        counts.append(row)
+    return spark.createDataFrame(counts, "fact string, facts bigint, stored bigint, rejected bigint")
+
+
+def load_tariff_members(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Upsert the 11-digit tariff dimension, all columns, and keep a CSV backup; returns it."""
+    path, key = os.path.join(warehouse, "dim_hs11_code"), ["hs_11_code"]
+    members = stage(spark, backup_hs11_dimension(spark, folder, os.path.join(warehouse, "dim_hs11_code_backup")), "dim_hs11_code")
+    update_members(spark, path, members, lambda stored, new: upsert_overwrite(stored, new, key, [c for c in new.columns if c not in key], key))
+    return spark.read.parquet(path)
+
+
+def load_country_members(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Upsert the customs country dimension, all columns; returns it.
+
+    A table from before some columns were declared gets them first.
+    """
+    path, key = os.path.join(warehouse, "dim_country"), ["country_code"]
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return upsert_overwrite(add_missing_columns(stored, countries.COUNTRY_COLUMNS), new, key, [c for c in new.columns if c not in key], key)
+
+    update_members(spark, path, countries.load_country_dimension(spark, folder), merge)
+    return spark.read.parquet(path)
+
+
+def load_import_extract(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Bring the stored import extract up to date with the landed answers; returns its rows.
+
+    The extract is stored by month: first its rows, then the answers that they come from,
+    which mark the month as finished (``import_answers``). While an answer in force lacks its
+    mark, the whole month is replaced, so a run that broke off anywhere is made good by the
+    next one and no row is stored twice.
+    """
+    path, marks = os.path.join(warehouse, "import_extract"), os.path.join(warehouse, "import_answers")
+    responses = read_table(spark, folder, "landed_responses")
+    answers = exports.answers_in_force(responses, "import_api", ["attempt", "received_at", "response_id"])
+    answered = answers.where(F.col("request_month").between(1, 12)).select("hs_code", "response_id", F.make_date("request_year", "request_month", F.lit(1)).alias("import_date"))
+    answered = stage(spark, answered.where("import_date is not null"), "import_answers")
+    pending = answered if not table_exists(spark, marks) else answered.join(spark.read.parquet(marks), ["import_date", "hs_code", "response_id"], "left_anti")
+    months = stage(spark, pending.select("import_date").distinct(), "import_months")
+    if not months.isEmpty():
+        rows = stage(spark, exports.import_monthly_extract(spark, folder).join(months, "import_date", "left_semi"), "import_rows")
+        without = months.join(rows, "import_date", "left_anti") if table_exists(spark, path) else None
+        overwrite_partitions(spark, rows, path, ["import_date"], without)
+        overwrite_partitions(spark, answered.join(months, "import_date", "left_semi"), marks, ["import_date"])
+    # Answers without any trade leave no file.
+    return spark.read.parquet(path) if table_exists(spark, path) else exports.import_monthly_extract(spark, folder).limit(0)
+
+
+def refresh_export_warehouse(spark: SparkSession, folder: str, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the export history, then every landed monthly answer over it; returns the fact.
+
+    Countries are stored before the facts, requests without a valid answer go to the failure
+    ledger once, and each answered month gets one audit row, PARTIAL if failures remain.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fact_path = os.path.join(warehouse, "fact_food_export")
+    load_export_history(spark, folder, warehouse, now=now)
+    responses = read_table(spark, folder, "landed_responses")
+    batch = exports.monthly_ingest_rows(responses).where("export_date is not null and hs_11_code is not null").withColumn("_o", F.lit(0))
+    batch = stage(spark, batch.withColumns({"export_year": F.year("export_date"), "export_month": F.month("export_date")}), "export_answers")
+    dim_path = os.path.join(warehouse, "dim_country_export")
+    unseen = countries.inferred_members(spark.read.parquet(dim_path), batch, exports.api_facts_with_position(responses))
+    update_members(spark, dim_path, add_missing_columns(unseen, countries.EXPORT_COUNTRY_COLUMNS), lambda stored, new: insert_if_absent(stored, new, ["country_code"], ["country_code"]))
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        out = upsert_overwrite(stored.select(*[F.col(c).cast(t).alias(c) for c, t in EXPORT_FACT_COLUMNS]), incoming, exports.FACT_KEY, exports.MEASURES, ["_o"], ACC_DEFAULTS)
+        return out.withColumns({"export_year": F.year("export_date"), "export_month": F.month("export_date")})
+
+    merge_into(spark, fact_path, batch, EXPORT_PARTITIONS, merge)
+    outcomes = exports.request_outcomes(responses).where("request_year is not null and request_month between 1 and 12 and hs_code is not null")
+    outcomes = stage(spark, outcomes.select("hs_code", F.col("request_year").cast("int").alias("year"), F.col("request_month").cast("int").alias("month"), F.col("first_valid_attempt").isNull().alias("failed")), "export_outcomes")
+    # A request fails once, however often it is looked at: the ledger takes the answers' time, not this run's.
+    last_try = responses.where("feed = 'export_api'").groupBy("hs_code", F.col("request_year").cast("int").alias("year"), F.col("request_month").cast("int").alias("month")).agg(F.max("received_at").alias("failed_at"))
+    failures = outcomes.where("failed").join(last_try, ["hs_code", "year", "month"]).select(F.lit("export_api").alias("feed"), "year", "month", "hs_code", F.lit("no valid answer").alias("error_msg"), "failed_at")
+    record_failures(spark, failures, warehouse)
+
+    loaded = batch.groupBy(F.col("export_year").alias("year"), F.col("export_month").alias("month")).agg(F.count(F.lit(1)).alias("total_rows"))
+    by_month = outcomes.groupBy("year", "month").agg(F.bool_or("failed").alias("failed")).join(loaded, ["year", "month"], "left")
+    audit = by_month.select(
+        F.format_string("%04d-%02d", "year", "month").alias("file_or_source"), F.col("year").alias("period_year"), F.col("month").alias("period_month"),
+        F.coalesce("total_rows", F.lit(0)).alias("total_rows"), F.when(F.col("failed"), "PARTIAL").otherwise("SUCCESS").alias("status"),
+    )
+    append_rows(_audit_row(audit, dataset_name="export_monthly", ingested_at=now), os.path.join(warehouse, "data_ingestion_log"))
+    return spark.read.parquet(fact_path)
