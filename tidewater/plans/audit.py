@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import with_known_size
 from tidewater.sources.tables import read_table
 
 
@@ -101,15 +102,16 @@ def orphan_count(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> Dat
 
 def orphan_fact_count(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan fact rows per fact and key."""
-    from pyspark.sql import functions as G
-
     from tidewater.plans import countries, customs, exports, prices
 
-    mapped = customs.load_mapped_lines(spark, folder)
-    hs_fact = customs.country_facts(mapped).select(G.concat("hs_code", "stat_code").alias("hs_11_code"))
+    # The lines are conformed once, down to a row for each code; fact and dimension both use that.
+    codes = customs.accepted(customs.load_mapped_lines(spark, folder), "country").groupBy("fact", "reject_reason", "hs_code", "stat_code").agg(F.count(F.lit(1)).alias("rows"))
+    codes = with_known_size(codes)
+    members = customs.hs_dimension(read_table(spark, folder, "hs_master"), codes).select("hs_11_code")
+    unknown = codes.withColumn("hs_11_code", F.concat("hs_code", "stat_code")).join(members, "hs_11_code", "left_anti")
     checks = [
         ("price_product", orphan_count(prices.load_backfill_fact(spark, folder), "product_id", prices.load_product_dimension(spark, folder), "product_id")),
-        ("customs_hs", orphan_count(hs_fact, "hs_11_code", customs.hs_dimension(read_table(spark, folder, "hs_master"), mapped), "hs_11_code")),
+        ("customs_hs", unknown.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans"))),
         ("export_country", orphan_count(exports.load_history_facts(spark, folder), "country_code", countries.load_country_dimension(spark, folder), "country_code")),
     ]
     out = None

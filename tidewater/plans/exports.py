@@ -33,16 +33,15 @@ TYPE_TO_MEASURE = {"quantity": "quantity", "value_usd": "value_usd", "value_baht
 # ---------------------------------------------------------------- history feed
 
 
-def history_facts(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Pivot the long export history (one line per measure) into monthly facts.
+def history_lines(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Conformed lines of the long export history that become facts.
 
-    Lines are filtered *before* the pivot (bad code or date, before ``cutoff``, unknown
-    type, non-positive or non-numeric value); repeated lines are summed. The pivot is a
-    hash aggregate with a fixed value list, so a hot country is combined map-side.
+    Left out are lines with a bad country or date, from before ``cutoff``, of an unknown type
+    or with a value that is no number above zero.
     """
     kind = F.lower(strip("type"))
     measure = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in TYPE_TO_MEASURE.items()])
-    rows = trade_long.select(
+    return trade_long.select(
         F.upper(blank_to_null("country_code")).alias("country_code"),
         zero_fill("hs_11_digit", 11).alias("hs_11_code"),
         parse_iso_prefix("date").alias("export_date"),
@@ -55,6 +54,15 @@ def history_facts(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFr
         & F.col("measure").isNotNull()
         & (F.col("value") > 0)
     )
+
+
+def history_facts(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Pivot the long export history (one line per measure) into monthly facts.
+
+    Lines are filtered *before* the pivot; repeated lines are summed. The pivot is a hash
+    aggregate with a fixed value list, so a hot country is combined map-side.
+    """
+    rows = history_lines(trade_long, cutoff)
     # A fixed-value pivot as conditional sums: one aggregate, one shuffle (``pivot`` would
     # plan a second aggregate and exchange).
     pivoted = rows.groupBy(*FACT_KEY).agg(*[F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES])
@@ -68,9 +76,11 @@ def history_facts(trade_long: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFr
     )
 
 
+HISTORY_COLUMNS = ["country_code", "hs_11_digit", "type", "value", "date"]
+
+
 def load_history_facts(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    cols = ["country_code", "hs_11_digit", "type", "value", "date"]
-    return history_facts(read_table(spark, folder, "trade_export_long", cols), cutoff)
+    return history_facts(read_table(spark, folder, "trade_export_long", HISTORY_COLUMNS), cutoff)
 
 
 def export_history_load(spark: SparkSession, folder: str) -> DataFrame:
