@@ -277,3 +277,10 @@ def test_entities_in_cells(spark):
     }
     cells = spark.createDataFrame([(c,) for c in cases], "c string")
     assert {r["c"]: r["text"] for r in cells.select("c", payloads.html_cell_text(F.col("c")).alias("text")).collect()} == cases
+
+
+def test_buddhist_labels_read_back(spark):
+    from tidewater.functions.dates import buddhist_label
+
+    days = spark.createDataFrame([(dt.date(2026, 9, 1),), (dt.date(2024, 2, 29),)], "d date")
+    assert [r[0] for r in days.select(buddhist_label("d")).collect()] == ["01/09/2569", "29/02/2567"]
