@@ -74,7 +74,7 @@ class TextEncoder:
     def learn(self, stretches: set[str]) -> None:
         """Tokenise new stretches; a word that is known from elsewhere is not encoded again."""
         # A capital I with a dot ends in a mark once it is small, which what follows it may join.
-        halves = {s: m.groups() for s in stretches if "\u0130" not in s and (m := WORD_AND_REST.fullmatch(s)) and not (self.composes and not is_normalized("NFC", s))}
+        halves = {s: m.groups() for s in stretches if (m := WORD_AND_REST.fullmatch(s)) and not (self.drops_space and "\u0130" in s) and not (self.composes and not is_normalized("NFC", s))}
         new = {x for pair in halves.values() for x in pair}.union(stretches - halves.keys()).difference(self.known)
         # Plain words, each one unit to the encoder, go through it in a single text.
         words = [s for s in new if s.isalpha()] if self.drops_space else [s for s in new if s[0] == " " and s[1:].isalpha()]
