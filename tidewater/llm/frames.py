@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Characters (or bytes) of text that a Python worker handles at once.
 BATCH_CHARS = 1_000_000
@@ -34,7 +35,7 @@ def in_pieces(batches: Iterator[pa.RecordBatch], size_of: str = "text", most: in
             start = stop
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, size_of: str = "text") -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, size_of: str = "text") -> DataFrame:
     """Apply ``step`` to every piece of every partition; the result has the given schema."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.frames import columns, map_batches
 from tidewater.operators.storage import stage
@@ -95,6 +97,16 @@ def drop_bitmaps(spark: SparkSession, docs: DataFrame, min_chars: int, min_docs:
     return places.mapInArrow(lambda batches: (step(b) for b in batches if b.num_rows), f"doc {kind}, dropped binary")
 
 
+def cut_lines(text: bytes, packed: bytes | None) -> tuple[bytes, int, int]:
+    """A text without the lines of its bitmap, its number of lines and how many of them went."""
+    lines = text.split(b"\n")
+    if packed is None:
+        return text, len(lines), 0
+    bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))[: len(lines)].tolist()
+    kept = [x for x, dropped in zip_longest(lines, bits, fillvalue=0) if not dropped]
+    return b"\n".join(kept), len(lines), len(lines) - len(kept)
+
+
 def keep_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Apply bitmaps: rows (doc, n_lines, n_dropped, kept), one for each row of ``docs``."""
 
@@ -102,15 +114,33 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text
         ids, texts, maps = columns(batch, "doc", "text", "dropped")
         total, gone, kept = [], [], []
         for text, packed in zip(texts.cast(pa.binary()).to_pylist(), maps.to_pylist(), strict=True):
-            lines = (text or b"").split(b"\n")
-            total.append(len(lines))
-            if packed is not None:
-                bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8), count=None)[: len(lines)].tolist()
-                lines = [x for x, dropped in zip(lines, bits + [0] * (len(lines) - len(bits)), strict=True) if not dropped]
-            gone.append(total[-1] - len(lines))
-            kept.append(b"\n".join(lines))
+            left, n_lines, n_dropped = cut_lines(text or b"", packed)
+            total.append(n_lines)
+            gone.append(n_dropped)
+            kept.append(left)
         return pa.record_batch([ids, pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc", "n_lines", "n_dropped", "kept"])
 
     joined = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(bitmaps, "doc", "left")
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(joined, step, f"doc {kind}, n_lines long, n_dropped long, kept string")
+
+
+def without_dropped_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the dropped lines taken out of every text.
+
+    Each row stays one row, whatever its id, and all other columns keep names and values. A
+    null text stays null, and so does any text that loses nothing.
+    """
+    at = docs.columns.index(text_col)
+    names = [f"c{i}" for i in range(len(docs.columns))]  # own names, so none can clash
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, docs.schema, strict=True)])
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, maps = columns(batch, names[at], "dropped")
+        kept = [text if packed is None or text is None else cut_lines(text, packed)[0] for text, packed in zip(texts.cast(pa.binary()).to_pylist(), maps.to_pylist(), strict=True)]
+        own = columns(batch, *names)
+        own[at] = pa.array(kept, pa.binary()).cast(pa.string())
+        return pa.record_batch(own, names)
+
+    joined = docs.toDF(*names).join(bitmaps, F.col(names[docs.columns.index(id_col)]) == F.col("doc"), "left")
+    return map_batches(joined.drop("doc"), step, schema, names[at]).toDF(*docs.columns)
