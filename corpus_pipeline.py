@@ -4,6 +4,10 @@ Every stage takes the documents its predecessor kept and returns those that it k
 the columns of ``documents``; the last one returns the place of each document piece in the
 training sequences. Between stages the documents are stored, so a stage can be run again
 alone and lost executors cost no more than their own tasks.
+
+Documents are dropped by their id. Rows that share an id go together, and only if none of
+them is worth keeping; a benchmark passage in one of them drops them all. Rows without an id
+stay to the end. Other columns than ``doc_id``, ``text`` and ``lang`` are carried along.
 """
 
 from __future__ import annotations
@@ -23,21 +27,26 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     Without any labelled document no language has a name, but texts with letters stay.
     """
     found = language.identify(docs.select("doc_id", "text"), language.train(docs))
-    rejected = found.where(F.col("n_words") == 0).select("doc_id")
+    rejected = found.groupBy("doc_id").agg(F.max("n_words").alias("most")).where("most = 0")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that ten or more documents share out of every text."""
-    kept = lines.keep_lines(docs, lines.drop_bitmaps(spark, docs, 1, queries.LINE_DOCS)).where("n_dropped > 0").select(F.col("doc").alias("doc_id"), F.col("kept").alias("_kept"))
-    text = F.coalesce("_kept", "text")
-    return docs.join(kept, "doc_id", "left").withColumn("n_chars", F.coalesce(F.char_length("_kept").cast("long"), "n_chars")).withColumn("text", text).select(docs.columns)
+    """Take lines that ten or more documents share out of every text.
+
+    ``n_chars``, where there is such a column, follows the new text.
+    """
+    kept = lines.without_dropped_lines(docs, lines.drop_bitmaps(spark, docs, 1, queries.LINE_DOCS))
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every near-duplicate group."""
     groups = simhash.near_duplicate_groups(spark, docs, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    later = groups.groupBy("doc_id").agg(F.max("component_id").alias("highest")).where("highest < doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
