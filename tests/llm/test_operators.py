@@ -261,6 +261,25 @@ def test_archives_keep_one_copy(spark, tmp_path):
     assert bytes(rows["<urn:capture:1>"]["payload"]).decode() == pages[0][2] and len(rows) == len(pages)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "a", "first"), (2, "b", "first"), (2, "c", "second"), (2, "c", "second"), (None, "d", "first")]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string"), str(tmp_path / "w"))
+    rows = sorted((r["url"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"]).decode()) for r in warc.read_archives(spark, str(tmp_path / "w")).collect())
+    assert rows == [("a", "response", None, "first"), ("b", "revisit", "<urn:capture:1>", None), *[("c", "response", None, "second")] * 2, ("d", "response", None, "first")]
+
+
+def test_archives_are_split_by_size(spark, tmp_path):
+    """Random letters, which hardly compress, in files of about 50 KB; and an empty table."""
+    draw = np.random.default_rng(3)
+    pages = spark.createDataFrame([(i, "u", draw.integers(97, 123, 9000, dtype=np.uint8).tobytes().decode()) for i in range(90)], "id long, url string, payload string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "w"), file_bytes=50_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").rglob("part-*")]
+    assert len(sizes) >= 9 and max(sizes) < 60_000
+    assert {r["record_id"] for r in warc.read_archives(spark, str(tmp_path / "w")).collect()} == {f"<urn:capture:{i}>" for i in range(90)}
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_reader_salvages_damaged_archives():
     """The archive is made up and damaged on purpose."""
     record = lambda n: f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{n}>\r\nContent-Length: 5\r\n\r\nabcd{n}\r\n\r\n".encode()
@@ -297,7 +316,7 @@ def test_damage_costs_one_written_record(spark, tmp_path):
     pages = [(i, "http://a", f"page {i} " * 50) for i in range(40)] + [(40, "http://b", "long" * 4_300_000)]
     warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), str(tmp_path / "w"))
     lost = 0
-    for file in (tmp_path / "w").glob("part-*"):
+    for file in (tmp_path / "w").rglob("part-*"):
         data = bytearray(file.read_bytes())
         gzip.decompress(data)
         whole = list(warc.salvage(bytes(data)))
@@ -305,7 +324,7 @@ def test_damage_costs_one_written_record(spark, tmp_path):
         data[whole[len(whole) // 2].start + 40] ^= 255
         lost += len(whole) - sum(isinstance(x, warc.Record) for x in warc.salvage(bytes(data)))
         assert len({x.start for x in whole}) == len(whole)
-    assert lost == len(list((tmp_path / "w").glob("part-*")))
+    assert lost == len(list((tmp_path / "w").rglob("part-*")))
 
 
 def test_packing_places_every_piece_once(spark, docs, texts, empty):

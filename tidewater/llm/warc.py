@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import columns, map_batches
+from tidewater.llm.frames import columns, in_pieces
 
 END = "\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+# A new file starts after so many records or compressed bytes, so one file fits into memory.
 RECORDS_PER_FILE = 5000
+FILE_BYTES = 64 << 20
 CHUNK = 1 << 16
 GZIP = 31  # zlib's window bits for gzip members
 # Digits of base 32 as SQL's conv() writes them, and as archives do.
@@ -47,32 +49,44 @@ def one_line(text: Column) -> Column:
     return F.translate(text.cast("string"), "\r\n", "")
 
 
-def compress_records(records: DataFrame) -> DataFrame:
-    """Each ``value`` as a gzip member without its last byte, which is zero.
+def compress_records(records: DataFrame, file_bytes: int) -> DataFrame:
+    """Each ``value`` as a gzip member without its last byte, which is zero, and its ``volume``.
 
     A text writer needs a line separator, and that byte serves as one. It is the highest of
-    the record's size, so after a record of 16 MB or more an empty member provides it.
+    the record's size, so after a record of 16 MB or more an empty member provides it. A task
+    opens a new volume once the last one holds ``file_bytes``.
     """
     empty = zlib.compress(b"", wbits=GZIP)
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        members = [zlib.compress(x.as_buffer(), wbits=GZIP) for x in columns(batch, "value")[0].cast(pa.binary())]
-        return pa.record_batch([pa.array([(m if m[-1] == 0 else m + empty)[:-1] for m in members], pa.binary())], ["value"])
-
-    return map_batches(records, step, "value binary", "value").select(F.col("value").cast("string"))
-
-
-def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume, held = 0, 0
+        for batch in in_pieces(batches, "value"):
+            members, volumes = [], []
+            for record in columns(batch, "value")[0].cast(pa.binary()):
+                member = zlib.compress(record.as_buffer(), wbits=GZIP)
+                members.append((member if member[-1] == 0 else member + empty)[:-1])
+                if held >= file_bytes:
+                    volume, held = volume + 1, 0
+                held += len(members[-1])
+                volumes.append(volume)
+            yield pa.record_batch([pa.array(members, pa.binary()), pa.array(volumes, pa.int32())], ["value", "volume"])
+
+    return records.mapInArrow(run, "value binary, volume int").select(F.col("value").cast("string"), "volume")
+
+
+def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Write (id, url, payload) rows as WARC files under ``path``.
 
     A null payload is empty. Of payloads of at least ``min_payload`` bytes that are equal,
-    the one with the smallest id is stored. A row without an id is stored in full.
+    the one with the smallest id is stored. A row without an id is stored in full, and rows
+    that share an id keep their own payloads. No file holds more than ``file_bytes`` and one
+    record.
     """
     rows = pages.select("id", "url", F.coalesce("payload", F.lit("")).alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
     first = rows.where((F.octet_length("payload") >= min_payload) & F.col("id").isNotNull()).groupBy("digest").agg(F.min("id").alias("origin"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
     # Only ids and digests meet here; the payloads stay out of the join of equal pages.
-    later = rows.select("id", "digest", F.octet_length("payload").alias("bytes")).join(first, "digest").where((F.col("id") > F.col("origin")) & (F.col("bytes") >= min_payload)).select("id", "origin").distinct()
-    marked = rows.join(later, "id", "left")
+    later = rows.select("id", "digest", F.octet_length("payload").alias("bytes")).join(first, "digest").where((F.col("id") > F.col("origin")) & (F.col("bytes") >= min_payload)).select("id", "digest", "origin").distinct()
+    marked = rows.join(later, ["id", "digest"], "left")
     revisit = F.col("origin").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit(END))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
@@ -89,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, date: str
         F.lit(END),
     )
     records = marked.withColumn("block", block).select(F.concat(header, "block", F.lit(END)).alias("value"))
-    compress_records(records).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    compress_records(records, file_bytes).write.partitionBy("volume").option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 @dataclass
