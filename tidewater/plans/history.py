@@ -9,7 +9,9 @@ from tidewater.functions.codes import zero_fill
 from tidewater.functions.text import blank_to_null
 from tidewater.operators.joins import with_known_size
 from tidewater.operators.storage import stage
+from tidewater.operators.versions import changed_rows, store_version
 from tidewater.plans import customs, exports, prices
+from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
 OPEN_END = "9999-01-01"
@@ -81,6 +83,32 @@ def customs_revision_report(spark: SparkSession, folder: str) -> DataFrame:
     return revisions(customs.load_mapped_lines(spark, folder))
 
 
+PERIOD_BRANCH = ["fact", "period_year", "period_month"]
+
+
+def delivery_changes(spark: SparkSession, mapped: DataFrame) -> DataFrame:
+    """Customs facts that the newest landing day added to the warehouse or took out of it.
+
+    The facts before and after that day are stored as two versions by fact and month; only
+    months whose checksums differ are read again. A file that repeats a figure changes
+    nothing, whatever its name and line numbers.
+    """
+    day = F.to_date("landed_at")
+    newest = mapped.agg(F.max(day)).scalar()
+    earlier = mapped.where(F.coalesce(day < newest, F.lit(True)))
+    paths = []
+    for label, lines in (("facts-before", earlier), ("facts-after", mapped)):
+        paths.append(new_run_dir(spark, label))
+        facts = customs.restate(lines, "period_year", "period_month").drop("source_file", "line_no")
+        store_version(spark, facts, paths[-1], PERIOD_BRANCH)
+    return changed_rows(spark, *paths, PERIOD_BRANCH).select("fact", "period_date", "trade_type", *REVISED, "quantity", "value_thb", "copies")
+
+
+def customs_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customs facts added (positive ``copies``) or removed by the newest delivery."""
+    return delivery_changes(spark, customs.load_mapped_lines(spark, folder))
+
+
 def growth_drivers(facts: DataFrame) -> DataFrame:
     """Change of export value against a year earlier by volume, dollar price and exchange rate.
 
