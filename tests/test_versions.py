@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import versions
+from tidewater.operators import merge, storage, versions
 from tidewater.plans import customs, history
 
 SCHEMA = "year int, name string, other string, n int"
@@ -45,6 +45,18 @@ def test_equal_branches_are_not_opened(spark, tmp_path):
     assert len(versions.changed_rows(spark, *paths, ["year"]).collect()) == len(difference(OLD, NEW))
 
 
+def test_merge_reads_only_the_partitions_of_its_batch(spark, tmp_path):
+    """The file of the other partition is spoilt on purpose; reading it would fail."""
+    path = str(tmp_path / "t")
+    storage.write_table(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "year int, name string, n int"), path, ["year"])
+    for file in (tmp_path / "t" / "year=2").glob("*part-*"):
+        file.write_bytes(b"spoilt" * 100)
+    batch = spark.createDataFrame([(1, "a", 5), (1, "c", 6)], "year int, name string, n int")
+    storage.merge_into(spark, path, batch, ["year"], lambda old, new: merge.upsert_overwrite(old, new, ["year", "name"], ["n"], ["n"]))
+    stored = spark.read.schema("name string, n int, year int").parquet(path).where("year = 1")
+    assert {tuple(r) for r in stored.collect()} == {("a", 5, 1), ("c", 6, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_newest_delivery(spark, root, folder):
     mapped = customs.load_mapped_lines(spark, os.path.join(root, folder))

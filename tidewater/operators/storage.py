@@ -58,6 +58,17 @@ def overwrite_partitions(spark: SparkSession, new_content: DataFrame, path: str,
             schema_df.write.mode("overwrite").parquet(os.path.join(path, sub))
 
 
+def only_partitions(stored: DataFrame, listed: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of the stored partitions that ``listed`` names, one row for each partition.
+
+    Spark prunes partitions by a joined side only if that side has a comparison in a filter;
+    without one it would scan the whole table. The list is stored, so that it is small and
+    of known size when the scan is planned.
+    """
+    values = stage(stored.sparkSession, listed.select(*partition_by).withColumn("_listed", F.lit(1)), "partitions")
+    return stored.join(values.where("_listed = 1"), list(partition_by), "left_semi")
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -68,8 +79,7 @@ def merge_into(
 ) -> None:
     """Merge a batch into the stored table, rewriting only the partitions it touches.
 
-    The stored side is restricted to the batch's partition values with a semi join, which
-    Spark turns into partition pruning; ``merge(stored_slice, batch)`` returns the complete
+    The stored side is restricted to the batch's partition values; ``merge(stored_slice, batch)`` returns the complete
     new content of those partitions. ``empty`` (a DataFrame with the table's schema and no
     rows) lets the first merge create the table.
     """
@@ -79,9 +89,7 @@ def merge_into(
         write_table(merge(empty, batch), path, partition_by)
         return
     stored = spark.read.parquet(path)
-    # The touched partition values are period-sized (one row per partition), never row-sized.
-    touched = batch.select(*partition_by).distinct()
-    scoped = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
+    scoped = only_partitions(stored, batch.select(*partition_by).distinct(), partition_by)
     overwrite_partitions(spark, merge(scoped, batch), path, partition_by)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import with_known_size
-from tidewater.operators.storage import write_table
+from tidewater.operators.storage import only_partitions, write_table
 
 SUMS = ["n_rows", "sum_a", "sum_b"]
 
@@ -47,8 +47,7 @@ def changed_rows(spark: SparkSession, old: str, new: str, branch: Sequence[str])
 
     A row that the new version lacks has a negative number. NULLs are equal to each other.
     """
-    # Spark prunes partitions by a small side only if that side has a comparison in a filter.
-    changed = with_known_size(changed_branches(spark, old, new, branch).withColumn("differs", F.lit(1))).where("differs = 1")
-    sides = [spark.read.parquet(os.path.join(path, "rows")).join(changed, list(branch), "left_semi").withColumn("copies", F.lit(sign)) for path, sign in ((old, -1), (new, 1))]
+    changed = with_known_size(changed_branches(spark, old, new, branch))
+    sides = [only_partitions(spark.read.parquet(os.path.join(path, "rows")), changed, branch).withColumn("copies", F.lit(sign)) for path, sign in ((old, -1), (new, 1))]
     names = [c for c in sides[0].columns if c != "copies"]
     return sides[0].unionByName(sides[1]).groupBy(*names).agg(F.sum("copies").alias("copies")).where("copies != 0")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import add_missing_columns, insert_if_absent, is_void, upsert_coalesce, upsert_overwrite
-from tidewater.operators.storage import append_rows, compact, merge_into, overwrite_partitions, stage, table_exists, write_table
+from tidewater.operators.storage import append_rows, compact, merge_into, only_partitions, overwrite_partitions, stage, table_exists, write_table
 from tidewater.plans import combined, countries, customs, exports, prices
 from tidewater.sources.folders import dataset_rows
 from tidewater.sources.tables import read_table
@@ -174,7 +174,7 @@ def purge_export_facts(spark: SparkSession, warehouse: str, now: dt.datetime | N
     months = stage(spark, stored.groupBy(*EXPORT_PARTITIONS).agg(F.count_if(void).alias("void"), F.count_if(~void).alias("kept")).filter("void > 0"), "purged_months")
     removed = months.agg(F.coalesce(F.sum("void"), F.lit(0))).first()[0]
     if removed:
-        kept = stored.join(months, EXPORT_PARTITIONS, "left_semi").filter(~void)
+        kept = only_partitions(stored, months, EXPORT_PARTITIONS).filter(~void)
         compacted = kept.hint("rebalance", *[F.col(c) for c in EXPORT_PARTITIONS])
         overwrite_partitions(spark, compacted, path, EXPORT_PARTITIONS, months.filter("kept = 0"))
     summary = spark.range(1).select(F.lit(removed).alias("total_rows"))
@@ -255,7 +255,7 @@ def sync_customs(spark: SparkSession, folder: str, warehouse: str, now: dt.datet
     else:
         partition = [F.col("file_trade_type").alias("trade_type") if c == "trade_type" else F.col(c) for c in CUSTOMS_PARTITIONS]
         touched = stage(spark, gained.select(*partition).union(lost.select(*partition)).distinct(), "customs_touched")
-        kept = spark.read.parquet(fact_path).join(touched, CUSTOMS_PARTITIONS, "left_semi").withColumn("period_month", F.month("period_date"))
+        kept = only_partitions(spark.read.parquet(fact_path), touched, CUSTOMS_PARTITIONS).withColumn("period_month", F.month("period_date"))
         kept = kept.join(with_known_size(stays.select(*customs.FILE_PERIOD)), customs.FILE_PERIOD, "left_semi").drop("period_month")
         emptied = touched.join(wins.select(*partition), CUSTOMS_PARTITIONS, "left_anti")
         overwrite_partitions(spark, kept.unionByName(rows), fact_path, CUSTOMS_PARTITIONS, emptied)
