@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tidewater.llm import spelling
+from tidewater.operators.storage import stage
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -65,6 +66,15 @@ def test_grams_grow_only_while_they_are_frequent():
     assert spelling.cut_grams("^abcd$", frequent, 5) == ["^abc", "ab", "bcd", "cd", "d$"]
 
 
+def test_no_table_of_words_is_sent_whole_to_every_task(spark, capsys):
+    words = stage(spark, spark.createDataFrame([("letter", 4), ("leter", 1)], "word string, n long"), "words")
+    spelling.near_words(words, 5).explain()
+    spelling.group_variants(spark, stage(spark, spark.createDataFrame([("letter leter " * 3,)], "text string"), "texts")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 2
+    assert "Broadcast" not in plans
+
+
 def test_empty_tables_and_too_short_words(spark):
     empty = spark.createDataFrame([], "text string")
     assert spelling.group_variants(spark, empty).count() == 0

@@ -130,7 +130,8 @@ def near_words(words: DataFrame, min_chars: int) -> DataFrame:
     asked = gram_lists(words, frequent, longest, asking=True).select("key", "word")
     held = gram_lists(words, frequent, longest, asking=False).select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
     one_apart = (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    return asked.join(held, "key").where(one_apart).select("word", "near", "near_n").distinct()
+    # Spark takes the lists for as small as the words' files and would send them whole to every task.
+    return asked.hint("merge").join(held, "key").where(one_apart).select("word", "near", "near_n").distinct()
 
 
 def group_variants(spark: SparkSession, docs: DataFrame, min_chars: int = 5, min_uses: int = 3, ratio: int = 2, text_col: str = "text") -> DataFrame:
@@ -146,7 +147,8 @@ def group_variants(spark: SparkSession, docs: DataFrame, min_chars: int = 5, min
     words = stage(spark, count_words(docs.select(F.col(text_col).alias("text")), min_chars).where(F.col("n") >= min_uses), "words")
     best = near_words(words, min_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     fits = -F.col("best.less") >= ratio * F.col("n")
-    found = words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(fits, F.col("best.near")).alias("form"), F.when(fits, -F.col("best.less")).alias("form_n"))
+    # Tables of all words are joined by sorting: they grow with the texts.
+    found = words.hint("merge").join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(fits, F.col("best.near")).alias("form"), F.when(fits, -F.col("best.less")).alias("form_n"))
     found = stage(spark, found, "forms")
 
     # Uses double at each step to a form, so a chain has few steps, and each round halves them.
@@ -155,5 +157,5 @@ def group_variants(spark: SparkSession, docs: DataFrame, min_chars: int = 5, min
     for _ in range(math.ceil(math.log2(max(2, steps)))):
         roots = stage(spark, roots, "roots")
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        roots = roots.hint("merge").join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+    return found.hint("merge").join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
