@@ -96,3 +96,21 @@ def test_customs_stream_restates_across_batches(spark, tmp_path):
     both = first.unionByName(second)
     want = sorted((r["source_file"], r["line_no"]) for r in customs.restate(customs.mapped_lines(both)).collect())
     assert got == want
+
+
+def batches_of(folder):
+    return len(list(folder.glob("batch=*")))
+
+
+def test_small_answers_share_a_batch_whatever_their_number(spark, tmp_path):
+    """Made-up answers, each in a file of its own: 300 files, few bytes."""
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    body = '[{"country_code": "JP", "quantity": "1", "value_usd": "2", "value_baht": "3"}]'
+    rows = spark.range(300).selectExpr(
+        "id AS response_id", "'export_api' AS feed", "2024 AS request_year", "1 AS request_month", "lpad(string(id), 11, '0') AS hs_code",
+        f"'{body}' AS body", "200 AS http_status", "timestamp'2026-01-01 00:00:00' AS received_at",
+    )
+    rows.repartition(300, "response_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    facts = ingest.export_response_stream(spark, landing, rows.schema, str(work))
+    assert facts.select("hs_11_code").distinct().count() == 300
+    assert batches_of(work / "export_answers_in_force") == 1

@@ -21,6 +21,14 @@ from tidewater.operators.pick import last_per_key
 from tidewater.operators.storage import table_exists
 from tidewater.plans import customs, exports, fx
 
+# Size of the files that a micro-batch reads. Each batch has a fixed cost, so their number
+# must follow the size of the data and not the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def _landed(spark: SparkSession, landing: str, raw_schema, batch_bytes: int) -> DataFrame:
+    return spark.readStream.schema(raw_schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
+
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
@@ -93,11 +101,11 @@ def fx_monthly_stream(
 # ---------------------------------------------------------------- export answers
 
 
-def export_response_stream(spark: SparkSession, landing: str, raw_schema, work: str, files_per_batch: int = 256) -> DataFrame:
+def export_response_stream(spark: SparkSession, landing: str, raw_schema, work: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream landed export answers; per request the last valid answer by (received_at,
     response_id) is in force, and the facts are derived from it."""
     root = os.path.join(work, "export_answers_in_force")
-    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = _landed(spark, landing, raw_schema, batch_bytes)
     valid = stream.filter((F.col("feed") == "export_api") & exports.valid_answer(exports.body_kind("body")))
     key, order = ["request_year", "request_month", "hs_code"], ["received_at", "response_id"]
     follow_latest(valid.select(*key, *order, "body"), key, order, root, os.path.join(work, "export_answers_checkpoint"))
