@@ -114,3 +114,20 @@ def test_small_answers_share_a_batch_whatever_their_number(spark, tmp_path):
     facts = ingest.export_response_stream(spark, landing, rows.schema, str(work))
     assert facts.select("hs_11_code").distinct().count() == 300
     assert batches_of(work / "export_answers_in_force") == 1
+
+
+def test_small_rate_files_share_a_batch_whatever_their_number(spark, tmp_path):
+    """Made-up rates: twenty files, first read at once, then one by one with the same result."""
+    landing = str(tmp_path / "landing")
+    rows = spark.createDataFrame([(f"m_{i:02d}.csv", 1, "USD", "1", "2", str(i), f"{i % 7 + 1}/1/2024") for i in range(20)], MONTHLY)
+    land(rows, landing)
+    schema = spark.read.parquet(landing).schema
+    currencies = spark.createDataFrame([("USD",)], "currency_code string")
+    history = spark.createDataFrame([], "rate_date date, currency_code string, buying_sight_bill decimal(12,4), buying_transfer decimal(12,4), selling decimal(12,4)")
+    found = []
+    for name, size, batches in [("at_once", {}, 1), ("one_by_one", {"batch_bytes": 1}, 20)]:
+        found.append(sorted(tuple(r) for r in ingest.fx_monthly_stream(spark, landing, schema, history, currencies, str(tmp_path / name), **size).collect()))
+        assert batches_of(tmp_path / name / "fx_monthly_audit") == batches
+        assert spark.read.parquet(str(tmp_path / name / "fx_monthly_audit")).count() == 20
+    assert found[0] == found[1]
+    assert len(found[0]) == 7

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import with_known_size
 from tidewater.operators.merge import upsert_overwrite
 from tidewater.operators.pick import last_per_key
 from tidewater.operators.storage import table_exists
@@ -72,7 +73,7 @@ _FX_OVERRIDE_SCHEMA = (
 
 
 def fx_monthly_stream(
-    spark: SparkSession, landing: str, raw_schema, history_fact: DataFrame, currencies: DataFrame, work: str, files_per_batch: int = 16
+    spark: SparkSession, landing: str, raw_schema, history_fact: DataFrame, currencies: DataFrame, work: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream monthly wide rate files into the daily rate fact.
 
@@ -82,8 +83,10 @@ def fx_monthly_stream(
     """
     state_root = os.path.join(work, "fx_overrides")
     audit_root = os.path.join(work, "fx_monthly_audit")
-    landed = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    rows = fx.monthly_rows(landed).join(currencies.select("currency_code"), "currency_code", "left_semi")
+    landed = _landed(spark, landing, raw_schema, batch_bytes)
+    # Stored once: every batch would work the currencies out anew.
+    known = with_known_size(currencies.select("currency_code"))
+    rows = fx.monthly_rows(landed).join(known, "currency_code", "left_semi")
     follow_latest(rows, fx.FX_KEY, ["source_file", "line_no"], state_root, os.path.join(work, "fx_monthly_checkpoint"))
 
     def audit(batch: DataFrame, batch_id: int) -> None:
