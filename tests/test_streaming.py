@@ -131,3 +131,15 @@ def test_small_rate_files_share_a_batch_whatever_their_number(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / name / "fx_monthly_audit")).count() == 20
     assert found[0] == found[1]
     assert len(found[0]) == 7
+
+
+def test_small_customs_files_share_a_batch_whatever_their_number(spark, tmp_path):
+    from tests.test_literal_cases import CUSTOMS_COLS, customs_line
+
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    landed = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([customs_line("customs_import_country", f"{i}.csv", 1, landed, "IMPORT", "2568", str(i)) for i in range(1, 13)], CUSTOMS_COLS)
+    land(rows, landing)
+    facts = ingest.customs_new_file_stream(spark, landing, spark.read.parquet(landing).schema, str(work))
+    assert facts.count() == 12
+    assert batches_of(work / "customs_lines_state") == 1

@@ -125,7 +125,7 @@ _CUSTOMS_STATE = [
 ]
 
 
-def customs_new_file_stream(spark: SparkSession, landing: str, raw_schema, work: str, files_per_batch: int = 8) -> DataFrame:
+def customs_new_file_stream(spark: SparkSession, landing: str, raw_schema, work: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream newly landed customs files; each restates its period scope.
 
     Each batch stores the accepted lines of its own files only; the restatement is worked
@@ -144,10 +144,10 @@ def customs_new_file_stream(spark: SparkSession, landing: str, raw_schema, work:
     def handle(batch: DataFrame, batch_id: int) -> None:
         customs.accepted(customs.mapped_lines(batch)).select(*_CUSTOMS_STATE).write.mode("overwrite").parquet(_batch_folder(state_root, batch_id))
 
-    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = _landed(spark, landing, raw_schema, batch_bytes)
     _run(stream, handle, os.path.join(work, "customs_checkpoint"))
     stored = _changes(spark, state_root, schema)
-    newest = stored.groupBy("source_file").agg(F.max("batch").alias("batch"))
+    newest = with_known_size(stored.groupBy("source_file").agg(F.max("batch").alias("batch")))
     lines = stored.join(newest, ["source_file", "batch"], "left_semi").drop("batch")
     restated = customs.restate(lines.withColumn("reject_reason", F.lit(None).cast("string")).withColumn("dataset_id", F.lit("")))
     return restated.select("fact", "source_file", "line_no", "period_date", "trade_type", "hs_code", "value_thb")
