@@ -284,3 +284,15 @@ def test_buddhist_labels_read_back(spark):
 
     days = spark.createDataFrame([(dt.date(2026, 9, 1),), (dt.date(2024, 2, 29),)], "d date")
     assert [r[0] for r in days.select(buddhist_label("d")).collect()] == ["01/09/2569", "29/02/2567"]
+
+
+def test_short_csv_records_are_not_malformed(spark, tmp_path):
+    """Made-up files: handling a record as malformed takes far longer than reading it."""
+    from tidewater.sources.folders import MOST_COLUMNS, csv_records
+
+    (tmp_path / "a.csv").write_text('x,"y\n,""z"""\n1,\n\n2\n"",3, 4 \n')
+    (tmp_path / "b.csv").write_text(",".join(map(str, range(MOST_COLUMNS + 3))) + "\n")
+    records = csv_records(spark, str(tmp_path), mode="FAILFAST").drop("path")
+    found = {tuple(r)[:4] for r in records.collect()}
+    assert found == {("x", 'y\n,"z"', None, None), ("1", None, None, None), ("2", None, None, None), (None, "3", " 4 ", None), ("0", "1", "2", "3")}
+    assert records.where(f"cell_{MOST_COLUMNS - 1} = '{MOST_COLUMNS - 1}'").count() == 1

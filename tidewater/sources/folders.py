@@ -39,6 +39,19 @@ def match_header(headers: Sequence[str | None], candidates: Sequence[str]) -> in
     return None
 
 
+def csv_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Rows (path, cell_0, cell_1, ...) of all records, headers too, of the CSV files below a folder.
+
+    Files have fewer columns than are read. Spark handles a record without some of its columns
+    as malformed, which takes far longer than reading it, unless columns are pruned: missing
+    cells then are NULL. For this one column more is declared, which nothing reads.
+    """
+    cells = [f"cell_{i}" for i in range(MOST_COLUMNS)]
+    reader = spark.read.schema(", ".join(f"{c} string" for c in [*cells, "unread"])).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    reader = reader.options(header=False, multiLine=True, columnPruning=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options)
+    return reader.csv(folder).select(F.col("_metadata.file_path").alias("path"), *cells)
+
+
 def folder_rows(spark: SparkSession, folder: str, spec: Mapping[str, Sequence[str]], required: Sequence[str] = ()) -> DataFrame:
     """Rows (path, line_no, one text column for each entry of ``spec``) of all CSV files below a folder.
 
@@ -46,10 +59,6 @@ def folder_rows(spark: SparkSession, folder: str, spec: Mapping[str, Sequence[st
     NULL, and so does an empty cell; a missing ``required`` column stops the job with an error
     that names the file. ``line_no`` counts a file's records from 1.
     """
-    cells = [f"cell_{i}" for i in range(MOST_COLUMNS)]
-    reader = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    reader = reader.options(header=False, multiLine=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    records = reader.csv(folder).select(F.col("_metadata.file_path").alias("path"), *cells)
 
     def places_of(path: str, headers: list[str | None]) -> list[int | None]:
         places = {name: match_header(headers, candidates) for name, candidates in spec.items()}
@@ -76,7 +85,7 @@ def folder_rows(spark: SparkSession, folder: str, spec: Mapping[str, Sequence[st
                 line += rows.num_rows
                 starts += rows.num_rows
 
-    rows = records.mapInArrow(run, ", ".join(["path string", "line_no long", *(f"{name} string" for name in spec)]))
+    rows = csv_records(spark, folder).mapInArrow(run, ", ".join(["path string", "line_no long", *(f"{name} string" for name in spec)]))
     return rows.select("path", "line_no", *[F.nullif(name, F.lit("")).alias(name) for name in spec])
 
 
